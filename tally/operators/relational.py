@@ -124,3 +124,35 @@ def keep_lowest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> D
     """
     first = df.groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(order_col)
     return df.join(first, order_col, "left_semi")
+
+
+def delete_by_key(df: DataFrame, key: str, doomed: DataFrame, doomed_key: str | None = None) -> DataFrame:
+    """``DELETE FROM df WHERE key IN (doomed)`` as a new DataFrame: an anti join on the key.
+
+    Rows with a NULL key are kept, as ``IN`` never matches NULL.
+    """
+    keys = doomed.select(F.col(doomed_key or key).alias("_doomed")).where(F.col("_doomed").isNotNull()).distinct()
+    return df.join(keys, df[key] == keys["_doomed"], "left_anti")
+
+
+def update_from_join(
+    df: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    assignments: dict[str, Column],
+    where: Column | None = None,
+) -> DataFrame:
+    """``UPDATE df JOIN source USING (on) SET col = expr WHERE cond`` as a new DataFrame.
+
+    ``source`` must hold at most one row per key (reduce it first, e.g. with an aggregate), so every
+    row of ``df`` is changed at most once and the row count never changes.  ``assignments`` and
+    ``where`` may use the columns of both sides; unmatched rows keep their values.
+    """
+    marked = source.withColumn("_matched", F.lit(True))
+    joined = df.join(marked, list(on), "left")
+    cond = F.col("_matched").isNotNull()
+    if where is not None:
+        cond = cond & F.coalesce(where, F.lit(False))
+    for name, expr in assignments.items():
+        joined = joined.withColumn(f"_new_{name}", F.when(cond, expr).otherwise(F.col(name)))
+    return joined.select(*[F.col(f"_new_{c}").alias(c) if c in assignments else F.col(c) for c in df.columns])

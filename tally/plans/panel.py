@@ -1,12 +1,14 @@
-"""Cleaning of a country-by-year panel: repeated keys, blank labels and blank values.
+"""Cleaning of an entity-by-period panel: repeated keys, blank labels and blank values.
 
-The panel stores blanks as empty strings: ``status`` is a label and ``life_expectancy`` a number
-held as text.  Only the exact empty string counts as blank; NULLs are left alone.  The cleaning
-steps return new DataFrames (the input is never changed) and compose into one lazy plan:
+The functions work on any table with an entity, a period, a row id, a label and a numeric value
+held as text; the defaults name the life-expectancy panel (``country``, ``year``, ``row_id``,
+``status``, ``life_expectancy``).  Blanks are empty strings: only the exact ``''`` counts, and
+NULLs are left alone.  Every step returns a new DataFrame (the input is never changed), and the
+steps compose into one lazy plan:
 
-1. keep the lowest ``row_id`` per (country, year);
-2. fill a blank status from the other rows of the same country, by a label priority;
-3. fill a blank value from the values of the previous and next year.
+1. keep the lowest row id per (entity, period);
+2. fill a blank label from the other rows of the same entity, by a label priority;
+3. fill a blank value from the values of the previous and next period.
 """
 
 from __future__ import annotations
@@ -20,177 +22,199 @@ from tally.functions.numbers import round_half_even, text_to_number
 from tally.operators.ordered import row_numbers
 from tally.operators.relational import keep_lowest_per_key
 
-KEYS = ["country", "year"]
-# Status labels in fill priority: a country with any 'Developing' row fills blanks with it first.
+ENTITY, PERIOD, ROW_ID, LABEL, VALUE = "country", "year", "row_id", "status", "life_expectancy"
+# Status labels in fill priority: an entity with any 'Developing' row fills blanks with it first.
 STATUS_PRIORITY = ["Developing", "Developed"]
 
 
-def joined_key(country: str = "country", year: str = "year"):
-    """Country followed directly by the year's digits, e.g. ``Ab2001``."""
-    return F.concat(F.col(country), F.col(year).cast("string"))
+def joined_key(entity: str = ENTITY, period: str = PERIOD):
+    """Entity followed directly by the period's digits, e.g. ``Ab2001`` (no separator)."""
+    return F.concat(F.col(entity), F.col(period).cast("string"))
 
 
-def country_year_duplicates(panel: DataFrame) -> DataFrame:
+def country_year_duplicates(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD) -> DataFrame:
     """Keys carried by more than one row, with their number of rows."""
     return (
-        panel.groupBy(*KEYS)
+        panel.groupBy(entity, period)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
-        .select("country", "year", joined_key().alias("joined_key"), "occurrences")
+        .select(entity, period, joined_key(entity, period).alias("joined_key"), "occurrences")
     )
 
 
-def country_year_surplus_rows(panel: DataFrame) -> DataFrame:
-    """Rows numbered 2 or more within their key in ``row_id`` order: what de-duplication deletes.
+def country_year_surplus_rows(
+    panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, row_id: str = ROW_ID
+) -> DataFrame:
+    """Rows numbered 2 or more within their key in row-id order: what de-duplication deletes.
 
     Only keys with copies are numbered, and the numbering never gathers a key into one task.
     """
-    repeated = panel.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    candidates = panel.select("row_id", *KEYS).join(repeated, KEYS, "left_semi")
-    numbered = row_numbers(candidates, KEYS, ["row_id"])
-    return numbered.where(F.col("row_num") > 1).select("row_id", joined_key().alias("joined_key"), "row_num")
+    keys = [entity, period]
+    repeated = panel.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    candidates = panel.select(row_id, *keys).join(repeated, keys, "left_semi")
+    numbered = row_numbers(candidates, keys, [row_id])
+    return numbered.where(F.col("row_num") > 1).select(
+        row_id, joined_key(entity, period).alias("joined_key"), "row_num"
+    )
+
+
+def deduplicate_country_years(
+    panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, row_id: str = ROW_ID
+) -> DataFrame:
+    """One row per (entity, period): the lowest row id; other values are not compared."""
+    return keep_lowest_per_key(panel, [entity, period], row_id)
 
 
-def deduplicate_country_years(panel: DataFrame) -> DataFrame:
-    """One row per (country, year): the lowest ``row_id``; other values are not compared."""
-    return keep_lowest_per_key(panel, KEYS, "row_id")
+def blank_rows(panel: DataFrame, column: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows whose ``column`` is exactly ``''`` (NULL and spaces are not blank)."""
+    out = panel.where(F.col(column) == "")
+    return out.select(*columns) if columns else out
 
 
 def blank_status_rows(panel: DataFrame) -> DataFrame:
-    return panel.where(F.col("status") == "").select("row_id", "country", "year", "status", "life_expectancy")
+    return blank_rows(panel, LABEL, [ROW_ID, ENTITY, PERIOD, LABEL, VALUE])
 
 
 def blank_value_rows(panel: DataFrame) -> DataFrame:
-    return panel.where(F.col("life_expectancy") == "").select(
-        "row_id", "country", "year", "status", "life_expectancy"
-    )
+    return blank_rows(panel, VALUE, [ROW_ID, ENTITY, PERIOD, LABEL, VALUE])
 
 
-def status_values(panel: DataFrame) -> DataFrame:
-    """Distinct statuses in use, blanks and NULLs excluded."""
-    return panel.where(F.col("status") != "").select("status").distinct()
+def status_values(panel: DataFrame, label: str = LABEL) -> DataFrame:
+    """Distinct labels in use, blanks and NULLs excluded."""
+    return panel.where(F.col(label) != "").select(label).distinct()
 
 
-def countries_with_status(panel: DataFrame, label: str = "Developing") -> DataFrame:
-    return panel.where(F.col("status") == label).select("country").distinct()
+def countries_with_status(
+    panel: DataFrame, value: str = "Developing", entity: str = ENTITY, label: str = LABEL
+) -> DataFrame:
+    """Distinct entities carrying the label ``value`` on at least one row."""
+    return panel.where(F.col(label) == value).select(entity).distinct()
 
 
-def fill_blank_status(panel: DataFrame, priority: Sequence[str] = tuple(STATUS_PRIORITY)) -> DataFrame:
-    """A blank status takes the first label in ``priority`` that any row of its country carries.
+def fill_blank_status(
+    panel: DataFrame,
+    priority: Sequence[str] = tuple(STATUS_PRIORITY),
+    entity: str = ENTITY,
+    label: str = LABEL,
+) -> DataFrame:
+    """A blank label takes the first label in ``priority`` that any row of its entity carries.
 
-    The labels each country carries are reduced to one row per country by a partial aggregate
-    (its best priority position) and joined back, so the self-join never pairs rows.
+    The labels each entity carries are reduced to one row per entity by a partial aggregate
+    (its best priority position) and joined back, so the self-join never pairs rows.  Applying
+    it twice changes nothing.
     """
     position = F.lit(None).cast("int")
-    for i, label in reversed(list(enumerate(priority))):
-        position = F.when(F.col("status") == label, F.lit(i)).otherwise(position)
-    best = panel.groupBy("country").agg(F.min(position).alias("_best"))
+    for i, name in reversed(list(enumerate(priority))):
+        position = F.when(F.col(label) == name, F.lit(i)).otherwise(position)
+    best = panel.groupBy(entity).agg(F.min(position).alias("_best"))
     label_at = F.element_at(F.array(*[F.lit(x) for x in priority]), F.col("_best") + 1)
-    filled = F.when((F.col("status") == "") & F.col("_best").isNotNull(), label_at).otherwise(F.col("status"))
-    return panel.join(best, "country", "left").withColumn("status", filled).select(*panel.columns)
+    filled = F.when((F.col(label) == "") & F.col("_best").isNotNull(), label_at).otherwise(F.col(label))
+    return panel.join(best, entity, "left").withColumn(label, filled).select(*panel.columns)
 
 
-def _neighbour_values(panel: DataFrame, offset: int, name: str) -> DataFrame:
-    """Known values of each country shifted so they line up with the row ``offset`` years away."""
-    return panel.where(F.col("life_expectancy") != "").select(
-        "country",
-        (F.col("year") - offset).alias("year"),
-        text_to_number(F.col("life_expectancy")).alias(name),
+def _neighbour_values(panel: DataFrame, offset: int, name: str, entity: str, period: str, value: str) -> DataFrame:
+    """Known values of each entity shifted so they line up with the row ``offset`` periods away."""
+    return panel.where(F.col(value) != "").select(
+        entity, (F.col(period) - offset).alias(period), text_to_number(F.col(value)).alias(name)
     )
 
 
-def interpolate_life_expectancy(panel: DataFrame) -> DataFrame:
-    """Fill blank values with ``round_half_even(prev + next) / 2`` (prev, next: years -1 and +1).
+def interpolate_life_expectancy(
+    panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, value: str = VALUE
+) -> DataFrame:
+    """Fill blank values with ``round_half_even(prev + next) / 2`` (the periods before and after).
 
-    Expects one row per (country, year).  Returns every row with ``life_expectancy`` as a double;
-    a blank without two known neighbours stays NULL.  Only the blank rows are joined to their
-    neighbours (equi-joins on country and year); known rows pass through without a shuffle.
+    The sum is rounded to a whole number before halving (70.1 and 70.5 give 70.5).  Expects one
+    row per (entity, period).  Returns every row with the value as a double; a blank without two
+    known neighbours stays NULL.  Only the blank rows are joined to their neighbours (equi-joins on
+    entity and period); known rows pass through without a shuffle.
     """
-    value = F.col("life_expectancy")
-    known = panel.where(value != "").withColumn("life_expectancy", text_to_number(value).cast("double"))
-    others = panel.where(value.isNull()).withColumn("life_expectancy", F.lit(None).cast("double"))
-    blanks = panel.where(value == "")
+    v = F.col(value)
+    keys = [entity, period]
+    known = panel.where(v != "").withColumn(value, text_to_number(v).cast("double"))
+    others = panel.where(v.isNull()).withColumn(value, F.lit(None).cast("double"))
     filled = (
-        blanks.join(_neighbour_values(panel, -1, "_prev"), KEYS, "left")
-        .join(_neighbour_values(panel, 1, "_next"), KEYS, "left")
-        .withColumn(
-            "life_expectancy",
-            (round_half_even(F.col("_prev") + F.col("_next")) / 2).cast("double"),
-        )
+        panel.where(v == "")
+        .join(_neighbour_values(panel, -1, "_prev", entity, period, value), keys, "left")
+        .join(_neighbour_values(panel, 1, "_next", entity, period, value), keys, "left")
+        .withColumn(value, (round_half_even(F.col("_prev") + F.col("_next")) / 2).cast("double"))
         .select(*panel.columns)
     )
     return known.unionByName(others).unionByName(filled)
 
 
-def interpolation_preview(panel: DataFrame) -> DataFrame:
-    """Each blank value with its next- and previous-year rows and their mean to one decimal.
+def interpolation_preview(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, value: str = VALUE) -> DataFrame:
+    """Each blank value with its next- and previous-period rows and their mean to one decimal.
 
     Over the panel as given, so repeated neighbour rows multiply; rows lacking either neighbour
-    give nothing.  The mean is rounded half to even on the exact decimal values.
+    give nothing.  The mean is rounded half to even on the exact decimal values, and is NULL when
+    a neighbour is blank.
     """
-    r = panel.where(F.col("life_expectancy") == "").select("country", "year", "life_expectancy")
+    keys = [entity, period]
+    r = panel.where(F.col(value) == "").select(entity, period, value)
     n = panel.select(
-        "country",
-        (F.col("year") - 1).alias("year"),
-        F.col("year").alias("next_year"),
-        F.col("life_expectancy").alias("next_life_expectancy"),
+        entity,
+        (F.col(period) - 1).alias(period),
+        F.col(period).alias(f"next_{period}"),
+        F.col(value).alias(f"next_{value}"),
     )
     p = panel.select(
-        "country",
-        (F.col("year") + 1).alias("year"),
-        F.col("year").alias("prev_year"),
-        F.col("life_expectancy").alias("prev_life_expectancy"),
+        entity,
+        (F.col(period) + 1).alias(period),
+        F.col(period).alias(f"prev_{period}"),
+        F.col(value).alias(f"prev_{value}"),
     )
-    mean = (text_to_number(F.col("next_life_expectancy")) + text_to_number(F.col("prev_life_expectancy"))) / 2
-    return (
-        r.join(n, KEYS)
-        .join(p, KEYS)
-        .select(
-            "country",
-            "year",
-            "life_expectancy",
-            "next_year",
-            "next_life_expectancy",
-            "prev_year",
-            "prev_life_expectancy",
-            round_half_even(mean, 1).cast("double").alias("avg_life_expectancy"),
-        )
+    mean = (text_to_number(F.col(f"next_{value}")) + text_to_number(F.col(f"prev_{value}"))) / 2
+    return r.join(n, keys).join(p, keys).select(
+        entity,
+        period,
+        value,
+        f"next_{period}",
+        f"next_{value}",
+        f"prev_{period}",
+        f"prev_{value}",
+        round_half_even(mean, 1).cast("double").alias(f"avg_{value}"),
     )
 
 
 def clean_panel(panel: DataFrame) -> DataFrame:
-    """The whole cleaning as one lazy plan: de-duplicate, fill statuses, interpolate values."""
+    """The whole cleaning as one lazy plan: de-duplicate, fill labels, interpolate values."""
     return panel.transform(deduplicate_country_years).transform(fill_blank_status).transform(
         interpolate_life_expectancy
     )
 
 
-def cleaning_report(panel: DataFrame) -> DataFrame:
-    """Counts taken before any change: rows, repeated keys, surplus rows, blank statuses and values."""
-    keys = panel.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = keys.agg(
-        F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_keys"),
-        F.sum(F.col("_n") - 1).alias("surplus_rows"),
+def cleaning_report(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD) -> DataFrame:
+    """Counts taken before any change: rows, repeated keys, surplus rows, blank labels and values."""
+    per_key = (
+        panel.groupBy(entity, period)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(
+            F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_keys"),
+            F.sum(F.col("_n") - 1).cast("bigint").alias("surplus_rows"),
+        )
+        .select(F.struct("repeated_keys", "surplus_rows"))
+        .scalar()
     )
-    blanks = panel.agg(
+    return panel.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("status") == "", 1)).alias("blank_statuses"),
-        F.count(F.when(F.col("life_expectancy") == "", 1)).alias("blank_values"),
-    )
-    return blanks.select(
-        "rows",
-        per_key.select("repeated_keys").scalar().alias("repeated_keys"),
-        per_key.select("surplus_rows").scalar().cast("bigint").alias("surplus_rows"),
-        "blank_statuses",
-        "blank_values",
-    )
+        F.count(F.when(F.col(LABEL) == "", 1)).alias("blank_statuses"),
+        F.count(F.when(F.col(VALUE) == "", 1)).alias("blank_values"),
+    ).select("rows", per_key["repeated_keys"].alias("repeated_keys"), per_key["surplus_rows"].alias("surplus_rows"),
+             "blank_statuses", "blank_values")
 
 
-def merge_keep_lowest(target: DataFrame, batch: DataFrame, keys: Sequence[str] = tuple(KEYS)) -> DataFrame:
+def merge_keep_lowest(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str] = (ENTITY, PERIOD), row_id: str = ROW_ID
+) -> DataFrame:
     """Merge ``batch`` into ``target`` by key: new keys are inserted, and an existing key is replaced
-    only by a row with a smaller ``row_id``.  Repeats inside the batch follow the same rule.
+    only by a row with a smaller row id.  Repeats inside the batch follow the same rule.
 
-    The result is the lowest ``row_id`` per key over both, so the merge is commutative and
-    idempotent: batch order does not matter and replaying a batch changes nothing.
+    The result is the lowest row id per key over both, so the merge is commutative and
+    idempotent: batch order does not matter and replaying a batch changes nothing.  The same row
+    may arrive in both inputs, so the survivor is picked by an aggregate (exactly one per key,
+    reduced map-side before the shuffle) rather than by a semi join on the row id.
     """
-    return keep_lowest_per_key(target.unionByName(batch), list(keys), "row_id")
+    both = target.unionByName(batch)
+    best = both.groupBy(*keys).agg(F.min_by(F.struct(*both.columns), F.col(row_id)).alias("_row"))
+    return best.select("_row.*")

@@ -33,7 +33,6 @@ AGE_LABELS = ["18-24", "25-34", "35-44", "45-54", "55+"]
 
 QUARTILES = [0.25, 0.5, 0.75]
 QUARTILE_NAMES = ["q1", "median", "q3"]
-BOX_COLUMNS = ["education_level", "n", "q1", "median", "q3", "whisker_low", "whisker_high"]
 
 
 def salary_head_rows(survey: DataFrame, n: int = 5) -> DataFrame:
@@ -175,33 +174,42 @@ def age_bin_counts(survey: DataFrame) -> DataFrame:
     return bin_counts(survey, "age")
 
 
-def _experience_by_education(survey: DataFrame) -> DataFrame:
-    return standardize_education(survey).where(F.col("education_level").isNotNull())
+def box_stats(df: DataFrame, group: str, value: str, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+    """Box-plot summary of ``value`` per non-NULL ``group``: ``n, q1, median, q3`` and whiskers.
+
+    Quartiles interpolate linearly (exact) or come from mergeable sketches (``exact=False``, each a
+    value of the group within ``n / accuracy`` ranks); whiskers are always exact group values.
+    """
+    data = df.where(F.col(group).isNotNull())
+    quantiles = exact_quantiles if exact else approx_quantiles
+    extra = {} if exact else {"accuracy": accuracy}
+    quartiles = quantiles(data, [group], value, QUARTILES, QUARTILE_NAMES, **extra)
+    return box_whiskers(data, [group], value, quartiles).select(
+        group, "n", "q1", "median", "q3", "whisker_low", "whisker_high"
+    )
+
+
+def box_outliers(df: DataFrame, group: str, value: str, box: DataFrame | None = None) -> DataFrame:
+    """Rows of a non-NULL ``group`` whose ``value`` lies strictly beyond the group's whiskers."""
+    data = df.where(F.col(group).isNotNull())
+    return beyond_whiskers(data, [group], value, box if box is not None else box_stats(df, group, value))
 
 
 def experience_box_stats(survey: DataFrame) -> DataFrame:
     """Exact box-plot summary of years of experience per standardised education level."""
-    data = _experience_by_education(survey)
-    quartiles = exact_quantiles(data, ["education_level"], "years_of_experience", QUARTILES, QUARTILE_NAMES)
-    return box_whiskers(data, ["education_level"], "years_of_experience", quartiles).select(*BOX_COLUMNS)
+    return box_stats(standardize_education(survey), "education_level", "years_of_experience")
 
 
 def experience_box_outliers(survey: DataFrame) -> DataFrame:
-    """Rows beyond their education group's whiskers."""
-    data = _experience_by_education(survey)
-    box = experience_box_stats(survey)
-    return beyond_whiskers(data, ["education_level"], "years_of_experience", box).select(
+    """Answers beyond their education group's whiskers."""
+    return box_outliers(standardize_education(survey), "education_level", "years_of_experience").select(
         "row_id", "education_level", "years_of_experience"
     )
 
 
 def approx_box_stats(survey: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Box-plot summary from approximate quartiles; whiskers are exact values of the group."""
-    data = _experience_by_education(survey)
-    quartiles = approx_quantiles(
-        data, ["education_level"], "years_of_experience", QUARTILES, QUARTILE_NAMES, accuracy
-    )
-    return box_whiskers(data, ["education_level"], "years_of_experience", quartiles).select(*BOX_COLUMNS)
+    return box_stats(standardize_education(survey), "education_level", "years_of_experience", False, accuracy)
 
 
 def experience_salary_density(
