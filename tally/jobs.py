@@ -110,6 +110,11 @@ def products_sold_under_threshold(spark: SparkSession, data_dir: str, threshold:
     return products.products_sold_under_threshold(t.sales_order_line, t.product, threshold)
 
 
+def lines_sold_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.lines_sold_below_cost(t.sales_order_line, t.product)
+
+
 # --- purchasing -------------------------------------------------------------------------------
 
 
@@ -289,6 +294,14 @@ def interpolation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.interpolation_preview(_panel(spark, data_dir))
 
 
+def countries_with_conflicting_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.countries_with_conflicting_status(_panel(spark, data_dir))
+
+
+def unfilled_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.unfilled_life_expectancy(_panel(spark, data_dir))
+
+
 def interpolate_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     deduplicated = panel.deduplicate_country_years(_panel(spark, data_dir))
     return panel.interpolate_life_expectancy(deduplicated).select("row_id", "country", "year", "life_expectancy")

@@ -72,10 +72,12 @@ def blank_rows(panel: DataFrame, column: str, columns: Sequence[str] | None = No
 
 
 def blank_status_rows(panel: DataFrame) -> DataFrame:
+    """Panel rows whose status is exactly blank."""
     return blank_rows(panel, LABEL, [ROW_ID, ENTITY, PERIOD, LABEL, VALUE])
 
 
 def blank_value_rows(panel: DataFrame) -> DataFrame:
+    """Panel rows whose life-expectancy value is exactly blank."""
     return blank_rows(panel, VALUE, [ROW_ID, ENTITY, PERIOD, LABEL, VALUE])
 
 
@@ -218,3 +220,47 @@ def merge_keep_lowest(
     both = target.unionByName(batch)
     best = both.groupBy(*keys).agg(F.min_by(F.struct(*both.columns), F.col(row_id)).alias("_row"))
     return best.select("_row.*")
+
+
+def countries_with_conflicting_status(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, label: str = LABEL) -> DataFrame:
+    """Entities carrying both 'Developing' and 'Developed' rows, where the fill priority decides.
+
+    Per entity: rows of each label, blank rows, and the first period labelled 'Developed'.
+    """
+    lab = F.col(label)
+    return (
+        panel.groupBy(entity)
+        .agg(
+            F.count(F.when(lab == "Developing", 1)).alias("developing_rows"),
+            F.count(F.when(lab == "Developed", 1)).alias("developed_rows"),
+            F.count(F.when(lab == "", 1)).alias("blank_rows"),
+            F.min(F.when(lab == "Developed", F.col(period))).alias("first_developed_year"),
+        )
+        .where((F.col("developing_rows") > 0) & (F.col("developed_rows") > 0))
+    )
+
+
+def unfilled_life_expectancy(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, value: str = VALUE) -> DataFrame:
+    """Blank values that interpolation leaves NULL (after de-duplication), with the reason.
+
+    ``reason`` is 'no previous year' or 'no next year' when that period has no row (first or last
+    period, or a gap), else 'blank neighbour'.
+    """
+    kept = deduplicate_country_years(panel, entity, period)
+    keys = [entity, period]
+    around = kept.select(entity, period, F.col(value).alias("_v"))
+    prev = around.select(entity, (F.col(period) + 1).alias(period), F.col("_v").alias("_prev"))
+    nxt = around.select(entity, (F.col(period) - 1).alias(period), F.col("_v").alias("_next"))
+    reason = (
+        F.when(F.col("_prev").isNull(), "no previous year")
+        .when(F.col("_next").isNull(), "no next year")
+        .when((F.col("_prev") == "") | (F.col("_next") == ""), "blank neighbour")
+    )
+    return (
+        kept.where(F.col(value) == "")
+        .select(ROW_ID, entity, period)
+        .join(prev, keys, "left")
+        .join(nxt, keys, "left")
+        .select(ROW_ID, entity, period, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )

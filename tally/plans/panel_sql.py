@@ -81,3 +81,26 @@ CLEAN_LIFE_EXPECTANCY = (
     + f"""SELECT a.* REPLACE ({_filled_status('kept')} AS status, {_interpolated('kept')} AS life_expectancy)
 FROM kept a"""
 )
+
+COUNTRIES_WITH_CONFLICTING_STATUS = """
+SELECT country,
+       count(*) FILTER (WHERE status = 'Developing') AS developing_rows,
+       count(*) FILTER (WHERE status = 'Developed') AS developed_rows,
+       count(*) FILTER (WHERE status = '') AS blank_rows,
+       min(year) FILTER (WHERE status = 'Developed') AS first_developed_year
+FROM life_expectancy GROUP BY country
+HAVING count(*) FILTER (WHERE status = 'Developing') > 0 AND count(*) FILTER (WHERE status = 'Developed') > 0
+"""
+
+UNFILLED_LIFE_EXPECTANCY = (
+    "WITH "
+    + _KEPT
+    + """SELECT * FROM (
+  SELECT a.row_id, a.country, a.year,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM kept p WHERE p.country = a.country AND p.year = a.year - 1) THEN 'no previous year'
+         WHEN NOT EXISTS (SELECT 1 FROM kept n WHERE n.country = a.country AND n.year = a.year + 1) THEN 'no next year'
+         WHEN EXISTS (SELECT 1 FROM kept b WHERE b.country = a.country AND abs(b.year - a.year) = 1 AND b.life_expectancy = '')
+           THEN 'blank neighbour' END AS reason
+  FROM kept a WHERE a.life_expectancy = '')
+WHERE reason IS NOT NULL"""
+)

@@ -42,21 +42,26 @@ def work_orders_with_matching_routing(work_order: DataFrame) -> DataFrame:
 
 
 def adjustments_keep_odd(work_order: DataFrame) -> DataFrame:
+    """Per work order, the odd quantity adjustments in their original order (0 is even)."""
     return work_order.select("work_order_id", keep_odd(F.col("qty_adjustments")).alias("odd_adjustments"))
 
 
 def adjustments_last_element(work_order: DataFrame) -> DataFrame:
+    """Per work order, the last quantity adjustment and whether the list is empty."""
     xs = F.col("qty_adjustments")
     return work_order.select("work_order_id", last_element(xs).alias("last_adjustment"), is_empty(xs).alias("is_empty"))
 
 
 def adjustments_sum_negative(work_order: DataFrame) -> DataFrame:
+    """Per work order, the sum of the negative quantity adjustments."""
     return work_order.select("work_order_id", sum_negative(F.col("qty_adjustments")).alias("negative_sum"))
 
 
 def adjustments_sum_positive(work_order: DataFrame) -> DataFrame:
+    """Per work order, the sum of the positive quantity adjustments (a sum, not a count)."""
     return work_order.select("work_order_id", sum_positive(F.col("qty_adjustments")).alias("positive_sum"))
 
 
 def adjustments_have_duplicates(work_order: DataFrame) -> DataFrame:
+    """Per work order, whether some quantity adjustment value repeats."""
     return work_order.select("work_order_id", duplicates_verdict(F.col("qty_adjustments")).alias("verdict"))

@@ -213,3 +213,23 @@ def products_sold_under_threshold(lines: DataFrame, product: DataFrame, threshol
     )
 
 
+
+
+def lines_sold_below_cost(lines: DataFrame, product: DataFrame) -> DataFrame:
+    """Order lines (each line id once) whose unit price is below the product's standard cost.
+
+    ``shortfall`` is the cost minus the unit price, per unit.
+    """
+    unique = lines.dropDuplicates(["line_id"]).select("line_id", "order_id", "product_id", "unit_price")
+    return (
+        unique.join(product.select("product_id", "standard_cost"), "product_id")
+        .where(F.col("unit_price") < F.col("standard_cost"))
+        .select(
+            "line_id",
+            "order_id",
+            "product_id",
+            "unit_price",
+            "standard_cost",
+            (F.col("standard_cost") - F.col("unit_price")).cast("decimal(19,4)").alias("shortfall"),
+        )
+    )

@@ -139,3 +139,11 @@ SELECT product_id, name, list_price FROM product
 WHERE list_price >= 100
   AND product_id IN (SELECT product_id FROM sales_order_line WHERE unit_price - unit_price_discount < 100)
 """
+
+LINES_SOLD_BELOW_COST = """
+SELECT l.line_id, l.order_id, l.product_id, l.unit_price, p.standard_cost,
+       CAST(p.standard_cost - l.unit_price AS DECIMAL(19,4)) AS shortfall
+FROM (SELECT DISTINCT line_id, order_id, product_id, unit_price FROM sales_order_line) l
+JOIN product p ON p.product_id = l.product_id
+WHERE l.unit_price < p.standard_cost
+"""

@@ -132,14 +132,17 @@ def standardize_labels(df: DataFrame, col: str, mapping: Mapping[str, str]) -> D
 
 
 def standardize_education(survey: DataFrame) -> DataFrame:
+    """Map the spellings of each degree to one label (whole value, case-sensitive)."""
     return standardize_labels(survey, "education_level", EDUCATION_MAPPING)
 
 
 def education_value_counts(survey: DataFrame) -> DataFrame:
+    """Frequency of each education level as spelled in the raw survey."""
     return value_counts(survey, "education_level")
 
 
 def education_counts_standardized(survey: DataFrame) -> DataFrame:
+    """Frequency of each education level after standardisation."""
     return value_counts(standardize_education(survey), "education_level")
 
 
@@ -152,6 +155,7 @@ def bin_label(value, edges: Sequence[float] = AGE_EDGES, labels: Sequence[str] =
 
 
 def age_bins(survey: DataFrame) -> DataFrame:
+    """Each answer's age group from the fixed bin edges (NULL outside [18, 100))."""
     return survey.select("row_id", "age", bin_label(F.col("age")).alias("age_group"))
 
 
@@ -171,6 +175,7 @@ def bin_counts(
 
 
 def age_bin_counts(survey: DataFrame) -> DataFrame:
+    """Answers per age group, every group listed in bin order."""
     return bin_counts(survey, "age")
 
 
