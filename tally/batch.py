@@ -64,7 +64,7 @@ MANIFEST_SCHEMA = "report string, rows bigint, path string"
 
 
 def write_all(
-    spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out_dir: str, workers: int = 4
+    spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out_dir: str, workers: int = 8
 ) -> DataFrame:
     """Build and write every result to ``out_dir/<name>`` concurrently; return the manifest."""
 

@@ -63,10 +63,11 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
 class VersionedTable:
     """A table kept as numbered, immutable Parquet versions under one folder.
 
-    Version ``v000012-<tag>`` is written completely before it becomes visible (Spark's commit
-    protocol writes ``_SUCCESS`` last), so a stopped writer leaves at most an invisible partial
-    folder and readers always see the last complete version.  The tag records which input
-    produced the version, so replaying that input can be recognised and skipped.
+    Version folders are named ``v000012-<tag>-<attempt>``.  A version becomes visible only once
+    Spark's commit protocol has written ``_SUCCESS``, so a writer stopped half-way leaves an
+    invisible folder and the next attempt simply writes a new one; readers always see the last
+    complete version.  The tag records which input produced the version, so replaying that input
+    is recognised and skipped.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -75,10 +76,11 @@ class VersionedTable:
         self.schema = schema
 
     def versions(self) -> list[str]:
-        return [v for v in committed_children(self.spark, self.root) if v.startswith("v")]
+        """Committed version folders, oldest first."""
+        return sorted(v for v in committed_children(self.spark, self.root) if v.startswith("v") and v.count("-") >= 2)
 
     def tags(self) -> set[str]:
-        return {v.split("-", 1)[1] for v in self.versions() if "-" in v}
+        return {v.split("-", 1)[1].rsplit("-", 1)[0] for v in self.versions()}
 
     def current(self) -> DataFrame:
         versions = self.versions()
@@ -88,11 +90,11 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, tag: str) -> DataFrame:
         """Write ``df`` as the next version; a version with the same ``tag`` is kept, not redone."""
+        if "-" in tag:
+            raise ValueError("a version tag cannot contain '-'")
         if tag in self.tags():
             return self.current()
         number = len(self.versions())
-        path = f"{self.root}/v{number:06d}-{tag}"
-        if committed_children(self.spark, path):
-            raise RuntimeError(f"version folder {path} is not empty")
+        path = f"{self.root}/v{number:06d}-{tag}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)

@@ -14,10 +14,25 @@ def test_versions_are_written_once_per_tag(spark, scratch):
     table.commit(spark.createDataFrame([(1, "a")], "k long, v string"), "first")
     table.commit(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), "second")
     table.commit(spark.createDataFrame([(9, "z")], "k long, v string"), "second")  # replay: ignored
-    assert table.versions() == ["v000000-first", "v000001-second"]
+    assert [v.rsplit("-", 1)[0] for v in table.versions()] == ["v000000-first", "v000001-second"]
+    assert table.tags() == {"first", "second"}
     assert sorted(r.k for r in table.current().collect()) == [1, 2]
 
 
+def test_interrupted_version_is_invisible_and_retried(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", "k long")
+    table.commit(spark.createDataFrame([(1,)], "k long"), "first")
+    # an attempt stopped before its commit leaves a folder without _SUCCESS
+    spark.createDataFrame([(7,)], "k long").write.parquet(f"{scratch}/t/v000001-second-stopped")
+    import os
+
+    os.remove(f"{scratch}/t/v000001-second-stopped/_SUCCESS")
+    assert table.tags() == {"first"}
+    assert [r.k for r in table.current().collect()] == [1]
+    table.commit(spark.createDataFrame([(2,)], "k long"), "second")
+    assert [r.k for r in table.current().collect()] == [2]
+
+
 def test_write_snapshot_reads_back(spark, scratch):
     df = spark.range(5).withColumn("x", F.col("id") * 2)
     back = write_snapshot(df, f"{scratch}/snap")
