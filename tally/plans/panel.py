@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.numbers import round_half_even, text_to_number
@@ -61,7 +61,12 @@ def country_year_surplus_rows(
 def deduplicate_country_years(
     panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, row_id: str = ROW_ID
 ) -> DataFrame:
-    """One row per (entity, period): the lowest row id; other values are not compared."""
+    """One row per (entity, period): the lowest row id; other values are not compared.
+
+    The lowest row id per key is a partial aggregate (reduced map-side, so a key with a very large
+    number of copies never reaches one task whole); rows are then kept by a semi join on the
+    unique row id, which spreads evenly whatever the key distribution.
+    """
     return keep_lowest_per_key(panel, [entity, period], row_id)
 
 
@@ -105,44 +110,27 @@ def fill_blank_status(
     (its best priority position) and joined back, so the self-join never pairs rows.  Applying
     it twice changes nothing.
     """
-    position = F.lit(None).cast("int")
-    for i, name in reversed(list(enumerate(priority))):
-        position = F.when(F.col(label) == name, F.lit(i)).otherwise(position)
-    best = panel.groupBy(entity).agg(F.min(position).alias("_best"))
+    best = panel.groupBy(entity).agg(F.min(_priority_position(label, priority)).alias("_best"))
     label_at = F.element_at(F.array(*[F.lit(x) for x in priority]), F.col("_best") + 1)
     filled = F.when((F.col(label) == "") & F.col("_best").isNotNull(), label_at).otherwise(F.col(label))
     return panel.join(best, entity, "left").withColumn(label, filled).select(*panel.columns)
 
 
-def _neighbour_values(panel: DataFrame, offset: int, name: str, entity: str, period: str, value: str) -> DataFrame:
-    """Known values of each entity shifted so they line up with the row ``offset`` periods away."""
-    return panel.where(F.col(value) != "").select(
-        entity, (F.col(period) - offset).alias(period), text_to_number(F.col(value)).alias(name)
-    )
-
-
 def interpolate_life_expectancy(
     panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, value: str = VALUE
 ) -> DataFrame:
     """Fill blank values with ``round_half_even(prev + next) / 2`` (the periods before and after).
 
     The sum is rounded to a whole number before halving (70.1 and 70.5 give 70.5).  Expects one
-    row per (entity, period).  Returns every row with the value as a double; a blank without two
-    known neighbours stays NULL.  Only the blank rows are joined to their neighbours (equi-joins on
-    entity and period); known rows pass through without a shuffle.
+    row per (entity, period) and uses one window pass by entity (at most one row per period).
+    Returns every row with the value as a double; a blank without two known neighbours stays NULL.
     """
-    v = F.col(value)
-    keys = [entity, period]
-    known = panel.where(v != "").withColumn(value, text_to_number(v).cast("double"))
-    others = panel.where(v.isNull()).withColumn(value, F.lit(None).cast("double"))
-    filled = (
-        panel.where(v == "")
-        .join(_neighbour_values(panel, -1, "_prev", entity, period, value), keys, "left")
-        .join(_neighbour_values(panel, 1, "_next", entity, period, value), keys, "left")
-        .withColumn(value, (round_half_even(F.col("_prev") + F.col("_next")) / 2).cast("double"))
-        .select(*panel.columns)
-    )
-    return known.unionByName(others).unionByName(filled)
+    by_period = Window.partitionBy(entity).orderBy(F.col(period))
+    known = F.when(F.col(value) != "", text_to_number(F.col(value)))
+    prev = F.max(known).over(by_period.rangeBetween(-1, -1))
+    nxt = F.max(known).over(by_period.rangeBetween(1, 1))
+    filled = F.when(F.col(value) == "", round_half_even(prev + nxt) / 2).otherwise(known).cast("double")
+    return panel.select(*[filled.alias(c) if c == value else F.col(c) for c in panel.columns])
 
 
 def interpolation_preview(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, value: str = VALUE) -> DataFrame:
@@ -179,13 +167,55 @@ def interpolation_preview(panel: DataFrame, entity: str = ENTITY, period: str =
     )
 
 
-def clean_panel(panel: DataFrame) -> DataFrame:
-    """The whole cleaning as one lazy plan: de-duplicate, fill labels, interpolate values."""
-    return panel.transform(deduplicate_country_years).transform(fill_blank_status).transform(
-        interpolate_life_expectancy
+def _priority_position(label: str, priority: Sequence[str]):
+    position = F.lit(None).cast("int")
+    for i, name in reversed(list(enumerate(priority))):
+        position = F.when(F.col(label) == name, F.lit(i)).otherwise(position)
+    return position
+
+
+def fill_and_interpolate(
+    kept: DataFrame,
+    priority: Sequence[str] = tuple(STATUS_PRIORITY),
+    entity: str = ENTITY,
+    period: str = PERIOD,
+    label: str = LABEL,
+    value: str = VALUE,
+) -> DataFrame:
+    """Label fill and value interpolation of a de-duplicated panel in one window pass by entity.
+
+    After de-duplication an entity has at most one row per period, so a window over the entity
+    holds at most as many rows as there are periods, whatever the size of the table; both steps
+    share one shuffle and one sort.  The frames ``RANGE 1 PRECEDING .. 1 PRECEDING`` (and the
+    following one) pick exactly the row of the adjacent period, never one across a gap.
+    """
+    by_entity = Window.partitionBy(entity)
+    by_period = by_entity.orderBy(F.col(period))
+    best = F.min(_priority_position(label, priority)).over(by_entity)
+    label_at = F.element_at(F.array(*[F.lit(x) for x in priority]), best + 1)
+    known = F.when(F.col(value) != "", text_to_number(F.col(value)))
+    prev = F.max(known).over(by_period.rangeBetween(-1, -1))
+    nxt = F.max(known).over(by_period.rangeBetween(1, 1))
+    filled_label = F.when((F.col(label) == "") & best.isNotNull(), label_at).otherwise(F.col(label))
+    filled_value = (
+        F.when(F.col(value) == "", round_half_even(prev + nxt) / 2).otherwise(known).cast("double")
+    )
+    return kept.select(
+        *[
+            filled_label.alias(c) if c == label else filled_value.alias(c) if c == value else F.col(c)
+            for c in kept.columns
+        ]
     )
 
 
+def clean_panel(panel: DataFrame) -> DataFrame:
+    """The whole cleaning as one lazy plan: de-duplicate, fill labels, interpolate values.
+
+    Two shuffles: the de-duplicating aggregate by (entity, period), then one window pass by entity.
+    """
+    return fill_and_interpolate(deduplicate_country_years(panel))
+
+
 def cleaning_report(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD) -> DataFrame:
     """Counts taken before any change: rows, repeated keys, surplus rows, blank labels and values."""
     per_key = (
@@ -244,23 +274,23 @@ def unfilled_life_expectancy(panel: DataFrame, entity: str = ENTITY, period: str
     """Blank values that interpolation leaves NULL (after de-duplication), with the reason.
 
     ``reason`` is 'no previous year' or 'no next year' when that period has no row (first or last
-    period, or a gap), else 'blank neighbour'.
+    period, or a gap), else 'blank neighbour'.  One window pass by entity over the kept rows.
     """
     kept = deduplicate_country_years(panel, entity, period)
-    keys = [entity, period]
-    around = kept.select(entity, period, F.col(value).alias("_v"))
-    prev = around.select(entity, (F.col(period) + 1).alias(period), F.col("_v").alias("_prev"))
-    nxt = around.select(entity, (F.col(period) - 1).alias(period), F.col("_v").alias("_next"))
+    by_period = Window.partitionBy(entity).orderBy(F.col(period))
+    has_prev = F.count(F.lit(1)).over(by_period.rangeBetween(-1, -1)) > 0
+    has_next = F.count(F.lit(1)).over(by_period.rangeBetween(1, 1)) > 0
     reason = (
-        F.when(F.col("_prev").isNull(), "no previous year")
-        .when(F.col("_next").isNull(), "no next year")
-        .when((F.col("_prev") == "") | (F.col("_next") == ""), "blank neighbour")
+        F.when(~has_prev, "no previous year")
+        .when(~has_next, "no next year")
+        .when(
+            (F.max((F.col(value) == "").cast("int")).over(by_period.rangeBetween(-1, -1)) == 1)
+            | (F.max((F.col(value) == "").cast("int")).over(by_period.rangeBetween(1, 1)) == 1),
+            "blank neighbour",
+        )
     )
     return (
-        kept.where(F.col(value) == "")
-        .select(ROW_ID, entity, period)
-        .join(prev, keys, "left")
-        .join(nxt, keys, "left")
-        .select(ROW_ID, entity, period, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        kept.select(ROW_ID, entity, period, value, reason.alias("reason"))
+        .where((F.col(value) == "") & F.col("reason").isNotNull())
+        .select(ROW_ID, entity, period, "reason")
     )
