@@ -258,6 +258,19 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "life_expectancy")
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str = "life_expectancy") -> DataFrame:
+    """Every row and column of one table, read with its declared schema."""
+    return read_table(spark, data_dir, name)
+
+
+def delete_surplus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.delete_surplus_rows(_panel(spark, data_dir))
+
+
+def fill_blank_status_by_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.fill_blank_status_by_update(_panel(spark, data_dir))
+
+
 def country_year_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.country_year_duplicates(_panel(spark, data_dir))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numbers import round_half_even, text_to_number
 from tally.operators.ordered import row_numbers
-from tally.operators.relational import keep_lowest_per_key
+from tally.operators.relational import delete_by_key, keep_lowest_per_key, update_from_join
 
 ENTITY, PERIOD, ROW_ID, LABEL, VALUE = "country", "year", "row_id", "status", "life_expectancy"
 # Status labels in fill priority: an entity with any 'Developing' row fills blanks with it first.
@@ -294,3 +294,25 @@ def unfilled_life_expectancy(panel: DataFrame, entity: str = ENTITY, period: str
         .where((F.col(value) == "") & F.col("reason").isNotNull())
         .select(ROW_ID, entity, period, "reason")
     )
+
+
+def delete_surplus_rows(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, row_id: str = ROW_ID) -> DataFrame:
+    """The panel after ``DELETE ... WHERE row_id IN (surplus rows)``: number the copies of each key,
+    then delete the rows numbered 2 or more by an anti join on the row id."""
+    surplus = country_year_surplus_rows(panel, entity, period, row_id).select(row_id)
+    return delete_by_key(panel, row_id, surplus)
+
+
+def fill_blank_status_by_update(
+    panel: DataFrame, priority: Sequence[str] = tuple(STATUS_PRIORITY), entity: str = ENTITY, label: str = LABEL
+) -> DataFrame:
+    """The label fill written as ``UPDATE panel JOIN donors SET label = donor WHERE label = ''``.
+
+    The donor side is first reduced to one row per entity (its best label by ``priority``), so each
+    row is updated at most once and the self-join never pairs rows of an entity.
+    """
+    best = panel.groupBy(entity).agg(F.min(_priority_position(label, priority)).alias("_best"))
+    donors = best.where(F.col("_best").isNotNull()).select(
+        entity, F.element_at(F.array(*[F.lit(x) for x in priority]), F.col("_best") + 1).alias("_donor")
+    )
+    return update_from_join(panel, donors, [entity], {label: F.col("_donor")}, F.col(label) == "")

@@ -104,3 +104,9 @@ UNFILLED_LIFE_EXPECTANCY = (
   FROM kept a WHERE a.life_expectancy = '')
 WHERE reason IS NOT NULL"""
 )
+
+SCAN_TABLE = "SELECT * FROM life_expectancy"
+
+DELETE_SURPLUS_ROWS = DEDUPLICATE_COUNTRY_YEARS
+
+FILL_BLANK_STATUS_BY_UPDATE = FILL_BLANK_STATUS
