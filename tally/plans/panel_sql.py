@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the panel cleaning steps, written with correlated subqueries."""
+"""Expected results as SQL (DuckDB dialect) for the panel cleaning steps, written with correlated subqueries."""
 
 _KEPT = """
 kept AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for work orders, their adjustment lists and review text."""
+"""Expected results as SQL (DuckDB dialect) for work orders, their adjustment lists and review text."""
 
 WORK_ORDERS_WITH_MATCHING_ROUTING = """
 WITH steps AS (SELECT product_id, unnest(routing) AS r FROM work_order)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each product report returns.
+"""Expected results as SQL (DuckDB dialect): what each product report returns.
 
 Written with subqueries and joins rather than the windows and semi joins of the Spark plans, so
 the two are independent; the tests compare both on the same tables.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the purchasing reports; supplies lists are unnested."""
+"""Expected results as SQL (DuckDB dialect) for the purchasing reports; supplies lists are unnested."""
 
 VENDORS_OF_SOLD_OUT_PRODUCTS = """
 WITH inv AS (SELECT product_id, unnest(stock) AS s FROM product),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales reports."""
+"""Expected results as SQL (DuckDB dialect) for the sales reports."""
 
 CUSTOMERS_WITHOUT_ORDERS = """
 SELECT c.customer_id, p.first_name, p.last_name

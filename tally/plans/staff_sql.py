@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staff reports; history lists are unnested."""
+"""Expected results as SQL (DuckDB dialect) for the staff reports; history lists are unnested."""
 
 HIRED_IN_OLDEST_EMPLOYEE_MONTH = """
 SELECT e.business_entity_id AS employee_id, p.first_name, p.last_name, e.hire_date

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the salary survey statistics."""
+"""Expected results as SQL (DuckDB dialect) for the salary survey statistics."""
 
 _COLUMNS = [
     ("row_id", "bigint"),

@@ -7,7 +7,7 @@ totals to a table folder as one delta per batch id.  A batch replayed after a fa
 the folder of its own id, which is skipped when already complete, so the table is exactly-once.
 
 The current totals are the newest delta of each key (``current_totals``).  No watermark is used:
-the contracts accept rows for any past period, whatever their arrival time.
+rows for any past period are accepted, whatever their arrival time.
 """
 
 from __future__ import annotations

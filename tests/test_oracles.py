@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every query with expected-result SQL gives the same rows as DuckDB on the same tables."""
 
 import os
 
@@ -40,12 +40,12 @@ def connections():
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, connections, sf, name, sql):
+def test_matches_expected_sql(spark, data_root, connections, sf, name, sql):
     df = getattr(jobs, name)(spark, f"{data_root}/{sf}")
     assert differences(df, connections[sf], sql) is None
 
 
-def test_reference_sql_is_not_trivially_empty(connections):
+def test_expected_sql_is_not_trivially_empty(connections):
     """Most reports return rows at sf0.01, so the comparison above is not vacuous."""
     con = connections["sf0.01"]
     empty = [name for name, sql in CASES if not con.sql(sql).fetchall()]
