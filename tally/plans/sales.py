@@ -134,5 +134,10 @@ def order_line_duplicates(lines: DataFrame) -> DataFrame:
 
 
 def order_line_dedup(lines: DataFrame) -> DataFrame:
-    """One row per line id; copies are equal in every column, so any survivor is the same row."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per line id.
+
+    Copies of a line id are equal in every column, so removing repeated whole rows leaves exactly
+    one row per line id.  ``distinct()`` runs as a hash aggregate over the row, reduced map-side;
+    picking a first row per key (``dropDuplicates``) would need a sort aggregate instead.
+    """
+    return lines.distinct()
