@@ -32,6 +32,22 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def range_blocks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int | None = None
+) -> DataFrame:
+    """``df`` range-partitioned on ``(keys, order)`` with its partition number in ``_pid``.
+
+    Range bounds are sampled from the data, so a key holding a large share of the rows spans
+    several partitions.  The result is checkpointed, so every later use sees the same partitions.
+    """
+    n_parts = partitions or _partitions(df)
+    return (
+        df.repartitionByRange(n_parts, *[F.col(k) for k in keys], *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=False)
+    )
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -47,14 +63,8 @@ def running_totals(
     number.  NULL keys form a group of their own.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n_parts = partitions or _partitions(df)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    ranged = (
-        df.withColumn("_w", w)
-        .repartitionByRange(n_parts, *[F.col(k) for k in keys], *order_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=False)
-    )
+    ranged = range_blocks(df.withColumn("_w", w), keys, order_cols, partitions)
     local = ranged.withColumn(
         "_local",
         F.sum("_w").over(

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tally.operators.ordered import approx_quantiles, exact_quantiles, row_numbers, running_totals
+from tally.operators.ordered import approx_quantiles, exact_quantiles, range_blocks, row_numbers, running_totals
 
 
 def test_row_numbers_match_window_with_hot_key(spark):
@@ -63,3 +63,15 @@ def test_approx_quantiles_are_group_values_within_rank_error(spark):
         assert r[name] in set(values)
         ranks = [i for i, v in enumerate(ordered) if v == r[name]]
         assert min(abs(i - p * (n - 1)) for i in ranks) <= 0.01 * n
+
+
+def test_a_hot_key_is_split_across_partitions(spark):
+    # one key holds 90% of the rows; a window by key would put them all in one task
+    df = spark.range(20000).select(F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(-1).alias("k"), "id")
+    blocks = range_blocks(df, ["k"], [F.col("id")], partitions=8)
+    spread = blocks.where(F.col("k") == -1).select("_pid").distinct().count()
+    assert spread >= 6
+    biggest = blocks.groupBy("_pid").count().agg(F.max("count")).collect()[0][0]
+    assert biggest < 0.25 * 20000
+    numbered = row_numbers(df, ["k"], ["id"])
+    assert numbered.where(F.col("k") == -1).agg(F.max("row_num")).collect()[0][0] == 18000
