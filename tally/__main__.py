@@ -1,13 +1,17 @@
-"""Command line: ``python -m tally list`` or ``python -m tally run JOB DATA_DIR [--out FOLDER] [--show N]``.
+"""Command line: ``python -m tally list`` or
+``python -m tally run JOB DATA_DIR [--param NAME=VALUE ...] [--out FOLDER] [--show N]``.
 
 ``run`` builds the job over the Parquet tables in DATA_DIR and either writes the result as Parquet
-to ``--out`` (a new folder) or prints its first rows.  Cluster settings (master, memory, the
-shared ``spark.checkpoint.dir``) come from ``spark-submit`` or ``spark-defaults.conf``.
+to ``--out`` (a new folder) or prints its first rows.  ``--param`` overrides a report parameter
+(for example ``--param year=2013``); the value is converted to the type of the default.  Cluster
+settings (master, memory, the shared ``spark.checkpoint.dir``) come from ``spark-submit`` or
+``spark-defaults.conf``.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -37,6 +41,27 @@ def catalogue() -> dict:
     return found
 
 
+def parameters(fn, pairs: list[str]) -> dict:
+    """``NAME=VALUE`` strings as keyword arguments typed like the parameter defaults."""
+    signature = inspect.signature(fn)
+    out = {}
+    for pair in pairs:
+        name, _, text = pair.partition("=")
+        if name not in signature.parameters:
+            raise SystemExit(f"unknown parameter {name!r}; known: {list(signature.parameters)[2:]}")
+        default = signature.parameters[name].default
+        if isinstance(default, bool):
+            value = text.lower() in ("1", "true", "yes")
+        elif isinstance(default, (int, float)):
+            value = type(default)(text)
+        elif isinstance(default, dt.date):
+            value = dt.date.fromisoformat(text)
+        else:
+            value = text
+        out[name] = value
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tally")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,6 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("data_dir")
+    run.add_argument("--param", action="append", default=[], help="report parameter NAME=VALUE")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
@@ -53,8 +79,10 @@ def main(argv: list[str] | None = None) -> None:
         for name in sorted(jobs_by_name):
             print(f"{name:40s} {describe(name, jobs_by_name[name])}")
         return
+    job = jobs_by_name[args.job]
+    kwargs = parameters(job, args.param)
     spark = SparkSession.builder.appName(f"tally {args.job}").getOrCreate()
-    result = jobs_by_name[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
