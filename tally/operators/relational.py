@@ -89,11 +89,6 @@ def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return clean.join(best, list(keys)).where(F.col(value) == F.col("_best")).drop("_best")
 
 
-def rows_at_global_value(df: DataFrame, value: str | Column, target: Column) -> DataFrame:
-    """Rows whose ``value`` equals a scalar ``target`` (for example a subquery's minimum)."""
-    return df.where(_col(value) == target)
-
-
 def rows_at_nth_distinct(df: DataFrame, keys: Sequence[str], value: str, n: int) -> DataFrame:
     """Rows whose ``value`` has dense rank ``n`` (highest first) within their group.
 
