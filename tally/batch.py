@@ -9,6 +9,7 @@ its folder and row count (taken from the written Parquet footers, not by recompu
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tally import jobs
 from tally.plans import survey
 from tally.sources.csv_files import read_survey_csv
-from tally.sources.snapshots import fresh_folder, write_snapshot
+from tally.sources.snapshots import committed_children, fresh_folder, path_exists, write_snapshot
 
 # The report queries of the batch, in the order the report book lists them.
 BUSINESS_REPORTS: list[str] = [
@@ -66,10 +67,22 @@ MANIFEST_SCHEMA = "report string, rows bigint, path string"
 def write_all(
     spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out_dir: str, workers: int = 8
 ) -> DataFrame:
-    """Build and write every result to ``out_dir/<name>`` concurrently; return the manifest."""
+    """Build and write every result to ``out_dir/<name>`` concurrently; return the manifest.
+
+    Resumable: a result already committed in ``out_dir`` (by an earlier run that stopped) is kept
+    and not recomputed; one whose folder was left unfinished is written to a fresh attempt folder
+    ``<name>@<attempt>`` beside it, so nothing is ever deleted.
+    """
+    committed = set(committed_children(spark, out_dir))
 
     def run(name: str) -> tuple[str, int, str]:
+        done = sorted(c for c in committed if c == name or c.startswith(f"{name}@"))
+        if done:
+            path = f"{out_dir}/{done[0]}"
+            return name, spark.read.parquet(path).count(), path
         path = f"{out_dir}/{name}"
+        if path_exists(spark, path):
+            path = f"{out_dir}/{name}@{uuid.uuid4().hex[:12]}"
         written = write_snapshot(results[name](), path)
         return name, written.count(), path
 

@@ -46,6 +46,11 @@ def _fs_and_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def committed_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the sub-folders of ``folder`` whose write completed (they hold ``_SUCCESS``)."""
     fs, root = _fs_and_path(spark, folder)
