@@ -9,7 +9,6 @@ its folder and row count (taken from the written Parquet footers, not by recompu
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tally import jobs
 from tally.plans import survey
 from tally.sources.csv_files import read_survey_csv
-from tally.sources.snapshots import committed_children, fresh_folder, path_exists, write_snapshot
+from tally.sources.snapshots import fresh_folder, resume_or_write
 
 # The report queries of the batch, in the order the report book lists them.
 BUSINESS_REPORTS: list[str] = [
@@ -73,17 +72,9 @@ def write_all(
     and not recomputed; one whose folder was left unfinished is written to a fresh attempt folder
     ``<name>@<attempt>`` beside it, so nothing is ever deleted.
     """
-    committed = set(committed_children(spark, out_dir))
 
     def run(name: str) -> tuple[str, int, str]:
-        done = sorted(c for c in committed if c == name or c.startswith(f"{name}@"))
-        if done:
-            path = f"{out_dir}/{done[0]}"
-            return name, spark.read.parquet(path).count(), path
-        path = f"{out_dir}/{name}"
-        if path_exists(spark, path):
-            path = f"{out_dir}/{name}@{uuid.uuid4().hex[:12]}"
-        written = write_snapshot(results[name](), path)
+        written, path = resume_or_write(spark, f"{out_dir}/{name}", results[name])
         return name, written.count(), path
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -102,7 +93,7 @@ def salary_survey_report(spark: SparkSession, csv_path: str, out_dir: str | None
     """The survey job: load the CSV, keep it as Parquet, then profile, summarise, recode, bin,
     box-plot and fit the salary trend, writing each table to its own folder."""
     out = out_dir or fresh_folder(spark, "salary_survey_report")
-    loaded = write_snapshot(read_survey_csv(spark, csv_path), f"{out}/survey")
+    loaded, _ = resume_or_write(spark, f"{out}/survey", lambda: read_survey_csv(spark, csv_path))
     sections: dict[str, Callable[[], DataFrame]] = {
         "profile_columns": lambda: survey.profile_columns(loaded),
         "profile_distinct_counts": lambda: survey.profile_distinct_counts(loaded),

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.plans import panel, production, products, purchasing, reviews, sales, staff, survey
-from tally.sources.snapshots import VersionedTable, fresh_folder, write_snapshot
+from tally.sources.snapshots import VersionedTable, fresh_folder, resume_or_write
 from tally.sources.tables import SCHEMAS, Tables, read_table
 
 log = logging.getLogger("tally.jobs")
@@ -176,7 +176,7 @@ def order_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write the order-line extract with one row per line id to a new folder and return it."""
     lines = read_table(spark, data_dir, "sales_order_line")
     path = out_dir or fresh_folder(spark, "order_line_dedup")
-    written = write_snapshot(sales.order_line_dedup(lines), path)
+    written, path = resume_or_write(spark, path, lambda: sales.order_line_dedup(lines))
     dropped = lines.count() - written.count()  # both counts come from Parquet metadata
     log.info("order_line_dedup: %d re-delivered copies dropped, written to %s", dropped, path)
     return written
@@ -323,13 +323,14 @@ def interpolate_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame
 def clean_life_expectancy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole cleaning job: report, clean as one plan, write to a new folder, return it.
 
-    The result depends only on the input, so a rerun after a stop writes the same panel again.
+    The result depends only on the input.  Rerun with the same ``out_dir`` after a stop, it returns
+    the panel an earlier run committed there, or writes it again beside an unfinished folder.
     """
     raw = _panel(spark, data_dir)
     report = panel.cleaning_report(raw).first()
     log.info("life_expectancy before cleaning: %s", report.asDict() if report else {})
     path = out_dir or fresh_folder(spark, "clean_life_expectancy")
-    return write_snapshot(panel.clean_panel(raw), path)
+    return resume_or_write(spark, path, lambda: panel.clean_panel(raw))[0]
 
 
 def upsert_panel_batches(spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:

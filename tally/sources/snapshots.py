@@ -40,6 +40,22 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def resume_or_write(spark: SparkSession, path: str, build) -> tuple[DataFrame, str]:
+    """The snapshot at ``path`` if an earlier run committed it, else ``build()`` written there.
+
+    A folder an earlier run left unfinished (no ``_SUCCESS``) is kept as it is, and the result is
+    written beside it as ``<path>@<attempt>``; a committed attempt folder is reused the same way.
+    Returns the snapshot read back and the folder it lives in.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    done = sorted(c for c in committed_children(spark, parent) if c == name or c.startswith(f"{name}@"))
+    if done:
+        found = f"{parent}/{done[0]}"
+        return spark.read.parquet(found), found
+    target = path if not path_exists(spark, path) else f"{path}@{uuid.uuid4().hex[:12]}"
+    return write_snapshot(build(), target), target
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

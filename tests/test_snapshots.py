@@ -50,3 +50,19 @@ def test_upsert_in_either_order_equals_deduplication(spark, scratch, sf0001):
     for got in (first, second):
         assert got.count() == expected.count()
         assert got.exceptAll(expected).count() == 0
+
+
+def test_clean_panel_rerun_reuses_or_rewrites(spark, sf0001, scratch):
+    from tally.jobs import clean_life_expectancy
+
+    out = f"{scratch}/clean"
+    first = clean_life_expectancy(spark, sf0001, out)
+    again = clean_life_expectancy(spark, sf0001, out)
+    assert first.count() == again.count() and first.exceptAll(again).count() == 0
+    # an unfinished folder from a stopped run (made up here by hiding its commit marker)
+    import os
+
+    os.rename(f"{out}/_SUCCESS", f"{out}/_SUCCESS.stopped")
+    third = clean_life_expectancy(spark, sf0001, out)
+    assert third.exceptAll(first).count() == 0 and third.count() == first.count()
+    assert [c for c in committed_children(spark, scratch) if c.startswith("clean@")]
