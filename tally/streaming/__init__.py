@@ -1,6 +1,7 @@
 """Incremental jobs over files that keep arriving (Structured Streaming)."""
 
 from tally.streaming.totals import (
+    compact_totals,
     current_totals,
     product_quantity_totals,
     salesperson_sales_totals,
@@ -9,6 +10,7 @@ from tally.streaming.totals import (
 )
 
 __all__ = [
+    "compact_totals",
     "current_totals",
     "product_quantity_totals",
     "salesperson_sales_totals",

@@ -91,9 +91,46 @@ def start_salesperson_sales_totals(
     return _start(salesperson_sales_totals(orders), table_dir, checkpoint_dir, available_now, "salesperson_sales_totals")
 
 
+def _compactions(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}_compacted"
+
+
+def _newest(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
+    value_cols = [c for c in deltas.columns if c not in (*keys, "_batch", "batch")]
+    latest = deltas.groupBy(*keys).agg(F.max_by(F.struct(*value_cols, "_batch"), F.col("_batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (*value_cols, "_batch")])
+
+
 def current_totals(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The newest delta row of each key in a totals table folder."""
+    """The newest row of each key: the latest compaction plus the deltas written after it."""
     deltas = spark.read.parquet(table_dir)
-    value_cols = [c for c in deltas.columns if c not in (*keys, "_batch", "batch")]
-    latest = deltas.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    done = committed_children(spark, _compactions(table_dir))
+    if done:
+        upto = int(done[-1].split("=", 1)[1])
+        snapshot = spark.read.parquet(f"{_compactions(table_dir)}/{done[-1]}")
+        newer = deltas.where(F.col("batch") > upto).drop("batch")
+        deltas = snapshot.unionByName(newer)
+    else:
+        deltas = deltas.drop("batch")
+    return _newest(deltas, keys).drop("_batch")
+
+
+def compact_totals(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> str:
+    """Write the current totals as one snapshot covering every delta so far; return its folder.
+
+    Later reads start from the newest snapshot and only the deltas after it, so their cost stays
+    bounded however long the stream runs.  Deltas are never removed here.
+    """
+    deltas = spark.read.parquet(table_dir)
+    upto = deltas.agg(F.max("batch")).first()[0]
+    done = committed_children(spark, _compactions(table_dir))
+    base = deltas.drop("batch")
+    if done:
+        previous = int(done[-1].split("=", 1)[1])
+        if previous >= upto:
+            return f"{_compactions(table_dir)}/{done[-1]}"
+        snapshot = spark.read.parquet(f"{_compactions(table_dir)}/{done[-1]}")
+        base = snapshot.unionByName(deltas.where(F.col("batch") > previous).drop("batch"))
+    path = f"{_compactions(table_dir)}/upto={upto:09d}"
+    _newest(base, keys).write.mode("errorifexists").parquet(path)
+    return path

@@ -4,7 +4,7 @@ give the same totals as a batch computation over the distinct rows."""
 from pyspark.sql import functions as F
 
 from tally.sources.tables import SCHEMAS
-from tally.streaming import current_totals, start_product_quantity_totals, start_salesperson_sales_totals
+from tally.streaming import compact_totals, current_totals, start_product_quantity_totals, start_salesperson_sales_totals
 
 
 def _lines(spark, rows):
@@ -31,6 +31,15 @@ def test_product_totals_count_each_line_once(spark, scratch):
     start_product_quantity_totals(spark, f"{scratch}/source", f"{scratch}/table", f"{scratch}/ck").awaitTermination()
     again = {r.product_id: (r.line_count, r.total_qty) for r in current_totals(spark, f"{scratch}/table", ["product_id"]).collect()}
     assert again == got
+    # compaction keeps the answer, and deltas after it still count
+    compact_totals(spark, f"{scratch}/table", ["product_id"])
+    df, _ = _lines(spark, [(7, 14, 102, 4), (4, 12, 102, 1)])
+    df.write.parquet(f"{scratch}/source/delivery=9")
+    start_product_quantity_totals(spark, f"{scratch}/source", f"{scratch}/table", f"{scratch}/ck").awaitTermination()
+    after = {r.product_id: (r.line_count, r.total_qty) for r in current_totals(spark, f"{scratch}/table", ["product_id"]).collect()}
+    assert after == {**got, 102: (2, 5)}
+    compact_totals(spark, f"{scratch}/table", ["product_id"])
+    assert {r.product_id: (r.line_count, r.total_qty) for r in current_totals(spark, f"{scratch}/table", ["product_id"]).collect()} == after
 
 
 def test_salesperson_totals_accept_late_rows(spark, scratch, sf0001):
