@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.sources.snapshots import shared_folder
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -41,6 +43,7 @@ def range_blocks(
     several partitions.  The result is checkpointed, so every later use sees the same partitions.
     """
     n_parts = partitions or _partitions(df)
+    shared_folder(df.sparkSession)  # the checkpoint below needs the shared folder
     return (
         df.repartitionByRange(n_parts, *[F.col(k) for k in keys], *order)
         .withColumn("_pid", F.spark_partition_id())
