@@ -15,9 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from tally import jobs
-from tally.plans import survey
+from tally.plans import products, survey
 from tally.sources.csv_files import read_survey_csv
 from tally.sources.snapshots import fresh_folder, resume_or_write
+from tally.sources.tables import Tables
 
 # The report queries of the batch, in the order the report book lists them.
 BUSINESS_REPORTS: list[str] = [
@@ -83,9 +84,25 @@ def write_all(
 
 
 def business_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all business reports over ``data_dir`` and write each to its own folder."""
+    """Run all business reports over ``data_dir`` and write each to its own folder.
+
+    The join of order lines to order headers, which four product reports need, is computed once
+    and kept as a snapshot (``_shared/sold_lines``); those reports read it instead of joining again.
+    """
     out = out_dir or fresh_folder(spark, "business_report_batch")
-    reports = {name: (lambda f=getattr(jobs, name): f(spark, data_dir)) for name in BUSINESS_REPORTS}
+    t = Tables(spark, data_dir)
+    sold, _ = resume_or_write(spark, f"{out}/_shared/sold_lines", lambda: products.sold_lines(t.sales_order_line, t.sales_order))
+    shared: dict[str, Callable[[], DataFrame]] = {
+        "expensive_products_unsold_last_year": lambda: products.expensive_products_unsold_last_year(
+            t.product, t.sales_order, sold, jobs.REPORT_AS_OF
+        ),
+        "products_with_most_customers": lambda: products.products_with_most_customers(sold, t.sales_order, t.product),
+        "products_ordered_every_month": lambda: products.products_ordered_every_month(sold, t.sales_order, t.product),
+        "products_sold_every_year": lambda: products.products_sold_every_year(sold, t.sales_order, t.product),
+    }
+    reports = {
+        name: shared.get(name, lambda f=getattr(jobs, name): f(spark, data_dir)) for name in BUSINESS_REPORTS
+    }
     return write_all(spark, reports, out)
 
 

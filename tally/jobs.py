@@ -19,6 +19,9 @@ from tally.sources.tables import SCHEMAS, Tables, read_table
 
 log = logging.getLogger("tally.jobs")
 
+# The date the registered "last year" report is run as of.
+REPORT_AS_OF = dt.date(2014, 7, 1)
+
 # --- products ---------------------------------------------------------------------------------
 
 
@@ -56,7 +59,7 @@ def second_priciest_per_subcategory(spark: SparkSession, data_dir: str, n: int =
 
 
 def expensive_products_unsold_last_year(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = dt.date(2014, 7, 1)
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = REPORT_AS_OF
 ) -> DataFrame:
     t = Tables(spark, data_dir)
     return products.expensive_products_unsold_last_year(t.product, t.sales_order, t.sales_order_line, as_of)

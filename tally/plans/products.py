@@ -86,8 +86,7 @@ def expensive_products_unsold_last_year(
 ) -> DataFrame:
     """Products above the mean list price with no sale in the calendar year before ``as_of``."""
     year = as_of.year - 1 if as_of else F.year(F.current_date()) - 1
-    last_year = orders.where(in_year(F.col("order_date"), year)).select("order_id")
-    sold = lines.select("order_id", "product_id").join(last_year, "order_id", "left_semi")
+    sold = _lines_with_orders(lines, orders, "order_date").where(in_year(F.col("order_date"), year))
     pricey = above_global_mean(product, "list_price")
     return not_in(pricey, "product_id", sold, "product_id").select(
         "product_id", "name", "list_price"
@@ -120,7 +119,24 @@ def products_by_review_count(review: DataFrame, product: DataFrame) -> DataFrame
     )
 
 
+# Order-header columns the product reports read next to each order line.
+SOLD_LINE_COLUMNS = ["order_id", "product_id", "customer_id", "salesperson_id", "order_date"]
+
+
+def sold_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines with the header columns the reports need; lines without a header drop out.
+
+    Several reports join lines to headers; a batch computes this once and passes it as ``lines``.
+    """
+    return lines.select("order_id", "product_id").join(
+        orders.select("order_id", "customer_id", "salesperson_id", "order_date"), "order_id"
+    )
+
+
 def _lines_with_orders(lines: DataFrame, orders: DataFrame, *order_cols: str) -> DataFrame:
+    """Lines with the given header columns: joined here, or taken as they are from ``sold_lines``."""
+    if all(c in lines.columns for c in order_cols):
+        return lines.select("order_id", "product_id", *order_cols)
     return lines.select("order_id", "product_id").join(orders.select("order_id", *order_cols), "order_id")
 
 
@@ -140,9 +156,9 @@ def products_ordered_every_month(
     lines: DataFrame, orders: DataFrame, product: DataFrame, year: int = 2012
 ) -> DataFrame:
     """Products sold in all twelve months of ``year``."""
-    in_period = orders.where(in_year(F.col("order_date"), year))
     months = (
-        _lines_with_orders(lines, in_period, "order_date")
+        _lines_with_orders(lines, orders, "order_date")
+        .where(in_year(F.col("order_date"), year))
         .select("product_id", F.month("order_date").alias("m"))
         .distinct()
     )

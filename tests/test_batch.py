@@ -18,3 +18,14 @@ def test_batch_writes_all_reports_and_resumes(spark, sf0001, scratch):
     assert {k: v for k, v in second.items() if k != "sales_vs_quota"} == {
         k: v for k, v in first.items() if k != "sales_vs_quota"
     }
+
+
+def test_batch_reports_equal_the_standalone_jobs(spark, sf001, scratch):
+    from tally import jobs
+
+    manifest = business_report_batch(spark, sf001, f"{scratch}/reports").collect()
+    for r in manifest:
+        written = spark.read.parquet(r.path)
+        alone = getattr(jobs, r.report)(spark, sf001)
+        assert written.columns == alone.columns, r.report
+        assert written.exceptAll(alone).count() == 0 and alone.exceptAll(written).count() == 0, r.report
