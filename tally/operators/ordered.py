@@ -120,7 +120,8 @@ def exact_quantiles(
     Quantile ``p`` is the value at 0-based position ``p * (n - 1)`` of the sorted non-NULL values,
     interpolated between the two neighbouring ranks (``numpy``'s default, ``pandas.quantile``);
     ``p = 0.5`` of an even count is the mean of the two middle values.  Groups without values give
-    no row.  Memory per task is bounded by a range partition, not by a group or its distinct values.
+    no row (without keys: one row of NULLs).  Memory per task is bounded by a range partition, not by
+    a group or its distinct values.
     """
     counted = (
         df.where(F.col(value).isNotNull())
