@@ -141,8 +141,17 @@ def _lines_with_orders(lines: DataFrame, orders: DataFrame, *order_cols: str) ->
 
 
 def products_with_most_customers(lines: DataFrame, orders: DataFrame, product: DataFrame) -> DataFrame:
-    """Products bought by the largest number of distinct customers, all ties."""
-    pairs = _lines_with_orders(lines, orders, "customer_id").select("product_id", "customer_id").distinct()
+    """Products bought by the largest number of distinct customers, all ties.
+
+    NULL product ids are dropped before the counts, so the counts feeding the maximum and the rows
+    joined to ``product`` are the same plan and Spark computes the large join once, not twice.
+    """
+    pairs = (
+        _lines_with_orders(lines, orders, "customer_id")
+        .where(F.col("product_id").isNotNull())
+        .select("product_id", "customer_id")
+        .distinct()
+    )
     counts = pairs.groupBy("product_id").agg(F.count("customer_id").alias("customer_count"))
     top = counts.select(F.max("customer_count")).scalar()
     return (
