@@ -33,3 +33,10 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_year_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(jobs.products_ordered_every_month(spark, sf0001))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2012-01-01)" in plan
+
+
+def test_maximum_subquery_reuses_the_counts(spark, sf0001):
+    df = jobs.products_with_most_customers(spark, sf0001)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
