@@ -116,20 +116,55 @@ def fill_blank_status(
     return panel.join(best, entity, "left").withColumn(label, filled).select(*panel.columns)
 
 
-def interpolate_life_expectancy(
-    panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, value: str = VALUE
-) -> DataFrame:
-    """Fill blank values with ``round_half_even(prev + next) / 2`` (the periods before and after).
-
-    The sum is rounded to a whole number before halving (70.1 and 70.5 give 70.5).  Expects one
-    row per (entity, period) and uses one window pass by entity (at most one row per period).
-    Returns every row with the value as a double; a blank without two known neighbours stays NULL.
+def interpolated_value(
+    entity: str = ENTITY,
+    period: str = PERIOD,
+    value: str = VALUE,
+    formula: str = "sum_then_halve",
+    blank_neighbour: str = "missing",
+):
+    """The filled value of a row, as a window expression over its entity ordered by period.
+
+    ``formula``: ``"sum_then_halve"`` stores ``round_half_even(prev + next) / 2`` (the stored
+    cleaning rule: 70.1 and 70.5 give 70.5); ``"mean_one_decimal"`` stores the previewed mean
+    ``round_half_even((prev + next) / 2, 1)`` (70.3).  ``blank_neighbour``: ``"missing"`` leaves a
+    value NULL when an adjacent period is blank; ``"zero"`` reads a blank neighbour as 0, as a
+    permissive SQL engine converts ``''`` in arithmetic.  A period without a row always leaves NULL.
+    The frames ``RANGE 1 PRECEDING .. 1 PRECEDING`` and ``1 FOLLOWING .. 1 FOLLOWING`` pick exactly
+    the adjacent period's row, never one across a gap.
     """
+    if formula not in ("sum_then_halve", "mean_one_decimal"):
+        raise ValueError(f"unknown formula {formula!r}")
+    if blank_neighbour not in ("missing", "zero"):
+        raise ValueError(f"unknown blank_neighbour {blank_neighbour!r}")
     by_period = Window.partitionBy(entity).orderBy(F.col(period))
-    known = F.when(F.col(value) != "", text_to_number(F.col(value)))
+    text = F.col(value)
+    known = F.when(text != "", text_to_number(text))
+    if blank_neighbour == "zero":
+        known = F.when(text == "", F.lit(0).cast("decimal(30,6)")).otherwise(known)
     prev = F.max(known).over(by_period.rangeBetween(-1, -1))
     nxt = F.max(known).over(by_period.rangeBetween(1, 1))
-    filled = F.when(F.col(value) == "", round_half_even(prev + nxt) / 2).otherwise(known).cast("double")
+    estimate = round_half_even(prev + nxt) / 2 if formula == "sum_then_halve" else round_half_even((prev + nxt) / 2, 1)
+    parsed = F.when(text != "", text_to_number(text))
+    return F.when(text == "", estimate).otherwise(parsed).cast("double")
+
+
+def interpolate_life_expectancy(
+    panel: DataFrame,
+    entity: str = ENTITY,
+    period: str = PERIOD,
+    value: str = VALUE,
+    formula: str = "sum_then_halve",
+    blank_neighbour: str = "missing",
+) -> DataFrame:
+    """Fill blank values from the previous and next period (see ``interpolated_value``).
+
+    By default a blank gets ``round_half_even(prev + next) / 2``: the sum is rounded to a whole
+    number before halving (70.1 and 70.5 give 70.5).  Expects one row per (entity, period) and uses
+    one window pass by entity (at most one row per period).  Returns every row with the value as a
+    double; a blank without two known neighbours stays NULL.
+    """
+    filled = interpolated_value(entity, period, value, formula, blank_neighbour)
     return panel.select(*[filled.alias(c) if c == value else F.col(c) for c in panel.columns])
 
 
@@ -190,16 +225,10 @@ def fill_and_interpolate(
     following one) pick exactly the row of the adjacent period, never one across a gap.
     """
     by_entity = Window.partitionBy(entity)
-    by_period = by_entity.orderBy(F.col(period))
     best = F.min(_priority_position(label, priority)).over(by_entity)
     label_at = F.element_at(F.array(*[F.lit(x) for x in priority]), best + 1)
-    known = F.when(F.col(value) != "", text_to_number(F.col(value)))
-    prev = F.max(known).over(by_period.rangeBetween(-1, -1))
-    nxt = F.max(known).over(by_period.rangeBetween(1, 1))
     filled_label = F.when((F.col(label) == "") & best.isNotNull(), label_at).otherwise(F.col(label))
-    filled_value = (
-        F.when(F.col(value) == "", round_half_even(prev + nxt) / 2).otherwise(known).cast("double")
-    )
+    filled_value = interpolated_value(entity, period, value)
     return kept.select(
         *[
             filled_label.alias(c) if c == label else filled_value.alias(c) if c == value else F.col(c)

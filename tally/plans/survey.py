@@ -66,13 +66,25 @@ def _comparable(df: DataFrame, name: str):
     return c
 
 
-def profile_distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact number of distinct non-NULL values per column."""
-    counts = df.agg(*[F.count_distinct(_comparable(df, c)).alias(f"_d{i}") for i, c in enumerate(df.columns)])
-    rows = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct")) for i, c in enumerate(df.columns)]
-    )
-    return counts.select(F.inline(rows))
+def profile_distinct_counts(df: DataFrame, batch_size: int = 16) -> DataFrame:
+    """Exact number of distinct non-NULL values per column.
+
+    Several exact distinct counts in one aggregate make Spark copy every row once per column
+    (an ``Expand``); columns are therefore counted in batches of ``batch_size``, one aggregate per
+    batch, so a wide table never multiplies its rows by its full width.
+    """
+    parts = []
+    for start in range(0, len(df.columns), batch_size):
+        batch = list(enumerate(df.columns))[start : start + batch_size]
+        counts = df.agg(*[F.count_distinct(_comparable(df, c)).alias(f"_d{i}") for i, c in batch])
+        rows = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct")) for i, c in batch]
+        )
+        parts.append(counts.select(F.inline(rows)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def approx_profile_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -1,5 +1,6 @@
 """Panel cleaning on hand-made panels with repeated keys, gaps, blanks and conflicting labels."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -114,3 +115,32 @@ def test_delete_and_update_from_join(spark):
     updated = update_from_join(df, source, ["country"], {"status": F.col("donor")}, F.col("status") == "")
     assert {r.row_id: r.status for r in updated.collect()} == {1: "Developing", 2: "x", 3: ""}
     assert updated.columns == df.columns
+
+
+def test_interpolation_options(spark):
+    df = make(
+        spark,
+        [
+            (1, "A", 2000, "x", "70.1"),
+            (2, "A", 2001, "x", ""),
+            (3, "A", 2002, "x", "70.5"),
+            (4, "B", 2000, "x", ""),
+            (5, "B", 2001, "x", ""),
+            (6, "B", 2002, "x", "61.0"),
+        ],
+    )
+    preview = {r.row_id: r.life_expectancy for r in panel.interpolate_life_expectancy(df, formula="mean_one_decimal").collect()}
+    assert preview[2] == 70.3
+    zero = {r.row_id: r.life_expectancy for r in panel.interpolate_life_expectancy(df, blank_neighbour="zero").collect()}
+    # B2001: neighbours '' (read as 0) and 61.0 -> round(61.0) / 2; B2000 has no previous year
+    assert zero[5] == 30.5 and zero[4] is None and zero[2] == 70.5
+    default = {r.row_id: r.life_expectancy for r in panel.interpolate_life_expectancy(df).collect()}
+    assert default[5] is None
+    with pytest.raises(ValueError):
+        panel.interpolate_life_expectancy(df, formula="average")
+
+
+def test_fill_keeps_row_count(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/life_expectancy.parquet")
+    assert panel.fill_blank_status(raw).count() == raw.count()
+    assert panel.fill_blank_status_by_update(raw).exceptAll(panel.fill_blank_status(raw)).count() == 0

@@ -138,3 +138,10 @@ def test_density_counts_complete_pairs(spark, sf001):
     cells = pd.DataFrame({"x": np.floor(pdf.years_of_experience), "y": np.floor(pdf.salary / 10000)}).value_counts()
     got = {(r.x_cell, r.y_cell): r.n for r in survey.experience_salary_density(raw).collect()}
     assert got == {(int(x), int(y)): int(n) for (x, y), n in cells.items()}
+
+
+def test_distinct_counts_in_batches_equal_one_batch(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/salary_survey.parquet")
+    whole = {r.column_name: r.n_distinct for r in survey.profile_distinct_counts(raw).collect()}
+    batched = {r.column_name: r.n_distinct for r in survey.profile_distinct_counts(raw, batch_size=3).collect()}
+    assert whole == batched and len(whole) == len(raw.columns)
