@@ -48,12 +48,16 @@ def salespeople_above_avg_sales(sales_order: DataFrame, person: DataFrame) -> Da
 def territories_below_avg_salespeople(sales_order: DataFrame, territory: DataFrame) -> DataFrame:
     """Territory groups with fewer salesperson-handled orders than the mean over the groups.
 
-    Orders without a territory form one group; it counts towards the mean but never joins.
+    Orders without a territory form one group; it counts towards the mean but never joins.  The
+    names are joined with a null-safe equality against non-NULL territory ids, which matches the
+    same rows as ``=``; a plain ``=`` would make Spark push ``territory_id IS NOT NULL`` below the
+    group aggregate, so the aggregate the mean reads would differ and be computed twice.
     """
     groups = sales_order.groupBy("territory_id").agg(F.count("salesperson_id").alias("sales_people"))
     low = above_global_mean(groups, "sales_people", strict_below=True)
+    names = territory.where(F.col("territory_id").isNotNull()).select(F.col("territory_id").alias("_tid"), "name")
     return (
-        low.join(territory.select("territory_id", "name"), "territory_id")
+        low.join(names, low["territory_id"].eqNullSafe(names["_tid"]))
         .select("territory_id", "name", "sales_people")
         .orderBy(F.col("sales_people").desc())
     )

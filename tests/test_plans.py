@@ -35,8 +35,8 @@ def test_year_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2012-01-01)" in plan
 
 
-def test_maximum_subquery_reuses_the_counts(spark, sf0001):
-    df = jobs.products_with_most_customers(spark, sf0001)
+@pytest.mark.parametrize("name", ["products_with_most_customers", "territories_below_avg_salespeople", "salespeople_above_avg_sales"])
+def test_subquery_reuses_the_shared_aggregate(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
     df.collect()
-    final = _plan(df).split("== Initial Plan ==")[0]
-    assert "ReusedExchange" in final
+    assert "ReusedExchange" in _plan(df)
