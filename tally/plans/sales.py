@@ -69,8 +69,12 @@ def orders_from_top_city(sales_order: DataFrame) -> DataFrame:
         "_city", F.lower("city")
     )
     counts = keyed.groupBy("_city").agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.where(F.col("_n") == counts.select(F.max("_n")).scalar()).select("_city")
-    return keyed.join(top, "_city", "left_semi").select("order_id", "customer_id", "city")
+    top = counts.where(F.col("_n") == counts.select(F.max("_n")).scalar()).select(F.col("_city").alias("_top"))
+    # NULL cities are removed on the order side and matched null-safely, which selects the same
+    # orders as ``IN``; it keeps a NOT NULL filter out of the city counts, so the counts behind
+    # the maximum and behind the winners stay one plan that Spark computes once.
+    known = keyed.where(F.col("_city").isNotNull())
+    return known.join(top, known["_city"].eqNullSafe(top["_top"]), "left_semi").select("order_id", "customer_id", "city")
 
 
 def sales_vs_quota(sales_order: DataFrame, employee: DataFrame) -> DataFrame:
