@@ -49,9 +49,16 @@ def employees_hired_in_peak_year(employee: DataFrame, person: DataFrame) -> Data
     per_year = employee.groupBy(F.year("hire_date").alias("_y")).agg(
         F.count_distinct("business_entity_id").alias("_hires")
     )
-    peak = per_year.where(F.col("_hires") == per_year.select(F.max("_hires")).scalar()).select("_y")
-    hires = employee.select(F.col("business_entity_id").alias("employee_id"), F.year("hire_date").alias("_y"))
-    return _named(hires.join(peak, "_y", "left_semi"), person).select("employee_id", "first_name", "last_name")
+    peak = per_year.where(F.col("_hires") == per_year.select(F.max("_hires")).scalar()).select(
+        F.col("_y").alias("_peak")
+    )
+    hires = employee.select(
+        F.col("business_entity_id").alias("employee_id"), F.year("hire_date").alias("_y")
+    ).where(F.col("_y").isNotNull())
+    # null-safe match against non-NULL years: the same rows as ``=``, without a NOT NULL filter
+    # reaching the per-year counts, which stay shared with their maximum
+    chosen = hires.join(peak, hires["_y"].eqNullSafe(peak["_peak"]), "left_semi")
+    return _named(chosen, person).select("employee_id", "first_name", "last_name")
 
 
 def with_exact_rounded_mean(df: DataFrame, total: str, count: str, out: str, digits: int = 2) -> DataFrame:

@@ -35,7 +35,7 @@ def test_year_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2012-01-01)" in plan
 
 
-@pytest.mark.parametrize("name", ["products_with_most_customers", "territories_below_avg_salespeople", "salespeople_above_avg_sales", "orders_from_top_city"])
+@pytest.mark.parametrize("name", ["products_with_most_customers", "territories_below_avg_salespeople", "salespeople_above_avg_sales", "orders_from_top_city", "employees_hired_in_peak_year"])
 def test_subquery_reuses_the_shared_aggregate(spark, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
     df.collect()
