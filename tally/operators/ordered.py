@@ -40,14 +40,15 @@ def range_blocks(
     """``df`` range-partitioned on ``(keys, order)`` with its partition number in ``_pid``.
 
     Range bounds are sampled from the data, so a key holding a large share of the rows spans
-    several partitions.  The result is checkpointed, so every later use sees the same partitions.
+    several partitions.  The result is checkpointed at once (written to the shared folder), so every
+    later use reads the same partitions from the files.
     """
     n_parts = partitions or _partitions(df)
     shared_folder(df.sparkSession)  # the checkpoint below needs the shared folder
     return (
         df.repartitionByRange(n_parts, *[F.col(k) for k in keys], *order)
         .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=False)
+        .checkpoint(eager=True)
     )
 
 
