@@ -6,8 +6,9 @@ restart neither loses nor double-counts), aggregates, and appends every micro-ba
 totals to a table folder as one delta per batch id.  A batch replayed after a failure writes to
 the folder of its own id, which is skipped when already complete, so the table is exactly-once.
 
-The current totals are the newest delta of each key (``current_totals``).  No watermark is used:
-rows for any past period are accepted, whatever their arrival time.
+The current totals are the newest row of each key (``current_totals``), read from the latest
+compaction (``compact_totals``) and the deltas after it.  No watermark is used: rows for any past
+period are accepted, whatever their arrival time.
 """
 
 from __future__ import annotations
@@ -58,10 +59,9 @@ def _delta_writer(table_dir: str):
     return write
 
 
-def _start(totals: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(totals: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = (
-        totals.writeStream.queryName(name)
-        .outputMode("update")
+        totals.writeStream.outputMode("update")
         .foreachBatch(_delta_writer(table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -78,7 +78,7 @@ def start_product_quantity_totals(
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
-    return _start(product_quantity_totals(lines), table_dir, checkpoint_dir, available_now, "product_quantity_totals")
+    return _start(product_quantity_totals(lines), table_dir, checkpoint_dir, available_now)
 
 
 def start_salesperson_sales_totals(
@@ -88,7 +88,7 @@ def start_salesperson_sales_totals(
     orders = (
         spark.readStream.schema(SCHEMAS["sales_order"]).option("recursiveFileLookup", "true").parquet(source_dir)
     )
-    return _start(salesperson_sales_totals(orders), table_dir, checkpoint_dir, available_now, "salesperson_sales_totals")
+    return _start(salesperson_sales_totals(orders), table_dir, checkpoint_dir, available_now)
 
 
 def _compactions(table_dir: str) -> str:
