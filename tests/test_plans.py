@@ -40,3 +40,21 @@ def test_subquery_reuses_the_shared_aggregate(spark, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
     df.collect()
     assert "ReusedExchange" in _plan(df)
+
+
+GROUP_STATISTIC_JOBS = [
+    "lines_above_product_avg_quantity",
+    "products_above_category_avg_cost",
+    "top_reorder_point_per_subcategory",
+    "priciest_product_per_vendor",
+    "fill_blank_status",
+    "employees_above_department_avg_pay",
+    "deduplicate_country_years",
+]
+
+
+@pytest.mark.parametrize("name", GROUP_STATISTIC_JOBS)
+def test_group_statistics_use_aggregates_not_windows(spark, sf0001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    assert "Window" not in plan
+    assert "HashAggregate" in plan
