@@ -67,3 +67,21 @@ def test_segment_median_matches_pandas(spark, sf001, survey_pdf):
     got = jobs.segment_median(spark, sf001).collect()[0].median
     expected = seg["salary"].median()
     assert (got is None and pd.isna(expected)) or math.isclose(got, expected, rel_tol=1e-12)
+
+
+def test_approx_box_stats_within_rank_tolerance(spark, sf001, survey_pdf):
+    pdf = survey_pdf.assign(education_level=survey_pdf["education_level"].replace(EDUCATION_MAPPING))
+    pdf = pdf.dropna(subset=["education_level", "years_of_experience"])
+    got = {r.education_level: r for r in jobs.approx_box_stats(spark, sf001).collect()}
+    for level, group in pdf.groupby("education_level"):
+        v = np.sort(group["years_of_experience"].to_numpy())
+        n = len(v)
+        r = got[level]
+        assert r.n == n
+        for q, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            ranks = np.flatnonzero(v == q)
+            assert len(ranks) > 0 and np.min(np.abs(ranks - p * (n - 1))) <= 0.01 * n
+        iqr = r.q3 - r.q1
+        assert r.whisker_low == min(v[v >= r.q1 - 1.5 * iqr].min(), r.q1)
+        assert r.whisker_high == max(v[v <= r.q3 + 1.5 * iqr].max(), r.q3)
+        assert r.whisker_low in v and r.whisker_high in v
