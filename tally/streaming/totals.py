@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.sources.snapshots import committed_children
+from tally.sources.snapshots import committed_children, path_exists
 from tally.sources.tables import SCHEMAS
 
 
@@ -48,7 +48,7 @@ def salesperson_sales_totals(orders: DataFrame) -> DataFrame:
 def _delta_writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         name = f"batch={batch_id:09d}"
-        if name in committed_children(batch.sparkSession, table_dir):
+        if path_exists(batch.sparkSession, f"{table_dir.rstrip('/')}/{name}/_SUCCESS"):
             return  # this batch was already written before a restart
         # An interrupted earlier attempt leaves only a hidden _temporary folder, which readers
         # skip; appending next to it never removes anything.
