@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +51,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def resume_or_write(spark: SparkSession, path: str, build) -> tuple[DataFrame, str]:
+def resume_or_write(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
     """The snapshot at ``path`` if an earlier run committed it, else ``build()`` written there.
 
     A folder an earlier run left unfinished (no ``_SUCCESS``) is kept as it is, and the result is
