@@ -29,3 +29,20 @@ def test_batch_reports_equal_the_standalone_jobs(spark, sf001, scratch):
         alone = getattr(jobs, r.report)(spark, sf001)
         assert written.columns == alone.columns, r.report
         assert written.exceptAll(alone).count() == 0 and alone.exceptAll(written).count() == 0, r.report
+
+
+def test_survey_report_sections_equal_the_table_statistics(spark, sf001, scratch):
+    from tally.batch import salary_survey_report
+    from tally.plans import survey
+    from tally.sources.csv_files import CSV_OPTIONS, SURVEY_CSV_COLUMNS
+
+    table = spark.read.parquet(f"{sf001}/salary_survey.parquet")
+    headed = table.select(*[table[name].alias(header) for header, name, _ in SURVEY_CSV_COLUMNS])
+    headed.coalesce(1).write.options(**CSV_OPTIONS).option("emptyValue", '""').csv(f"{scratch}/csv")
+    manifest = {r.report: r.path for r in salary_survey_report(spark, f"{scratch}/csv", f"{scratch}/out").collect()}
+    assert len(manifest) == 12
+    for name, path in manifest.items():
+        written = spark.read.parquet(path)
+        direct = getattr(survey, name)(table)
+        assert written.columns == direct.columns, name
+        assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0, name
