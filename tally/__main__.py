@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
         for name in sorted(jobs_by_name):
             print(f"{name:40s} {describe(name, jobs_by_name[name])}")
         return
+    logging.basicConfig(level=logging.INFO, format="%(name)s: %(message)s")
     job = jobs_by_name[args.job]
     kwargs = parameters(job, args.param)
     spark = SparkSession.builder.appName(f"tally {args.job}").getOrCreate()
