@@ -145,3 +145,13 @@ def test_distinct_counts_in_batches_equal_one_batch(spark, sf001):
     whole = {r.column_name: r.n_distinct for r in survey.profile_distinct_counts(raw).collect()}
     batched = {r.column_name: r.n_distinct for r in survey.profile_distinct_counts(raw, batch_size=3).collect()}
     assert whole == batched and len(whole) == len(raw.columns)
+
+
+def test_csv_with_reordered_header_is_rejected(spark, scratch):
+    import pytest
+
+    # a made-up file whose columns come in another order than the survey's header
+    df = spark.createDataFrame([(1, "Male", 30.0)], "row_id long, Gender string, Age double")
+    df.write.options(**CSV_OPTIONS).csv(f"{scratch}/bad")
+    with pytest.raises(Exception):
+        read_survey_csv(spark, f"{scratch}/bad").collect()
