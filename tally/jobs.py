@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tally.plans import panel, production, products, purchasing, reviews, sales, staff, survey
+from tally.plans import extracts, panel, production, products, purchasing, reviews, sales, staff, survey
 from tally.sources.snapshots import VersionedTable, fresh_folder, resume_or_write
 from tally.sources.tables import SCHEMAS, Tables, read_table
 
@@ -22,6 +22,14 @@ log = logging.getLogger("tally.jobs")
 # The date the registered "last year" report is run as of.
 REPORT_AS_OF = dt.date(2014, 7, 1)
 
+# --- deliveries -------------------------------------------------------------------------------
+
+
+def extract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, rule and column: rows breaking the extract's promises (0 when all hold)."""
+    return extracts.extract_checks_report(spark, data_dir)
+
+
 # --- products ---------------------------------------------------------------------------------
 
 

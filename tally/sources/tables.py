@@ -88,6 +88,35 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# Columns each extract must always fill, and its identifying column (None when rows may repeat).
+REQUIRED: dict[str, tuple[list[str], str | None]] = {
+    "product": (["product_id", "name", "product_number", "make_flag", "list_price", "standard_cost",
+                 "reorder_point", "safety_stock_level", "sell_start_date", "stock", "modified_at"], "product_id"),
+    "purchasing_vendor": (["vendor_id", "account_number", "name", "credit_rating", "preferred", "active",
+                           "supplies", "modified_at"], "vendor_id"),
+    "territory": (["territory_id", "name", "country_region_code", "group_name", "sales_ytd", "sales_last_year",
+                   "cost_ytd", "cost_last_year"], "territory_id"),
+    "person": (["business_entity_id", "person_type", "first_name", "last_name", "email_promotion", "modified_at"],
+               "business_entity_id"),
+    "employee": (["business_entity_id", "national_id", "login_id", "job_title", "birth_date", "hire_date",
+                  "marital_status", "gender", "salaried_flag", "vacation_hours", "current_flag",
+                  "department_history", "pay_history", "quota_history", "modified_at"], "business_entity_id"),
+    "customer_account": (["customer_id", "account_number", "modified_at"], "customer_id"),
+    "sales_order": (["order_id", "revision_number", "order_date", "due_date", "status", "online_order_flag",
+                     "customer_id", "bill_to", "ship_to_address_id", "ship_method", "subtotal", "tax_amt",
+                     "freight", "modified_at"], "order_id"),
+    "sales_order_line": (["line_id", "order_id", "product_id", "order_qty", "unit_price", "unit_price_discount",
+                          "special_offer_id", "modified_at"], None),
+    "product_review": (["review_id", "product_id", "reviewer_name", "review_date", "email_address", "rating",
+                        "modified_at"], "review_id"),
+    "work_order": (["work_order_id", "product_id", "order_qty", "stocked_qty", "scrapped_qty", "start_date",
+                    "due_date", "routing", "modified_at"], "work_order_id"),
+    "life_expectancy": (["row_id", "country", "year", "status", "life_expectancy", "infant_deaths",
+                         "percentage_expenditure"], "row_id"),
+    "salary_survey": (["row_id", "job_title"], "row_id"),
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -6,6 +6,7 @@ import pytest
 
 from tally import jobs
 from tally.plans import (
+    extracts_sql,
     panel_sql,
     production_sql,
     products_sql,
@@ -16,7 +17,7 @@ from tally.plans import (
 )
 from tests.oracle_compare import differences, duckdb_connection
 
-SQL_MODULES = [products_sql, purchasing_sql, sales_sql, staff_sql, production_sql, panel_sql, survey_sql]
+SQL_MODULES = [extracts_sql, products_sql, purchasing_sql, sales_sql, staff_sql, production_sql, panel_sql, survey_sql]
 
 CASES = sorted(
     (name.lower(), getattr(module, name))
