@@ -1,11 +1,11 @@
 """Expected results as SQL (DuckDB dialect) for the extract checks."""
 
-from tally.sources.tables import REQUIRED
+from tally.sources import tables
 
 
 def _checks() -> str:
     parts = []
-    for name, (required, key) in REQUIRED.items():
+    for name, (required, key) in tables.REQUIRED.items():
         for column in required:
             parts.append(
                 f"SELECT '{name}' AS table_name, 'required value missing' AS rule, '{column}' AS column_name, "

@@ -23,7 +23,7 @@ CASES = sorted(
     (name.lower(), getattr(module, name))
     for module in SQL_MODULES
     for name in dir(module)
-    if name.isupper() and not name.startswith("_")
+    if name.isupper() and not name.startswith("_") and isinstance(getattr(module, name), str)
 )
 
 
