@@ -1,7 +1,9 @@
 """tally: business reporting, panel cleaning and survey statistics as Spark DataFrame jobs.
 
-Every public function takes DataFrames (or a SparkSession and a data folder) and returns a lazy
-DataFrame; nothing is collected to the driver.  The sub-packages are:
+Every public function takes DataFrames (or a SparkSession and a data folder) and returns a
+DataFrame, lazy except where a job persists its result (it then returns the written files read
+back) or checkpoints an intermediate; no data is collected to the Spark driver.  The sub-packages
+are:
 
 * ``sources``    table schemas, Parquet and CSV readers, snapshot writers
 * ``functions``  column expressions over arrays, text and numbers
