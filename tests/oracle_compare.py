@@ -10,10 +10,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = [
-    "product", "purchasing_vendor", "territory", "person", "employee", "customer_account", "sales_order",
-    "sales_order_line", "product_review", "work_order", "life_expectancy", "salary_survey",
-]
+from tally.sources.tables import SCHEMAS
+
+TABLES = sorted(SCHEMAS)
 
 
 def data_root() -> str:
