@@ -1,11 +1,17 @@
-"""Command line: ``python -m tally list`` or
-``python -m tally run JOB DATA_DIR [--param NAME=VALUE ...] [--out FOLDER] [--show N]``.
+"""Command line: ``python -m tally list``,
+``python -m tally run JOB DATA_DIR [--param NAME=VALUE ...] [--out FOLDER] [--show N]``,
+``python -m tally stream TOTALS SOURCE TABLE CHECKPOINT [--continuous]`` and
+``python -m tally compact TOTALS TABLE``.
 
 ``run`` builds the job over the Parquet tables in DATA_DIR and either writes the result as Parquet
 to ``--out`` (a new folder) or prints its first rows.  ``--param`` overrides a report parameter
 (for example ``--param year=2013``); the value is converted to the type of the default.  Cluster
 settings (master, memory, the shared ``spark.checkpoint.dir``) come from ``spark-submit`` or
 ``spark-defaults.conf``.
+
+``stream`` keeps one of the running totals (``product_quantity_totals`` or
+``salesperson_sales_totals``) over the Parquet files arriving under SOURCE: once over what is there
+(default), or continuously.  ``compact`` writes the current totals as one snapshot.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from tally import batch, jobs
+from tally import batch, jobs, streaming
 from tally.plans import panel, production, products, purchasing, reviews, sales, staff, survey
 
 PLAN_MODULES = [products, purchasing, sales, staff, production, reviews, panel, survey]
@@ -42,6 +48,12 @@ def catalogue() -> dict:
     return found
 
 
+STREAMS = {
+    "product_quantity_totals": (streaming.start_product_quantity_totals, ["product_id"]),
+    "salesperson_sales_totals": (streaming.start_salesperson_sales_totals, ["salesperson_id", "order_year"]),
+}
+
+
 def parameters(fn, pairs: list[str]) -> dict:
     """``NAME=VALUE`` strings as keyword arguments typed like the parameter defaults."""
     signature = inspect.signature(fn)
@@ -73,8 +85,26 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--param", action="append", default=[], help="report parameter NAME=VALUE")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    stream = sub.add_parser("stream", help="keep running totals over arriving files")
+    stream.add_argument("totals", choices=sorted(STREAMS))
+    stream.add_argument("source")
+    stream.add_argument("table")
+    stream.add_argument("checkpoint")
+    stream.add_argument("--continuous", action="store_true", help="keep running (one micro-batch a minute)")
+    compact = sub.add_parser("compact", help="write the current totals as one snapshot")
+    compact.add_argument("totals", choices=sorted(STREAMS))
+    compact.add_argument("table")
     args = parser.parse_args(argv)
 
+    if args.command in ("stream", "compact"):
+        logging.basicConfig(level=logging.INFO, format="%(name)s: %(message)s")
+        spark = SparkSession.builder.appName(f"tally {args.totals}").getOrCreate()
+        start, keys = STREAMS[args.totals]
+        if args.command == "stream":
+            start(spark, args.source, args.table, args.checkpoint, available_now=not args.continuous).awaitTermination()
+        else:
+            print(streaming.compact_totals(spark, args.table, keys))
+        return
     jobs_by_name = catalogue()
     if args.command == "list":
         for name in sorted(jobs_by_name):

@@ -27,3 +27,16 @@ def test_parameters_take_the_type_of_the_default():
 def test_list_prints_jobs(capsys):
     main(["list"])
     assert "salespeople_above_avg_sales" in capsys.readouterr().out
+
+
+def test_stream_and_compact_commands(spark, sf0001, scratch):
+    from tally.sources.tables import read_table
+    from tally.streaming import current_totals
+
+    read_table(spark, sf0001, "sales_order_line").write.parquet(f"{scratch}/source/delivery=0")
+    main(["stream", "product_quantity_totals", f"{scratch}/source", f"{scratch}/table", f"{scratch}/ck"])
+    main(["compact", "product_quantity_totals", f"{scratch}/table"])
+    totals = current_totals(spark, f"{scratch}/table", ["product_id"])
+    lines = read_table(spark, sf0001, "sales_order_line").dropDuplicates(["line_id"])
+    assert totals.count() == lines.select("product_id").distinct().count()
+    assert totals.agg({"line_count": "sum"}).collect()[0][0] == lines.count()
