@@ -44,6 +44,21 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     return kept.where(~has_null & (F.col(left_key).isNotNull() | is_empty))
 
 
+def join_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``groups``, which holds one row per key; the key columns appear once.
+
+    When ``groups`` is an aggregate on the join keys, an ordinary join reuses the aggregate's
+    partitioning, and adaptive execution then cannot split the partition of a frequent key.  The
+    null-safe comparison with renamed keys gives both sides a shuffle of their own, so it can.  NULL
+    keys match each other.
+    """
+    renamed = groups
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_group_{k}")
+    condition = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    return rows.join(renamed, condition, how).drop(*[f"_group_{k}" for k in keys])
+
+
 def global_sum_count(df: DataFrame, value: str | Column) -> tuple[Column, Column]:
     """Scalar-subquery columns for the total and the non-NULL count of ``value`` over ``df``."""
     stats = df.select(F.struct(F.sum(_col(value)).alias("t"), F.count(_col(value)).alias("n"))).scalar()

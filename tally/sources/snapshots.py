@@ -7,7 +7,6 @@ read back; the input is never overwritten.  The shared folder is the one the clu
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -15,19 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session.
+    """The folder for checkpoints and written results that every executor can reach.
 
-    A single-machine session (``local`` master) without one gets a scratch folder of its own; on a
-    cluster the setting is required, because a machine-local folder is not visible to executors.
+    It is the session's ``spark.checkpoint.dir``; where that is unset, a folder inside the SQL
+    warehouse, which the driver and the executors share as well.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder every executor can reach"
-            )
-        folder = tempfile.mkdtemp(prefix="tally-")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
