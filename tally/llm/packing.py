@@ -27,7 +27,12 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1] in ",." and word[-2:-1].isalpha():  # always a token of its own after a letter
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
@@ -43,8 +48,8 @@ def _words(tokenizer_json: str) -> WordIds:
 def token_bytes(text: Column, tokenizer_json: str, end_id: int) -> Column:
     """The ids of each text, then ``end_id``, as binary of little-endian unsigned 32-bit integers.
 
-    ``tokenizer_json`` is the content of a tokenizer file whose words never span a space or line break,
-    so a text's ids are those of its words in a row.  A NULL text counts as empty.
+    ``tokenizer_json`` is the content of a tokenizer file that ignores case and drops white space, so a
+    text's ids are those of its words in a row.  A NULL text counts as empty.
     """
     end = np.array([end_id], "<u4").tobytes()
 
