@@ -24,7 +24,7 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Words, and pairs of tokens, that a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -155,6 +155,6 @@ def decode(ids: Column, tokenizer_json: str) -> Column:
     @F.pandas_udf("string")
     def text(lists: pd.Series) -> pd.Series:
         pairs = _byte_pairs(tokenizer_json)
-        return pd.Series(["" if x is None else pairs.decode(x) for x in lists], dtype=object)
+        return pd.Series([pairs.decode(x) for x in lists], dtype=object)
 
-    return text(ids)
+    return text(F.coalesce(ids, F.array().cast("array<int>")))

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 # Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 ID_BYTES = 4
 GROUP_BITS = 32
 
@@ -66,11 +66,10 @@ def token_bytes(text: Column, tokenizer_json: str, end_id: int) -> Column:
 def cut(docs: DataFrame, capacity: int, ids_col: str = "ids") -> DataFrame:
     """One row per piece of at most ``capacity`` ids, with ``start``, ``length``, ``doc_tokens`` and its ids."""
     size = F.octet_length(ids_col) / ID_BYTES
-    starts = F.sequence(F.lit(0), (size - 1).cast("int"), F.lit(capacity))
+    starts = F.when(size > 0, F.sequence(F.lit(0), (size - 1).cast("int"), F.lit(capacity)))
     kept = [c for c in docs.columns if c != ids_col]
     return (
-        docs.where(F.octet_length(ids_col) > 0)
-        .select(*kept, ids_col, size.cast("long").alias("doc_tokens"), F.explode(starts).alias("start"))
+        docs.select(*kept, ids_col, size.cast("long").alias("doc_tokens"), F.explode(starts).alias("start"))
         .withColumn(ids_col, F.substring(ids_col, F.col("start") * ID_BYTES + 1, F.lit(capacity * ID_BYTES)))
         .withColumn("start", F.col("start").cast("long"))
         .withColumn("length", (F.octet_length(ids_col) / ID_BYTES).cast("long"))
