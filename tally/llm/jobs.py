@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, exact_dedup, language, packing, simhash
+from tally.llm import bpe, exact_dedup, language, neighbours, packing, ppm, simhash, unigrams
 from tally.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
@@ -71,3 +71,22 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the equal text that stays, white space aside."""
     return exact_dedup.duplicate_groups(_read(spark, data_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is, by byte contexts and by word frequencies of nine tenths of them."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = _id_bucket(10) == 0
+    training = docs.where(~held_out)
+    trie = ppm.fit(training)
+    scored = docs.select(
+        "doc_id", "text", held_out.alias("held_out"), ppm.log_probability(F.col("text"), trie).alias("score")
+    )
+    return unigrams.with_unigram_scores(scored, training).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all of them."""
+    return neighbours.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
