@@ -7,17 +7,16 @@ shorter context is asked, without the symbols that the longer one has already ru
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.sources.snapshots import shared_folder
-
 # A symbol is a byte or the end of a text, which also stands before its first byte.
 END = 256
 SYMBOLS = 257
@@ -26,6 +25,8 @@ SYMBOL_BITS = 9
 NEW = 0.5
 # Texts are taken in slices of so many symbols, whatever their length.
 SLICE = 1 << 18
+# Grams that a task counts before it passes them on.
+COUNTED_GRAMS = 1 << 21
 
 
 class Lookup:
@@ -132,9 +133,9 @@ class ContextTrie:
         result[at[~known]] -= np.log10(SYMBOLS)
         return result
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each whole text, its end included."""
-        total = np.zeros(len(texts))
+    def score(self, texts: Iterable[bytes], size: int) -> np.ndarray:
+        """log10 probability of each of ``size`` whole texts, its end included."""
+        total = np.zeros(size)
         for keys, bounds, owners in gram_batches(texts, self.order):
             np.add.at(total, owners, np.add.reduceat(self.log_probabilities(keys), bounds))
         return total
@@ -149,7 +150,7 @@ def _mask(symbols: int) -> int:
     return (1 << SYMBOL_BITS * symbols) - 1
 
 
-def gram_batches(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def gram_batches(texts: Iterable[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each symbol of the texts with the ``order`` symbols before it, packed into one integer.
 
     Yields the grams of many texts at once, or of a slice of a long one, with where each text begins
@@ -196,13 +197,21 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 6, least_share: fl
     more than ``1 / least_share`` of them and the model's size is bounded whatever the corpus.  What is
     not kept counts as escapes altogether.  Without rows, every symbol is equally likely.
     """
-    shared_folder(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, 0), np.int64)
+        waiting, size = [], 0
         for batch in batches:
-            for keys, _, _ in gram_batches([normalized(t) for t in batch["text"].to_pylist()], order):
-                grams, n = np.unique(keys, return_counts=True)
-                yield pa.record_batch({"gram": grams, "n": n})
+            for keys, _, _ in gram_batches((normalized(t.as_py()) for t in batch["text"]), order):
+                waiting.append(np.stack(np.unique(keys, return_counts=True)))
+                size += waiting[-1].shape[1]
+                if size >= COUNTED_GRAMS:
+                    seen, waiting, size = _added([seen, *waiting]), [], 0
+                if seen.shape[1] >= COUNTED_GRAMS:
+                    yield pa.record_batch({"gram": seen[0], "n": seen[1]})
+                    seen = seen[:, :0]
+        seen = _added([seen, *waiting])
+        yield pa.record_batch({"gram": seen[0], "n": seen[1]})
 
     longest = (
         docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram long, n long")
@@ -212,7 +221,10 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 6, least_share: fl
         F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND(F.lit(_mask(k + 1))).alias("gram"))
         for k in range(order + 1)
     ]))
-    grams = longest.select("n", lengths.alias("g")).groupBy("g.length", "g.gram").agg(F.sum("n").alias("n")).checkpoint()
+    grams = (
+        longest.select("n", lengths.alias("g")).groupBy("g.length", "g.gram").agg(F.sum("n").alias("n"))
+        .persist(StorageLevel.DISK_ONLY)
+    )
     least = (grams.where("length = 0").agg(F.sum("n")).first()[0] or 0) * least_share
     kept = F.col("n") >= least
     contexts = (
@@ -220,7 +232,19 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 6, least_share: fl
         .agg(F.sum(F.when(kept, F.lit(NEW)).otherwise(F.col("n"))).alias("n"), F.max("n").alias("most"))
         .where(F.col("most") >= least).select("length", "key", "n")
     )
-    return ContextTrie(*[_by_length(t, order) for t in (grams.where(kept).select("length", "gram", F.col("n") - NEW), contexts)])
+    followers = grams.where(kept).select("length", "gram", F.col("n") - NEW)
+    trie = ContextTrie(*[_by_length(table, order) for table in (followers, contexts)])
+    grams.unpersist()
+    return trie
+
+
+def _added(counts: list[np.ndarray]) -> np.ndarray:
+    """Several counts of sorted grams, each with rows for grams and numbers, as one."""
+    grams, n = np.concatenate(counts, axis=1)
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    return np.stack([grams[first], np.add.reduceat(n[order], first)]) if len(first) else np.zeros((2, 0), np.int64)
 
 
 def _by_length(table: DataFrame, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -233,6 +257,6 @@ def log_probability(text: Column, trie: ContextTrie) -> Column:
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(trie.score([normalized(t) for t in texts]))
+        return pd.Series(trie.score(map(normalized, texts), len(texts)))
 
     return scored(text)

@@ -17,6 +17,8 @@ SMOOTHING = 0.1
 # The most frequent words go to every task: at most so many, of at most so many bytes each.
 FREQUENT_WORDS = 200_000
 FREQUENT_BYTES = 64
+# Texts whose words a task holds at once.
+TEXTS = 1000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -30,8 +32,8 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter[bytes] = Counter()
-            for text in batch["text"].to_pylist():
-                seen.update(words_of(text))
+            for text in batch["text"]:
+                seen.update(words_of(text.as_py()))
             seen[END] += len(batch)
             yield pa.record_batch({"word": pa.array(seen.keys(), pa.binary()), "n": pa.array(seen.values(), pa.int64())})
 
@@ -62,12 +64,12 @@ def with_unigram_scores(docs: DataFrame, training: DataFrame, text_col: str = "t
     names = [field.name for field in kept]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, len(b), TEXTS)):
             owner, words, number, tokens, known, score = [], [], [], [], [], []
             own: list[int | None] = []
             rows = batch["_row"].to_pylist()
-            for i, text in enumerate(batch[text_col].to_pylist()):
-                seen = Counter(words_of(text))
+            for i, text in enumerate(batch[text_col]):
+                seen = Counter(words_of(text.as_py()))
                 seen[END] = 1
                 n_known, part = 0, 0.0
                 for word, n in seen.items():
