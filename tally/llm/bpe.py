@@ -9,6 +9,7 @@ Whether two tokens may stand side by side depends on these two alone.  The ids a
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -24,7 +25,9 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Words, and pairs of tokens, that a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+# Texts that a task holds encoded and decoded at once.
+TEXTS = 500
 
 
 def byte_characters() -> list[str]:
@@ -155,6 +158,19 @@ def decode(ids: Column, tokenizer_json: str) -> Column:
     @F.pandas_udf("string")
     def text(lists: pd.Series) -> pd.Series:
         pairs = _byte_pairs(tokenizer_json)
-        return pd.Series([pairs.decode(x) for x in lists], dtype=object)
+        return pd.Series(["" if x is None else pairs.decode(x) for x in lists], dtype=object)
 
-    return text(F.coalesce(ids, F.array().cast("array<int>")))
+    return text(ids)
+
+
+def round_trip(text: Column, tokenizer_json: str) -> Column:
+    """A struct of each text's ``ids`` and the ``text`` decoded from them, for when both are wanted."""
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs = _byte_pairs(tokenizer_json)
+        for texts in (b[i : i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
+            ids = [pairs.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "text": [pairs.decode(x) for x in ids]})
+
+    return both(text)

@@ -47,12 +47,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document and digests of its ids and of the text decoded from them."""
     content = tokenizer_content("byte_bpe_50k.json")
-    ids = _read(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), content).alias("ids"))
-    return ids.select(
+    docs = _read(spark, data_dir, "documents")
+    return docs.select("doc_id", bpe.round_trip(F.col("text"), content).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), content), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.text", 256).alias("decoded_sha256"),
     )
 
 
