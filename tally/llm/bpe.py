@@ -40,6 +40,13 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def word_pieces(tokenizer_json: str) -> tuple[tuple[bytes, ...], tuple[bytes, ...]]:
+    """The vocabulary's tokens that follow a space, without it, and those that don't, as bytes."""
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
+    tokens = [bytes(byte_of[c] for c in token) for token in json.loads(tokenizer_json)["model"]["vocab"]]
+    return tuple(t[1:] for t in tokens if t[:1] == b" " and t != b" "), tuple(t for t in tokens if t[:1] != b" ")
+
+
 class BytePairs:
     """Encoder and decoder for the content of a byte-level BPE tokenizer file."""
 

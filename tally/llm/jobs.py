@@ -8,10 +8,29 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, exact_dedup, language, neighbours, packing, ppm, simhash, unigrams
+from tally.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    main_text,
+    neighbours,
+    packing,
+    ppm,
+    simhash,
+    unigrams,
+    url_rules,
+    word_pieces,
+)
 from tally.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,6 +47,15 @@ def tokenizer_content(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its url and those of its aliases."""
+    pages = _read(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge(pages.select("page_id", "url"), rules, url_rules.page_links(pages)).select(
+        "page_id", "host", "path", "rule", "verdict"
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with their SimHash fingerprint and group of near-duplicates."""
     groups = simhash.near_duplicate_groups(_read(spark, data_dir, "documents"))
@@ -56,6 +84,21 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _read(spark, data_dir, "pages")
+    return pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.char_length("text").cast("long")
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pieces of every document, for a budget of tokens before any text is encoded."""
+    first, later = bpe.word_pieces(tokenizer_content("byte_bpe_50k.json"))
+    docs = _read(spark, data_dir, "documents")
+    return docs.select("doc_id", word_pieces.piece_counts(F.col("text"), first, later).alias("n")).select("doc_id", "n.*")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     docs = _read(spark, data_dir, "documents")
