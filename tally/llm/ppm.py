@@ -26,7 +26,7 @@ NEW = 0.5
 # Texts are taken in slices of so many symbols, whatever their length.
 SLICE = 1 << 18
 # Grams that a task counts before it passes them on.
-COUNTED_GRAMS = 1 << 21
+COUNTED_GRAMS = 1 << 19
 
 
 class Lookup:
