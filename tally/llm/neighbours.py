@@ -22,7 +22,7 @@ from tally.sources.snapshots import shared_folder
 SAMPLE = 8192
 PARTS = 32
 GRAPH_NEIGHBOURS = 10
-TARGET_RECALL = 0.96
+TARGET_RECALL = 0.97
 # A part with more vectors, or more queries, is searched in several tasks.
 BLOCK = 8192
 
