@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tally import jobs
 from tally.plans import products, survey
 from tally.sources.csv_files import read_survey_csv
-from tally.sources.snapshots import fresh_folder, resume_or_write
+from tally.sources.snapshots import fresh_folder, resume_or_write, state_of
 from tally.sources.tables import Tables
 
 # The report queries of the batch, in the order the report book lists them.
@@ -65,7 +65,7 @@ MANIFEST_SCHEMA = "report string, rows bigint, path string"
 
 
 def write_all(
-    spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out_dir: str, workers: int = 8
+    spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out_dir: str, source: str, workers: int = 8
 ) -> DataFrame:
     """Build and write every result to ``out_dir/<name>`` concurrently; return the manifest.
 
@@ -75,7 +75,7 @@ def write_all(
     """
 
     def run(name: str) -> tuple[str, int, str]:
-        written, path = resume_or_write(spark, f"{out_dir}/{name}", results[name])
+        written, path = resume_or_write(spark, f"{out_dir}/{name}", results[name], source)
         return name, written.count(), path
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -91,7 +91,8 @@ def business_report_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out = out_dir or fresh_folder(spark, "business_report_batch")
     t = Tables(spark, data_dir)
-    sold, _ = resume_or_write(spark, f"{out}/_shared/sold_lines", lambda: products.sold_lines(t.sales_order_line, t.sales_order))
+    source = state_of(spark, data_dir)
+    sold, _ = resume_or_write(spark, f"{out}/_shared/sold_lines", lambda: products.sold_lines(t.sales_order_line, t.sales_order), source)
     shared: dict[str, Callable[[], DataFrame]] = {
         "expensive_products_unsold_last_year": lambda: products.expensive_products_unsold_last_year(
             t.product, t.sales_order, sold, jobs.REPORT_AS_OF
@@ -103,14 +104,15 @@ def business_report_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     reports = {
         name: shared.get(name, lambda f=getattr(jobs, name): f(spark, data_dir)) for name in BUSINESS_REPORTS
     }
-    return write_all(spark, reports, out)
+    return write_all(spark, reports, out, source)
 
 
 def salary_survey_report(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """The survey job: load the CSV, keep it as Parquet, then profile, summarise, recode, bin,
     box-plot and fit the salary trend, writing each table to its own folder."""
     out = out_dir or fresh_folder(spark, "salary_survey_report")
-    loaded, _ = resume_or_write(spark, f"{out}/survey", lambda: read_survey_csv(spark, csv_path))
+    source = state_of(spark, csv_path)
+    loaded, _ = resume_or_write(spark, f"{out}/survey", lambda: read_survey_csv(spark, csv_path), source)
     sections: dict[str, Callable[[], DataFrame]] = {
         "profile_columns": lambda: survey.profile_columns(loaded),
         "profile_distinct_counts": lambda: survey.profile_distinct_counts(loaded),
@@ -125,4 +127,4 @@ def salary_survey_report(spark: SparkSession, csv_path: str, out_dir: str | None
         "experience_salary_trend": lambda: survey.experience_salary_trend(loaded),
         "experience_salary_trend_band": lambda: survey.experience_salary_trend_band(loaded),
     }
-    return write_all(spark, sections, out)
+    return write_all(spark, sections, out, source)

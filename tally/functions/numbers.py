@@ -10,11 +10,17 @@ IN_RANGE = "Number is in the range "
 OUTSIDE_RANGE = "Number is outside the range"
 
 
-def text_to_number(text: Column, scale: int = 6) -> Column:
+def text_to_number(text: Column, scale: int = 15) -> Column:
     """Numeric text as an exact decimal; blank or malformed text gives NULL (never an error)."""
     return F.trim(text).try_cast(f"decimal(30,{scale})")
 
 
+def text_to_double(text: Column) -> Column:
+    """Numeric text as the nearest double; blank or malformed text, and what isn't finite, gives NULL."""
+    number = F.trim(text).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def round_half_even(value: Column, digits: int = 0) -> Column:
     """Banker's rounding of an exact decimal (``bround``), so no binary fraction decides a tie."""
     return F.bround(value, digits)

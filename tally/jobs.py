@@ -14,8 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.plans import extracts, panel, production, products, purchasing, reviews, sales, staff, survey
-from tally.sources.snapshots import VersionedTable, fresh_folder, resume_or_write
-from tally.sources.tables import SCHEMAS, Tables, read_table
+from tally.sources.snapshots import VersionedTable, fresh_folder, resume_or_write, state_of
+from tally.sources.tables import SCHEMAS, Tables, read_table, table_path
 
 log = logging.getLogger("tally.jobs")
 
@@ -187,7 +187,8 @@ def order_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write the order-line extract with one row per line id to a new folder and return it."""
     lines = read_table(spark, data_dir, "sales_order_line")
     path = out_dir or fresh_folder(spark, "order_line_dedup")
-    written, path = resume_or_write(spark, path, lambda: sales.order_line_dedup(lines))
+    source = state_of(spark, table_path(data_dir, "sales_order_line"))
+    written, path = resume_or_write(spark, path, lambda: sales.order_line_dedup(lines), source)
     dropped = lines.count() - written.count()  # both counts come from Parquet metadata
     log.info("order_line_dedup: %d re-delivered copies dropped, written to %s", dropped, path)
     return written
@@ -341,7 +342,8 @@ def clean_life_expectancy(spark: SparkSession, data_dir: str, out_dir: str | Non
     report = panel.cleaning_report(raw).first()
     log.info("life_expectancy before cleaning: %s", report.asDict() if report else {})
     path = out_dir or fresh_folder(spark, "clean_life_expectancy")
-    return resume_or_write(spark, path, lambda: panel.clean_panel(raw))[0]
+    source = state_of(spark, table_path(data_dir, "life_expectancy"))
+    return resume_or_write(spark, path, lambda: panel.clean_panel(raw), source)[0]
 
 
 def upsert_panel_batches(spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.operators.relational import join_group_values
 from tally.sources.snapshots import shared_folder
 
 
@@ -185,6 +186,7 @@ def box_whiskers(df: DataFrame, keys: Sequence[str], value: str, quartiles: Data
     v = F.col(value)
     reach = (
         df.where(v.isNotNull())
+        .select(*keys, value).distinct()
         .join(fences, list(keys))
         .groupBy(*keys)
         .agg(
@@ -205,7 +207,7 @@ def beyond_whiskers(df: DataFrame, keys: Sequence[str], value: str, box: DataFra
     fences = box.select(*keys, "whisker_low", "whisker_high")
     v = F.col(value)
     return (
-        df.join(fences, list(keys))
+        join_group_values(df.dropna(subset=list(keys)), fences, keys)
         .where((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
         .drop("whisker_low", "whisker_high")
     )

@@ -6,8 +6,8 @@ Design rules followed throughout:
   collected to the driver and Catalyst evaluates it once.
 * A per-group statistic is computed with a partial (map-side) aggregate and joined back, instead of
   a window over the whole group: a window sends every row of a group to one task, which fails when
-  one group holds a large share of the table.  The join side is one row per group, and adaptive
-  execution splits a skewed join partition.
+  one group holds a large share of the table.  The join side is one row per group, joined by
+  ``join_group_values`` so that adaptive execution can split the partition of a frequent key.
 * Comparisons with a mean are exact: ``value * n > total`` on decimals, never a rounded average.
 """
 
@@ -33,15 +33,15 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
 
     An empty ``right`` keeps every row (NULL keys too); a NULL among the ``right`` keys keeps none;
     otherwise rows with a non-NULL key matching no ``right`` key are kept.  The right side is reduced
-    to its distinct keys (partially aggregated before the shuffle) and anti-joined on the key, so a
-    large subquery is shuffled rather than broadcast; the two NULL facts are scalar subqueries.
+    once to its distinct keys, NULL included; the anti join and the scalar subquery with the two NULL
+    facts both read that result.  The join is null-safe so that no filter makes its copy differ.
     """
-    keys = right.select(F.col(right_key).alias("_k"))
-    distinct_keys = keys.where(F.col("_k").isNotNull()).distinct()
-    has_null = keys.where(F.col("_k").isNull()).exists()
-    is_empty = ~keys.exists()
-    kept = left.join(distinct_keys, left[left_key] == distinct_keys["_k"], "left_anti")
-    return kept.where(~has_null & (F.col(left_key).isNotNull() | is_empty))
+    keys = right.select(F.col(right_key).alias("_k")).distinct()
+    facts = keys.select(
+        F.struct(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("_k").isNull()).alias("nulls"))
+    ).scalar()
+    kept = left.join(keys, left[left_key].eqNullSafe(keys["_k"]), "left_anti")
+    return kept.where((facts["nulls"] == 0) & (F.col(left_key).isNotNull() | (facts["keys"] == 0)))
 
 
 def join_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -87,8 +87,8 @@ def above_group_mean(df: DataFrame, keys: Sequence[str], value: str, mean_name:
     The group totals are a partial aggregate joined back on the keys (NULL keys form no group).
     With ``mean_name`` the group mean is attached as a double, ``total / n``.
     """
-    stats = group_sum_count(df.where(F.col(value).isNotNull()), keys, value, "_g")
-    joined = df.join(stats, list(keys))
+    known = df.dropna(subset=[value, *keys])
+    joined = join_group_values(known, group_sum_count(known, keys, value, "_g"), keys)
     out = joined.where(exact(F.col(value)) * F.col("_gn") > F.col("_gtotal"))
     if mean_name:
         out = out.withColumn(mean_name, F.col("_gtotal").cast("double") / F.col("_gn"))
@@ -101,7 +101,7 @@ def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
     for k in keys:
         clean = clean.where(F.col(k).isNotNull())
     best = clean.groupBy(*keys).agg(F.max(value).alias("_best"))
-    return clean.join(best, list(keys)).where(F.col(value) == F.col("_best")).drop("_best")
+    return join_group_values(clean, best, keys).where(F.col(value) == F.col("_best")).drop("_best")
 
 
 def rows_at_nth_distinct(df: DataFrame, keys: Sequence[str], value: str, n: int) -> DataFrame:
@@ -159,7 +159,7 @@ def update_from_join(
     ``where`` may use the columns of both sides; unmatched rows keep their values.
     """
     marked = source.withColumn("_matched", F.lit(True))
-    joined = df.join(marked, list(on), "left")
+    joined = join_group_values(df, marked.dropna(subset=list(on)), on, "left")
     cond = F.col("_matched").isNotNull()
     if where is not None:
         cond = cond & F.coalesce(where, F.lit(False))

@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions.numbers import round_half_even, text_to_number
+from tally.functions.numbers import round_half_even, text_to_double, text_to_number
 from tally.operators.ordered import row_numbers
-from tally.operators.relational import delete_by_key, keep_lowest_per_key, update_from_join
+from tally.operators.relational import delete_by_key, join_group_values, keep_lowest_per_key, update_from_join
 
 ENTITY, PERIOD, ROW_ID, LABEL, VALUE = "country", "year", "row_id", "status", "life_expectancy"
 # Status labels in fill priority: an entity with any 'Developing' row fills blanks with it first.
@@ -113,7 +113,8 @@ def fill_blank_status(
     best = panel.groupBy(entity).agg(F.min(_priority_position(label, priority)).alias("_best"))
     label_at = F.element_at(F.array(*[F.lit(x) for x in priority]), F.col("_best") + 1)
     filled = F.when((F.col(label) == "") & F.col("_best").isNotNull(), label_at).otherwise(F.col(label))
-    return panel.join(best, entity, "left").withColumn(label, filled).select(*panel.columns)
+    known = best.where(F.col(entity).isNotNull())
+    return join_group_values(panel, known, [entity], "left").withColumn(label, filled).select(*panel.columns)
 
 
 def interpolated_value(
@@ -141,12 +142,11 @@ def interpolated_value(
     text = F.col(value)
     known = F.when(text != "", text_to_number(text))
     if blank_neighbour == "zero":
-        known = F.when(text == "", F.lit(0).cast("decimal(30,6)")).otherwise(known)
+        known = F.when(text == "", F.lit(0).cast("decimal(30,15)")).otherwise(known)
     prev = F.max(known).over(by_period.rangeBetween(-1, -1))
     nxt = F.max(known).over(by_period.rangeBetween(1, 1))
     estimate = round_half_even(prev + nxt) / 2 if formula == "sum_then_halve" else round_half_even((prev + nxt) / 2, 1)
-    parsed = F.when(text != "", text_to_number(text))
-    return F.when(text == "", estimate).otherwise(parsed).cast("double")
+    return F.when(text == "", estimate.cast("double")).otherwise(text_to_double(text))
 
 
 def interpolate_life_expectancy(
@@ -303,7 +303,7 @@ def unfilled_life_expectancy(panel: DataFrame, entity: str = ENTITY, period: str
     """Blank values that interpolation leaves NULL (after de-duplication), with the reason.
 
     ``reason`` is 'no previous year' or 'no next year' when that period has no row (first or last
-    period, or a gap), else 'blank neighbour'.  One window pass by entity over the kept rows.
+    period, or a gap), else 'blank neighbour', else 'neighbour is not a number'.  One window pass by entity over the kept rows.
     """
     kept = deduplicate_country_years(panel, entity, period)
     by_period = Window.partitionBy(entity).orderBy(F.col(period))
@@ -317,6 +317,11 @@ def unfilled_life_expectancy(panel: DataFrame, entity: str = ENTITY, period: str
             | (F.max((F.col(value) == "").cast("int")).over(by_period.rangeBetween(1, 1)) == 1),
             "blank neighbour",
         )
+        .when(
+            F.max(text_to_number(F.col(value))).over(by_period.rangeBetween(-1, -1)).isNull()
+            | F.max(text_to_number(F.col(value))).over(by_period.rangeBetween(1, 1)).isNull(),
+            "neighbour is not a number",
+        )
     )
     return (
         kept.select(ROW_ID, entity, period, value, reason.alias("reason"))

@@ -202,7 +202,7 @@ def products_sold_every_year(lines: DataFrame, orders: DataFrame, product: DataF
 
 def products_ordered_in_bulk(lines: DataFrame, product: DataFrame, min_qty: int = 20) -> DataFrame:
     """Products with at least one order line of ``min_qty`` or more."""
-    bulk = lines.where(F.col("order_qty") >= min_qty).select("product_id")
+    bulk = lines.where(F.col("order_qty") >= min_qty).select("product_id").distinct()
     return product.select("product_id", "name").join(bulk, "product_id", "left_semi")
 
 
@@ -230,7 +230,7 @@ def products_sold_under_threshold(lines: DataFrame, product: DataFrame, threshol
 
     The discount is subtracted as a plain number, as the report has always done.
     """
-    cheap = lines.where(F.col("unit_price") - F.col("unit_price_discount") < threshold).select("product_id")
+    cheap = lines.where(F.col("unit_price") - F.col("unit_price_discount") < threshold).select("product_id").distinct()
     return (
         product.where(F.col("list_price") >= threshold)
         .select("product_id", "name", "list_price")

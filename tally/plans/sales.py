@@ -117,12 +117,13 @@ def employees_who_sold_product(
     number is matched ignoring case.
     """
     wanted = product.where(F.lower("product_number") == product_number.lower()).select("product_id")
-    orders = lines.select("order_id", "product_id").join(wanted, "product_id", "left_semi").select("order_id")
+    orders = lines.select("order_id", "product_id").join(wanted, "product_id", "left_semi").select("order_id").distinct()
     sellers = (
         sales_order.select("order_id", F.col("salesperson_id").alias("business_entity_id"))
         .join(orders, "order_id", "left_semi")
         .where(F.col("business_entity_id").isNotNull())
         .select("business_entity_id")
+        .distinct()
     )
     return (
         person.select("business_entity_id", "first_name", "last_name")

@@ -97,6 +97,8 @@ def approx_profile_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> Data
         col = _comparable(df, c)
         if dict(df.dtypes)[c] not in ("bigint", "int", "string", "binary"):
             col = col.cast("string")
+        if dict(df.dtypes)[c] == "string":
+            col = F.concat(F.lit("="), col)  # the sketch leaves out empty strings
         return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
 
     counts = df.agg(*[sketched(c).alias(f"_d{i}") for i, c in enumerate(df.columns)])
@@ -291,7 +293,9 @@ def experience_salary_trend_band(
     )
     ok = (F.col("_n") >= 3) & (F.col("_sxx") > 0)
     fit = F.col("_icpt") + F.col("_slope") * F.col("x")
-    s = F.sqrt((F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx")) / (F.col("_n") - 2))
+    # On an exact line rounding can leave a residual just below zero.
+    residual = F.greatest(F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"), F.lit(0.0))
+    s = F.sqrt(residual / (F.col("_n") - 2))
     half = F.lit(z) * s * F.sqrt(1 / F.col("_n") + F.pow(F.col("x") - F.col("_mx"), 2) / F.col("_sxx"))
     return grid.select(
         F.col("x").cast("double").alias("x"),

@@ -7,6 +7,7 @@ read back; the input is never overwritten.  The shared folder is the one the clu
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -46,9 +47,24 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def resume_or_write(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
+def state_of(spark: SparkSession, path: str, *parameters: object) -> str:
+    """A digest of the files under ``path`` (names, sizes, times of change) and of ``parameters``."""
+    fs, root = _fs_and_path(spark, path)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr((sorted(found), parameters)).encode()).hexdigest()
+
+
+def resume_or_write(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], source: str
+) -> tuple[DataFrame, str]:
     """The snapshot at ``path`` if an earlier run committed it, else ``build()`` written there.
 
+    ``source`` says what the result is made from (see ``state_of``) and is kept with it.  A snapshot
+    made from something else is an error, never returned.
+
     A folder an earlier run left unfinished (no ``_SUCCESS``) is kept as it is, and the result is
     written beside it as ``<path>@<attempt>``; a committed attempt folder is reused the same way.
     Returns the snapshot read back and the folder it lives in.
@@ -57,9 +73,14 @@ def resume_or_write(spark: SparkSession, path: str, build: Callable[[], DataFram
     done = sorted(c for c in committed_children(spark, parent) if c == name or c.startswith(f"{name}@"))
     if done:
         found = f"{parent}/{done[0]}"
-        return spark.read.parquet(found), found
+        kept = spark.read.parquet(found)
+        if kept.schema.fields[0].metadata.get("source") != source:
+            raise ValueError(f"{found} holds the result of other input; choose a new folder")
+        return kept, found
     target = path if not path_exists(spark, path) else f"{path}@{uuid.uuid4().hex[:12]}"
-    return write_snapshot(build(), target), target
+    result = build()
+    first = result.columns[0]
+    return write_snapshot(result.withMetadata(first, {"source": source}), target), target
 
 
 def _fs_and_path(spark: SparkSession, path: str):

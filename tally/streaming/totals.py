@@ -60,6 +60,8 @@ def _delta_writer(table_dir: str):
 
 
 def _start(totals: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    # The ids seen so far outgrow an executor's memory; RocksDB keeps them on disk.
+    totals.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(_delta_writer(table_dir))
@@ -91,6 +93,9 @@ def start_salesperson_sales_totals(
     return _start(salesperson_sales_totals(orders), table_dir, checkpoint_dir, available_now)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _compactions(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}_compacted"
 
@@ -101,18 +106,22 @@ def _newest(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (*value_cols, "_batch")])
 
 
+def _since_compaction(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
+    """The latest compaction with the finished batches after it, and the last batch these cover.
+
+    A batch that is still being written has no ``_SUCCESS`` and is left for later; batches follow each
+    other, so none after it is finished.
+    """
+    done = committed_children(spark, _compactions(table_dir))[-1:]
+    upto = int(done[0].split("=", 1)[1]) if done else -1
+    batches = [name for name in committed_children(spark, table_dir) if int(name.split("=", 1)[1]) > upto]
+    folders = [f"{_compactions(table_dir)}/{name}" for name in done] + [f"{table_dir.rstrip('/')}/{name}" for name in batches]
+    return spark.read.parquet(*folders), int(batches[-1].split("=", 1)[1]) if batches else upto
+
+
 def current_totals(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of each key: the latest compaction plus the deltas written after it."""
-    deltas = spark.read.parquet(table_dir)
-    done = committed_children(spark, _compactions(table_dir))
-    if done:
-        upto = int(done[-1].split("=", 1)[1])
-        snapshot = spark.read.parquet(f"{_compactions(table_dir)}/{done[-1]}")
-        newer = deltas.where(F.col("batch") > upto).drop("batch")
-        deltas = snapshot.unionByName(newer)
-    else:
-        deltas = deltas.drop("batch")
-    return _newest(deltas, keys).drop("_batch")
+    return _newest(_since_compaction(spark, table_dir)[0], keys).drop("_batch")
 
 
 def compact_totals(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> str:
@@ -121,16 +130,9 @@ def compact_totals(spark: SparkSession, table_dir: str, keys: Sequence[str]) ->
     Later reads start from the newest snapshot and only the deltas after it, so their cost stays
     bounded however long the stream runs.  Deltas are never removed here.
     """
-    deltas = spark.read.parquet(table_dir)
-    upto = deltas.agg(F.max("batch")).first()[0]
-    done = committed_children(spark, _compactions(table_dir))
-    base = deltas.drop("batch")
-    if done:
-        previous = int(done[-1].split("=", 1)[1])
-        if previous >= upto:
-            return f"{_compactions(table_dir)}/{done[-1]}"
-        snapshot = spark.read.parquet(f"{_compactions(table_dir)}/{done[-1]}")
-        base = snapshot.unionByName(deltas.where(F.col("batch") > previous).drop("batch"))
+    deltas, upto = _since_compaction(spark, table_dir)
     path = f"{_compactions(table_dir)}/upto={upto:09d}"
-    _newest(base, keys).write.mode("errorifexists").parquet(path)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return path
+    _newest(deltas, keys).write.mode("errorifexists").parquet(path)
     return path

@@ -144,3 +144,13 @@ def test_fill_keeps_row_count(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/life_expectancy.parquet")
     assert panel.fill_blank_status(raw).count() == raw.count()
     assert panel.fill_blank_status_by_update(raw).exceptAll(panel.fill_blank_status(raw)).count() == 0
+
+
+def test_known_values_keep_all_digits(spark):
+    rows = [(1, "A", 2000, "", "70.123456789"), (2, "A", 2001, "", ""), (3, "A", 2002, "", "n/a")]
+    table = spark.createDataFrame(rows, "row_id long, country string, year int, status string, life_expectancy string")
+    assert [r.life_expectancy for r in panel.interpolate_life_expectancy(table).orderBy("year").collect()] == [70.123456789, None, None]
+    assert [r.reason for r in panel.unfilled_life_expectancy(table).collect()] == ["neighbour is not a number"]
+    near = [(1, "A", 2000, "", "70.1500004"), (2, "A", 2001, "", ""), (3, "A", 2002, "", "70.35")]
+    preview = panel.interpolation_preview(spark.createDataFrame(near, table.schema)).first()
+    assert preview.avg_life_expectancy == 70.3

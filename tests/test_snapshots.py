@@ -2,6 +2,10 @@
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from tally import jobs
+
 from tally.jobs import upsert_panel_batches
 from tally.plans.panel import deduplicate_country_years
 from tally.sources.snapshots import VersionedTable, committed_children, write_snapshot
@@ -66,3 +70,10 @@ def test_clean_panel_rerun_reuses_or_rewrites(spark, sf0001, scratch):
     third = clean_life_expectancy(spark, sf0001, out)
     assert third.exceptAll(first).count() == 0 and third.count() == first.count()
     assert [c for c in committed_children(spark, scratch) if c.startswith("clean@")]
+
+
+def test_result_of_other_input_is_refused(spark, sf0001, sf001, scratch):
+    first = jobs.clean_life_expectancy(spark, sf0001, f"{scratch}/panel").count()
+    assert jobs.clean_life_expectancy(spark, sf0001, f"{scratch}/panel").count() == first
+    with pytest.raises(ValueError, match="other input"):
+        jobs.clean_life_expectancy(spark, sf001, f"{scratch}/panel")

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tally.plans import survey
@@ -155,3 +156,13 @@ def test_csv_with_reordered_header_is_rejected(spark, scratch):
     df.write.options(**CSV_OPTIONS).csv(f"{scratch}/bad")
     with pytest.raises(Exception):
         read_survey_csv(spark, f"{scratch}/bad").collect()
+
+
+def test_exact_line_has_a_band_without_width(spark):
+    line = spark.createDataFrame([(x / 10, 0.3 * x / 10 + 0.1) for x in range(1, 12)], "years_of_experience double, salary double")
+    assert all(r.low == pytest.approx(r.fit) == r.high for r in survey.experience_salary_trend_band(line).collect())
+
+
+def test_sketch_counts_the_empty_string(spark):
+    table = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "t string")
+    assert survey.approx_profile_distinct_counts(table).first().n_distinct == 3
