@@ -122,10 +122,8 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _id_bucket(10) == 0
     training = docs.where(~held_out)
     trie = ppm.fit(training)
-    scored = docs.select(
-        "doc_id", "text", held_out.alias("held_out"), ppm.log_probability(F.col("text"), trie).alias("score")
-    )
-    return unigrams.with_unigram_scores(scored, training).select(
+    marked = docs.select("doc_id", "text", held_out.alias("held_out"))
+    return unigrams.with_unigram_scores(marked, training, more={"score": trie.score_texts}).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

@@ -133,6 +133,10 @@ class ContextTrie:
         result[at[~known]] -= np.log10(SYMBOLS)
         return result
 
+    def score_texts(self, texts: list[str | None]) -> np.ndarray:
+        """log10 probability of each whole text as :func:`normalized`; NULL counts as empty."""
+        return self.score(map(normalized, texts), len(texts))
+
     def score(self, texts: Iterable[bytes], size: int) -> np.ndarray:
         """log10 probability of each of ``size`` whole texts, its end included."""
         total = np.zeros(size)
@@ -257,6 +261,6 @@ def log_probability(text: Column, trie: ContextTrie) -> Column:
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(trie.score(map(normalized, texts), len(texts)))
+        return pd.Series(trie.score_texts(texts))
 
     return scored(text)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,12 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def with_unigram_scores(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
+def with_unigram_scores(
+    docs: DataFrame,
+    training: DataFrame,
+    text_col: str = "text",
+    more: dict[str, Callable[[list[str | None]], np.ndarray]] | None = None,
+) -> DataFrame:
     """``docs`` with its text replaced by how it fits the word frequencies of ``training``.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (those that occur in ``training``),
@@ -49,7 +55,8 @@ def with_unigram_scores(docs: DataFrame, training: DataFrame, text_col: str = "t
     tokens.  The other columns must be numbers, dates or booleans, named differently from these.
 
     Frequent words are scored where the text is read; the rest, few per document, meet their counts in
-    a join.  Every word is counted either way.
+    a join.  Every word is counted either way.  ``more`` names further numbers to add, as functions of a
+    list of texts, which are worked out in the same pass.
     """
     shared_folder(docs.sparkSession)
     counts = word_counts(training, text_col).checkpoint()
@@ -62,14 +69,16 @@ def with_unigram_scores(docs: DataFrame, training: DataFrame, text_col: str = "t
     frequent = {w: math.log10(n + SMOOTHING) - scale for w, n in zip(top["word"].to_pylist(), top["n"].to_pylist())}
     kept = [field for field in docs.schema.fields if field.name != text_col]
     names = [field.name for field in kept]
+    more = more or {}
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, len(b), TEXTS)):
             owner, words, number, tokens, known, score = [], [], [], [], [], []
             own: list[int | None] = []
             rows = batch["_row"].to_pylist()
-            for i, text in enumerate(batch[text_col]):
-                seen = Counter(words_of(text.as_py()))
+            texts = batch[text_col].to_pylist()
+            for i, text in enumerate(texts):
+                seen = Counter(words_of(text))
                 seen[END] = 1
                 n_known, part = 0, 0.0
                 for word, n in seen.items():
@@ -88,12 +97,13 @@ def with_unigram_scores(docs: DataFrame, training: DataFrame, text_col: str = "t
             place = pa.array(own, pa.int32())
             yield pa.record_batch({
                 **{name: batch[name].take(place) for name in names},
+                **{name: pa.array(number_of(texts)).take(place) for name, number_of in more.items()},
                 "_row": pa.array(owner, pa.int64()), "word": pa.array(words, pa.binary()),
                 "number": pa.array(number, pa.int64()), "n_tokens": pa.array(tokens, pa.int64()),
                 "n_known": pa.array(known, pa.int64()), "base_score": pa.array(score, pa.float64()),
             })
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
+    columns = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), *(f"`{name}` double" for name in more)])
     parts = docs.withColumn("_row", F.monotonically_increasing_id()).mapInArrow(
         split,
         f"{columns}, _row long, word binary, number long, n_tokens long, n_known long, base_score double",
@@ -103,7 +113,7 @@ def with_unigram_scores(docs: DataFrame, training: DataFrame, text_col: str = "t
         parts.join(counts, "word", "left")
         .groupBy("_row")
         .agg(
-            *[F.max(name).alias(name) for name in names],
+            *[F.max(name).alias(name) for name in [*names, *more]],
             F.sum(F.col("n_tokens")).alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(found > 0, F.col("number")).otherwise(0)).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
