@@ -21,6 +21,8 @@ from tally.sources.snapshots import shared_folder
 
 SAMPLE = 8192
 PARTS = 32
+# Rows of the sample that are compared with all of it at once.
+FIT_ROWS = 256
 GRAPH_NEIGHBOURS = 10
 TARGET_RECALL = 0.97
 # A part with more vectors, or more queries, is searched in several tasks.
@@ -164,10 +166,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def fit(sample: np.ndarray, k: int) -> Router:
     """The router for vectors like those of ``sample``."""
-    with np.errstate(over="ignore", invalid="ignore"):
-        near = np.nan_to_num(sample @ sample.T)
-    np.fill_diagonal(near, -np.inf)
-    order = np.argsort(-near, axis=1, kind="stable")[:, : max(k, GRAPH_NEIGHBOURS)]
+    order = np.vstack([
+        _sample_neighbours(sample, start, max(k, GRAPH_NEIGHBOURS)) for start in range(0, len(sample), FIT_ROWS)
+    ])
     part = balanced_parts(order[:, :GRAPH_NEIGHBOURS], PARTS)
     router = Router(_classifier(_unit(sample), part, PARTS), PARTS)
     ranked = router.parts(sample)
@@ -178,6 +179,14 @@ def fit(sample: np.ndarray, k: int) -> Router:
     return Router(router.weights, int(np.quantile(met, TARGET_RECALL, method="higher")) + 1)
 
 
+def _sample_neighbours(sample: np.ndarray, start: int, k: int) -> np.ndarray:
+    """The nearest others of ``FIT_ROWS`` rows of the sample."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        near = np.nan_to_num(sample[start : start + FIT_ROWS] @ sample.T)
+    near[np.arange(len(near)), start + np.arange(len(near))] = -np.inf
+    return np.argsort(-near, axis=1, kind="stable")[:, :k]
+
+
 def balanced_parts(neighbours: np.ndarray, parts: int) -> np.ndarray:
     """Cut a graph in halves again and again, always where its slowest vibration changes sides.
 
