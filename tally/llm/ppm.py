@@ -34,15 +34,14 @@ class Lookup:
 
     def __init__(self, keys: np.ndarray):
         self.bits = max(4, int(2 * len(keys)).bit_length())
-        self.keys = np.full(1 << self.bits, -1, np.int64)
+        self.keys = np.append(keys, -1)  # place -1 holds no key
         self.places = np.full(1 << self.bits, -1, np.int32)
         left, slot = np.arange(len(keys)), self._slot(keys)
         while len(left):
             free = self.places[slot] < 0
             self.places[slot[free]] = left[free]
             settled = self.places[slot] == left
-            self.keys[slot[settled]] = keys[left[settled]]
-            left, slot = left[~settled], (slot[~settled] + 1) & (len(self.keys) - 1)
+            left, slot = left[~settled], (slot[~settled] + 1) & (len(self.places) - 1)
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -51,12 +50,12 @@ class Lookup:
         """The place of each key, or -1."""
         slot = self._slot(keys)
         found = self.places[slot]
-        open_ = np.flatnonzero((self.keys[slot] != keys) & (found >= 0))
+        open_ = np.flatnonzero((self.keys[found] != keys) & (found >= 0))
         slot = slot[open_]
         while len(open_):
-            slot = (slot + 1) & (len(self.keys) - 1)
+            slot = (slot + 1) & (len(self.places) - 1)
             found[open_] = self.places[slot]
-            going = (self.keys[slot] != keys[open_]) & (found[open_] >= 0)
+            going = (self.keys[found[open_]] != keys[open_]) & (found[open_] >= 0)
             open_, slot = open_[going], slot[going]
         return found
 
@@ -160,10 +159,10 @@ def gram_batches(texts: Iterable[bytes], order: int) -> Iterator[tuple[np.ndarra
     Yields the grams of many texts at once, or of a slice of a long one, with where each text begins
     and which it is.
     """
-    before = np.full(order, END, np.int64)
+    before, end = np.full(order, END, np.uint16), np.array([END], np.uint16)
     parts, owners, size = [], [], 0
     for i, text in enumerate(texts):
-        symbols = np.concatenate([before, np.frombuffer(text, np.uint8), [END]])
+        symbols = np.concatenate([before, np.frombuffer(text, np.uint8), end])
         for start in range(0, len(symbols) - order, SLICE):
             parts.append(packed(symbols[start : start + SLICE + order], order))
             owners.append(i)
@@ -182,7 +181,7 @@ def _batch(parts: list[np.ndarray], owners: list[int]) -> tuple[np.ndarray, np.n
 def packed(symbols: np.ndarray, order: int) -> np.ndarray:
     """Every run of ``order + 1`` symbols as one integer."""
     size = len(symbols) - order
-    keys = symbols[:size].copy()
+    keys = symbols[:size].astype(np.int64)
     for i in range(1, order + 1):
         keys <<= SYMBOL_BITS
         keys |= symbols[i : i + size]
@@ -197,9 +196,10 @@ def normalized(text: str | None) -> bytes:
 def fit(docs: DataFrame, text_col: str = "text", order: int = 6, least_share: float = 2.0**-22) -> ContextTrie:
     """Learn from every row of ``docs``; a NULL text counts as empty.
 
-    Half an occurrence of each follower goes to its context's escapes.  A follower is kept if it makes up at least ``least_share`` of all symbols, so no context length has
-    more than ``1 / least_share`` of them and the model's size is bounded whatever the corpus.  What is
-    not kept counts as escapes altogether.  Without rows, every symbol is equally likely.
+    Half an occurrence of each follower goes to its context's escapes.  A follower is kept if it makes up
+    at least ``least_share`` of all symbols, so no context length has more than ``1 / least_share`` of
+    them and the model's size is bounded whatever the corpus.  What is not kept counts as escapes
+    altogether.  Without rows, every symbol is equally likely.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
