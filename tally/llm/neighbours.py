@@ -184,7 +184,8 @@ def _sample_neighbours(sample: np.ndarray, start: int, k: int) -> np.ndarray:
     with np.errstate(over="ignore", invalid="ignore"):
         near = np.nan_to_num(sample[start : start + FIT_ROWS] @ sample.T)
     near[np.arange(len(near)), start + np.arange(len(near))] = -np.inf
-    return np.argsort(-near, axis=1, kind="stable")[:, :k]
+    # A copy, because a view would keep the whole order in memory.
+    return np.argsort(-near, axis=1, kind="stable")[:, :k].copy()
 
 
 def balanced_parts(neighbours: np.ndarray, parts: int) -> np.ndarray:
