@@ -126,6 +126,10 @@ def lines_sold_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.lines_sold_below_cost(t.sales_order_line, t.product)
 
 
+def product_stock_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_stock_by_location(Tables(spark, data_dir).product)
+
+
 # --- purchasing -------------------------------------------------------------------------------
 
 
@@ -174,6 +178,11 @@ def sales_vs_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_vs_quota(t.sales_order, t.employee)
 
 
+def territory_yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.territory_yearly_sales(t.sales_order, t.territory)
+
+
 def employees_who_sold_product(spark: SparkSession, data_dir: str, product_number: str = "BK-M68B-42") -> DataFrame:
     t = Tables(spark, data_dir)
     return sales.employees_who_sold_product(t.product, t.sales_order_line, t.sales_order, t.person, product_number)

@@ -258,3 +258,15 @@ def lines_sold_below_cost(lines: DataFrame, product: DataFrame) -> DataFrame:
             (F.col("standard_cost") - F.col("unit_price")).cast("decimal(19,4)").alias("shortfall"),
         )
     )
+
+
+def product_stock_by_location(product: DataFrame) -> DataFrame:
+    """Stock per product and location; ``only_zero`` marks products whose known quantities are all 0."""
+    known = F.filter("stock.quantity", lambda q: q.isNotNull())
+    only_zero = (F.size(known) > 0) & F.forall(known, lambda q: q == 0)
+    entries = product.select("product_id", "name", only_zero.alias("only_zero"), F.explode("stock").alias("entry"))
+    return (
+        entries.groupBy("product_id", "name", "only_zero", F.col("entry.location_id").alias("location_id"))
+        .agg(F.sum("entry.quantity").alias("quantity"))
+        .select("product_id", "name", "location_id", "quantity", "only_zero")
+    )

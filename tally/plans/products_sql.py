@@ -147,3 +147,11 @@ FROM (SELECT DISTINCT line_id, order_id, product_id, unit_price FROM sales_order
 JOIN product p ON p.product_id = l.product_id
 WHERE l.unit_price < p.standard_cost
 """
+
+PRODUCT_STOCK_BY_LOCATION = """
+WITH s AS (SELECT product_id, name, unnest(stock) AS e FROM product),
+z AS (SELECT product_id, coalesce(bool_and(e.quantity = 0), false) AS only_zero FROM s GROUP BY product_id)
+SELECT s.product_id, s.name, s.e.location_id AS location_id, CAST(sum(s.e.quantity) AS BIGINT) AS quantity, z.only_zero
+FROM s JOIN z ON z.product_id = s.product_id
+GROUP BY s.product_id, s.name, s.e.location_id, z.only_zero
+"""

@@ -104,6 +104,28 @@ def sales_vs_quota(sales_order: DataFrame, employee: DataFrame) -> DataFrame:
     )
 
 
+def territory_yearly_sales(sales_order: DataFrame, territory: DataFrame) -> DataFrame:
+    """Yearly sales per territory, and one total per territory group.
+
+    ``salesperson_sales`` counts only orders with a salesperson, which quotas measure.  Orders without
+    a known territory have no name and no group, but a total of their own.
+    """
+    handled = F.when(F.col("salesperson_id").isNotNull(), F.col("subtotal")).otherwise(0)
+    sums = sales_order.groupBy(F.year("order_date").alias("sales_year"), "territory_id").agg(
+        F.sum("subtotal").cast("decimal(38,4)").alias("total_sales"),
+        F.sum(handled).cast("decimal(38,4)").alias("salesperson_sales"),
+    )
+    names = territory.select("territory_id", F.col("name").alias("territory_name"), "group_name")
+    rows = sums.join(names, "territory_id", "left").withColumn("is_group_total", F.lit(False))
+    totals = rows.groupBy("sales_year", "group_name").agg(
+        *[F.sum(c).cast("decimal(38,4)").alias(c) for c in ("total_sales", "salesperson_sales")],
+        F.lit(True).alias("is_group_total"),
+    )
+    return rows.unionByName(totals, allowMissingColumns=True).select(
+        "sales_year", "group_name", "territory_id", "territory_name", "is_group_total", "total_sales", "salesperson_sales"
+    )
+
+
 def employees_who_sold_product(
     product: DataFrame,
     lines: DataFrame,

@@ -59,3 +59,17 @@ GROUP BY line_id HAVING count(*) > 1
 """
 
 ORDER_LINE_DEDUP = "SELECT DISTINCT * FROM sales_order_line"
+
+TERRITORY_YEARLY_SALES = """
+WITH o AS (
+  SELECT year(s.order_date) AS y, t.group_name AS g, s.territory_id AS id, t.name AS n, s.subtotal AS v,
+         CASE WHEN s.salesperson_id IS NULL THEN 0 ELSE s.subtotal END AS w
+  FROM sales_order s LEFT JOIN territory t ON t.territory_id = s.territory_id)
+SELECT CAST(y AS INTEGER) AS sales_year, g AS group_name, id AS territory_id, n AS territory_name,
+       false AS is_group_total, CAST(sum(v) AS DECIMAL(38,4)) AS total_sales,
+       CAST(sum(w) AS DECIMAL(38,4)) AS salesperson_sales
+FROM o GROUP BY y, g, id, n
+UNION ALL
+SELECT CAST(y AS INTEGER), g, NULL, NULL, true, CAST(sum(v) AS DECIMAL(38,4)), CAST(sum(w) AS DECIMAL(38,4))
+FROM o GROUP BY y, g
+"""
