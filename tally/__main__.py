@@ -5,7 +5,8 @@
 
 ``run`` builds the job over the Parquet tables in DATA_DIR and either writes the result as Parquet
 to ``--out`` (a new folder) or prints its first rows.  ``--param`` overrides a report parameter
-(for example ``--param year=2013``); the value is converted to the type of the default.  Cluster
+(for example ``--param year=2013``); the value is converted to the parameter's type.  The job
+``salary_survey_report`` takes the survey's CSV file in place of DATA_DIR.  Cluster
 settings (master, memory, the shared ``spark.checkpoint.dir``) come from ``spark-submit`` or
 ``spark-defaults.conf``.
 
@@ -20,13 +21,14 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import typing
 
 from pyspark.sql import SparkSession
 
 from tally import batch, jobs, streaming
-from tally.plans import panel, production, products, purchasing, reviews, sales, staff, survey
+from tally.plans import orders, panel, production, products, purchasing, reviews, sales, staff, survey
 
-PLAN_MODULES = [products, purchasing, sales, staff, production, reviews, panel, survey]
+PLAN_MODULES = [products, purchasing, sales, orders, staff, production, reviews, panel, survey]
 
 
 def describe(name: str, fn) -> str:
@@ -42,9 +44,10 @@ def catalogue() -> dict:
     found = {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == "tally.jobs" and not name.startswith("_") and name != "upsert_panel_batches"
+        if fn.__module__ == "tally.jobs" and not name.startswith("_") and name not in ("upsert_panel_batches", "renew_product_sales")
     }
     found["business_report_batch"] = batch.business_report_batch
+    found["salary_survey_report"] = batch.salary_survey_report
     return found
 
 
@@ -55,23 +58,23 @@ STREAMS = {
 
 
 def parameters(fn, pairs: list[str]) -> dict:
-    """``NAME=VALUE`` strings as keyword arguments typed like the parameter defaults."""
-    signature = inspect.signature(fn)
+    """``NAME=VALUE`` strings as keyword arguments of the parameters' declared types."""
+    types = typing.get_type_hints(fn)
+    known = list(inspect.signature(fn).parameters)[2:]
+    convert = {
+        bool: lambda text: text.lower() in ("1", "true", "yes"),
+        int: int,
+        float: float,
+        dt.date: dt.date.fromisoformat,
+    }
     out = {}
     for pair in pairs:
         name, _, text = pair.partition("=")
-        if name not in signature.parameters:
-            raise SystemExit(f"unknown parameter {name!r}; known: {list(signature.parameters)[2:]}")
-        default = signature.parameters[name].default
-        if isinstance(default, bool):
-            value = text.lower() in ("1", "true", "yes")
-        elif isinstance(default, (int, float)):
-            value = type(default)(text)
-        elif isinstance(default, dt.date):
-            value = dt.date.fromisoformat(text)
-        else:
-            value = text
-        out[name] = value
+        if name not in known:
+            raise SystemExit(f"unknown parameter {name!r}; known: {known}")
+        # "date | None" names two types; the one that has a conversion decides.
+        kinds = [convert[t] for t in (types[name], *typing.get_args(types[name])) if t in convert]
+        out[name] = kinds[0](text) if kinds else text
     return out
 
 

@@ -9,6 +9,7 @@ its folder and row count (taken from the written Parquet footers, not by recompu
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -83,19 +84,24 @@ def write_all(
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
-def business_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def business_report_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
     """Run all business reports over ``data_dir`` and write each to its own folder.
 
+    The report on last year's sales looks back from ``as_of``, by default today.
+
     The join of order lines to order headers, which four product reports need, is computed once
     and kept as a snapshot (``_shared/sold_lines``); those reports read it instead of joining again.
     """
     out = out_dir or fresh_folder(spark, "business_report_batch")
     t = Tables(spark, data_dir)
-    source = state_of(spark, data_dir)
+    as_of = as_of or dt.date.today()
+    source = state_of(spark, data_dir, as_of)
     sold, _ = resume_or_write(spark, f"{out}/_shared/sold_lines", lambda: products.sold_lines(t.sales_order_line, t.sales_order), source)
     shared: dict[str, Callable[[], DataFrame]] = {
         "expensive_products_unsold_last_year": lambda: products.expensive_products_unsold_last_year(
-            t.product, t.sales_order, sold, jobs.REPORT_AS_OF
+            t.product, t.sales_order, sold, as_of
         ),
         "products_with_most_customers": lambda: products.products_with_most_customers(sold, t.sales_order, t.product),
         "products_ordered_every_month": lambda: products.products_ordered_every_month(sold, t.sales_order, t.product),
@@ -107,12 +113,16 @@ def business_report_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_all(spark, reports, out, source)
 
 
-def salary_survey_report(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+def salary_survey_report(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """The survey job: load the CSV, keep it as Parquet, then profile, summarise, recode, bin,
-    box-plot and fit the salary trend, writing each table to its own folder."""
+    box-plot and fit the salary trend, writing each table to its own folder.
+
+    ``multi_line`` allows line breaks inside quoted texts (see ``read_survey_csv``)."""
     out = out_dir or fresh_folder(spark, "salary_survey_report")
-    source = state_of(spark, csv_path)
-    loaded, _ = resume_or_write(spark, f"{out}/survey", lambda: read_survey_csv(spark, csv_path), source)
+    source = state_of(spark, csv_path, multi_line)
+    loaded, _ = resume_or_write(spark, f"{out}/survey", lambda: read_survey_csv(spark, csv_path, multi_line=multi_line), source)
     sections: dict[str, Callable[[], DataFrame]] = {
         "profile_columns": lambda: survey.profile_columns(loaded),
         "profile_distinct_counts": lambda: survey.profile_distinct_counts(loaded),

@@ -12,16 +12,14 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tally.plans import extracts, panel, production, products, purchasing, reviews, sales, staff, survey
-from tally.sources.snapshots import VersionedTable, fresh_folder, resume_or_write, state_of
+from tally.plans import extracts, orders, panel, production, products, purchasing, reviews, sales, staff, survey
+from tally.sources.snapshots import BatchTable, PartTable, fresh_folder, resume_or_write, state_of
 from tally.sources.tables import SCHEMAS, Tables, read_table, table_path
 
 log = logging.getLogger("tally.jobs")
 
-# The date the registered "last year" report is run as of.
-REPORT_AS_OF = dt.date(2014, 7, 1)
-
 # --- deliveries -------------------------------------------------------------------------------
 
 
@@ -67,7 +65,7 @@ def second_priciest_per_subcategory(spark: SparkSession, data_dir: str, n: int =
 
 
 def expensive_products_unsold_last_year(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = REPORT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None
 ) -> DataFrame:
     t = Tables(spark, data_dir)
     return products.expensive_products_unsold_last_year(t.product, t.sales_order, t.sales_order_line, as_of)
@@ -130,6 +128,11 @@ def product_stock_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_stock_by_location(Tables(spark, data_dir).product)
 
 
+def reorder_plan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.reorder_plan(t.product, t.purchasing_vendor, as_of)
+
+
 # --- purchasing -------------------------------------------------------------------------------
 
 
@@ -203,6 +206,67 @@ def order_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return written
 
 
+def order_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare every order with its lines; orders that don't match are also written with their lines.
+
+    ``out_dir`` (a new folder if not given) gets the comparison in ``orders`` and the orders to look
+    into in ``quarantine``.  The number of orders per result is logged.
+    """
+    t = Tables(spark, data_dir)
+    out = out_dir or fresh_folder(spark, "order_reconciliation")
+    source = state_of(spark, table_path(data_dir, "sales_order")) + state_of(spark, table_path(data_dir, "sales_order_line"))
+    compared, _ = resume_or_write(
+        spark, f"{out}/orders", lambda: orders.order_reconciliation(t.sales_order, t.sales_order_line), source
+    )
+    _, quarantine = resume_or_write(
+        spark, f"{out}/quarantine", lambda: orders.lines_to_review(compared, t.sales_order_line), source
+    )
+    found = {r["result"]: r["count"] for r in compared.groupBy("result").count().collect()}
+    log.info("order_reconciliation: %s; orders that don't match are in %s", found, quarantine)
+    return compared
+
+
+def product_sales_by_month(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the monthly sales per product to ``table`` (a new folder if not given) and return them."""
+    t = Tables(spark, data_dir)
+    return renew_product_sales(spark, table or fresh_folder(spark, "product_sales_by_month"), t.sales_order, t.sales_order_line)
+
+
+def renew_product_sales(
+    spark: SparkSession,
+    table: str,
+    all_orders: DataFrame,
+    all_lines: DataFrame,
+    new_orders: DataFrame | None = None,
+    new_lines: DataFrame | None = None,
+) -> DataFrame:
+    """Bring the monthly sales in ``table`` up to date and return them.
+
+    ``all_orders`` and ``all_lines`` hold everything delivered so far.  With the rows of the latest
+    delivery, only the months of its orders, and of the orders its lines belong to, are written again.
+    """
+    if new_orders is not None and new_lines is not None:
+        touched = new_orders.select("order_id").union(new_lines.select("order_id")).distinct()
+        month = F.trunc("order_date", "month")
+        months = all_orders.join(touched, "order_id", "left_semi").select(month.alias("_month")).distinct()
+        renewed = all_orders.join(months, month == F.col("_month"), "left_semi")
+    else:
+        renewed, new_lines = all_orders, all_lines
+    lost = new_lines.join(all_orders.select("order_id"), "order_id", "left_anti").select("line_id").distinct()
+    log.info("product_sales_by_month: %d lines without their order are left out", lost.count())
+    monthly = PartTable(spark, table, "sales_month")
+    monthly.replace_parts(orders.product_sales_by_month(renewed, all_lines))
+    return monthly.current()
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.products_bought_together(Tables(spark, data_dir).sales_order_line)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.customer_retention(Tables(spark, data_dir).sales_order)
+
+
 # --- staff ------------------------------------------------------------------------------------
 
 
@@ -241,6 +305,10 @@ def employees_with_pay_change_in_year(spark: SparkSession, data_dir: str, year:
     return staff.employees_with_pay_change_in_year(t.employee, t.person, year)
 
 
+def department_staff_by_year(spark: SparkSession, data_dir: str, last_year: int = 2014) -> DataFrame:
+    return staff.department_staff_by_year(Tables(spark, data_dir).employee, last_year)
+
+
 # --- production and reviews -------------------------------------------------------------------
 
 
@@ -336,6 +404,10 @@ def unfilled_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.unfilled_life_expectancy(_panel(spark, data_dir))
 
 
+def interpolation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.interpolation_accuracy(_panel(spark, data_dir))
+
+
 def interpolate_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     deduplicated = panel.deduplicate_country_years(_panel(spark, data_dir))
     return panel.interpolate_life_expectancy(deduplicated).select("row_id", "country", "year", "life_expectancy")
@@ -355,18 +427,21 @@ def clean_life_expectancy(spark: SparkSession, data_dir: str, out_dir: str | Non
     return resume_or_write(spark, path, lambda: panel.clean_panel(raw), source)[0]
 
 
-def upsert_panel_batches(spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Merge each ``(batch_id, rows)`` into the panel table kept under ``table_root``.
+def upsert_panel_batches(
+    spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]], merge_after: int = 50
+) -> DataFrame:
+    """Add each ``(batch_id, rows)`` to the panel table kept under ``table_root`` and return the table.
 
-    Each merge writes a new complete version tagged with the batch id; a batch already merged
-    (for instance replayed after a stop) is skipped, and merging is order-independent anyway.
+    A batch is written as it came, so its cost follows its own size; the row that stays per key is
+    chosen on reading.  Once ``merge_after`` batches have piled up they are merged into one folder.
+    A batch already added (for instance replayed after a stop) is skipped.
     """
-    table = VersionedTable(spark, table_root, SCHEMAS["life_expectancy"])
+    table = BatchTable(spark, table_root, SCHEMAS["life_expectancy"])
     for batch_id, rows in batches:
-        if batch_id in table.tags():
-            continue
-        table.commit(panel.merge_keep_lowest(table.current(), rows), batch_id)
-    return table.current()
+        table.append(rows, batch_id)
+    if len(table.unmerged()) >= merge_after:
+        table.merge(panel.lowest_row_per_key)
+    return panel.lowest_row_per_key(table.rows())
 
 
 # --- salary survey ----------------------------------------------------------------------------
@@ -396,8 +471,14 @@ def salary_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.salary_summary_stats(_survey(spark, data_dir))
 
 
-def segment_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey.segment_median(_survey(spark, data_dir))
+def salary_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey.salary_by_job_title(_survey(spark, data_dir))
+
+
+def segment_median(
+    spark: SparkSession, data_dir: str, job_title: str = "Data Analyst", education_level: str = "Bachelor's"
+) -> DataFrame:
+    return survey.segment_median(_survey(spark, data_dir), job_title, education_level)
 
 
 def education_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,17 +513,21 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.approx_box_stats(_survey(spark, data_dir))
 
 
-def experience_salary_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey.experience_salary_density(_survey(spark, data_dir))
+def experience_salary_density(
+    spark: SparkSession, data_dir: str, x_step: float = 1.0, y_step: float = 10000.0
+) -> DataFrame:
+    return survey.experience_salary_density(_survey(spark, data_dir), x_step, y_step)
 
 
 def experience_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.experience_salary_trend(_survey(spark, data_dir))
 
 
-def experience_salary_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey.experience_salary_trend_band(_survey(spark, data_dir))
+def experience_salary_trend_band(
+    spark: SparkSession, data_dir: str, level: float = 0.95, points: int = 100
+) -> DataFrame:
+    return survey.experience_salary_trend_band(_survey(spark, data_dir), level, points)
 
 
-def experience_range_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey.experience_range_label(_survey(spark, data_dir))
+def experience_range_label(spark: SparkSession, data_dir: str, low: float = 10.0, high: float = 50.0) -> DataFrame:
+    return survey.experience_range_label(_survey(spark, data_dir), low, high)

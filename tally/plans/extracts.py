@@ -1,8 +1,8 @@
 """Checks of a delivery of extracts before the reports run.
 
 For every table: how many rows leave a required column empty, how many rows repeat an identifying
-value, and for the order lines, how many line ids carry copies that are not identical.  Each table
-is scanned once; a non-zero count names a rule to look at.
+value, and for the order lines, how many line ids carry copies that are not identical.  A non-zero
+count names a rule to look at.
 """
 
 from __future__ import annotations
@@ -32,21 +32,18 @@ def _rows(name: str, counts: DataFrame, checks: list[tuple[str, str, str]]) -> D
 
 
 def table_checks(name: str, df: DataFrame, required: list[str], key: str | None) -> DataFrame:
-    """Missing required values and repeated identifiers of one table, from one scan.
+    """Missing required values and repeated identifiers of one table.
 
-    With an identifier, rows are first reduced per identifier (a partial aggregate that also
-    counts the missing values), then summed: one shuffle per table, whatever the number of checks.
+    Missing values are counted in place, without a shuffle; only the identifier column is grouped to
+    find the repeated ones.
     """
-    missing = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(required)]
-    checks = [("required value missing", c, f"_n{i}") for i, c in enumerate(required)]
+    missing = [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(required)]
+    counts = _rows(name, df.agg(*missing), [("required value missing", c, f"_n{i}") for i, c in enumerate(required)])
     if key is None:
-        return _rows(name, df.agg(*missing), checks)
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *missing)
-    counts = per_key.agg(
-        F.sum(F.when(F.col("_rows") > 1, F.col("_rows") - 1)).alias("_repeated"),
-        *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(required))],
-    )
-    return _rows(name, counts, checks + [("identifier repeated", key, "_repeated")])
+        return counts
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = per_key.agg(F.sum(F.col("_rows") - 1).alias("_repeated"))
+    return counts.unionByName(_rows(name, repeated, [("identifier repeated", key, "_repeated")]))
 
 
 def differing_copies_check(lines: DataFrame) -> DataFrame:

@@ -265,19 +265,16 @@ def cleaning_report(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD
              "blank_statuses", "blank_values")
 
 
-def merge_keep_lowest(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str] = (ENTITY, PERIOD), row_id: str = ROW_ID
+def lowest_row_per_key(
+    rows: DataFrame, keys: Sequence[str] = (ENTITY, PERIOD), row_id: str = ROW_ID
 ) -> DataFrame:
-    """Merge ``batch`` into ``target`` by key: new keys are inserted, and an existing key is replaced
-    only by a row with a smaller row id.  Repeats inside the batch follow the same rule.
+    """One row per key, the one with the lowest row id, from rows that several deliveries may repeat.
 
-    The result is the lowest row id per key over both, so the merge is commutative and
-    idempotent: batch order does not matter and replaying a batch changes nothing.  The same row
-    may arrive in both inputs, so the survivor is picked by an aggregate (exactly one per key,
-    reduced map-side before the shuffle) rather than by a semi join on the row id.
+    Neither the order of the deliveries nor a repeated one changes the result.  As the same row may
+    come twice, it is picked by an aggregate (exactly one per key, reduced before the shuffle) rather
+    than by a semi join on the row id.
     """
-    both = target.unionByName(batch)
-    best = both.groupBy(*keys).agg(F.min_by(F.struct(*both.columns), F.col(row_id)).alias("_row"))
+    best = rows.groupBy(*keys).agg(F.min_by(F.struct(*rows.columns), F.col(row_id)).alias("_row"))
     return best.select("_row.*")
 
 
@@ -350,3 +347,36 @@ def fill_blank_status_by_update(
         entity, F.element_at(F.array(*[F.lit(x) for x in priority]), F.col("_best") + 1).alias("_donor")
     )
     return update_from_join(panel, donors, [entity], {label: F.col("_donor")}, F.col(label) == "")
+
+
+def interpolation_accuracy(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD, value: str = VALUE) -> DataFrame:
+    """How far three ways of filling a blank value miss known values, one row per way.
+
+    Every known value between two known neighbours is estimated as if it were blank: by the rule that
+    cleaning stores, by the previewed mean, and by the mean of the entity's other values.
+    """
+    kept = deduplicate_country_years(panel, entity, period)
+    by_entity = Window.partitionBy(entity)
+    by_period = by_entity.orderBy(F.col(period))
+    v = text_to_number(F.col(value))
+    cases = kept.select(
+        v.alias("v"),
+        (F.max(v).over(by_period.rangeBetween(-1, -1)) + F.max(v).over(by_period.rangeBetween(1, 1))).alias("both"),
+        F.sum(v).over(by_entity).alias("total"),
+        F.count(v).over(by_entity).alias("n"),
+    ).where(F.col("v").isNotNull() & F.col("both").isNotNull())
+    v, both = F.col("v").cast("double"), F.col("both")
+    estimates = {
+        "stored": round_half_even(both).cast("double") / 2,
+        "preview": round_half_even(both / 2, 1).cast("double"),
+        "country_mean": (F.col("total") - F.col("v")).cast("double") / (F.col("n") - 1),
+    }
+    errors = cases.select(*[F.abs(estimate - v).alias(rule) for rule, estimate in estimates.items()])
+    stats = errors.agg(*[
+        F.struct(
+            F.lit(rule).alias("rule"), F.count(rule).alias("cases"),
+            F.avg(rule).alias("mean_abs_error"), F.max(rule).alias("max_abs_error"),
+        ).alias(rule)
+        for rule in estimates
+    ])
+    return stats.select(F.inline(F.array(*estimates)))

@@ -110,3 +110,19 @@ SCAN_TABLE = "SELECT * FROM life_expectancy"
 DELETE_SURPLUS_ROWS = DEDUPLICATE_COUNTRY_YEARS
 
 FILL_BLANK_STATUS_BY_UPDATE = FILL_BLANK_STATUS
+
+INTERPOLATION_ACCURACY = """
+WITH k AS (
+  SELECT country, year, TRY_CAST(life_expectancy AS DECIMAL(18,6)) AS v FROM life_expectancy
+  QUALIFY row_number() OVER (PARTITION BY country, year ORDER BY row_id) = 1),
+c AS (
+  SELECT k.country, k.v, a.v + b.v AS s FROM k JOIN k a ON a.country = k.country AND a.year = k.year - 1
+  JOIN k b ON b.country = k.country AND b.year = k.year + 1 WHERE k.v IS NOT NULL AND a.v IS NOT NULL AND b.v IS NOT NULL),
+m AS (SELECT country, sum(v) AS t, count(v) AS n FROM k GROUP BY country),
+e AS (
+  SELECT 'stored' AS rule, abs(CAST(round_even(s, 0) AS DOUBLE) / 2 - v) AS err FROM c
+  UNION ALL SELECT 'preview', abs(CAST(round_even(s * 5, 0) AS DOUBLE) / 10 - v) FROM c
+  UNION ALL SELECT 'country_mean', abs(CAST(m.t - c.v AS DOUBLE) / (m.n - 1) - c.v) FROM c JOIN m ON m.country = c.country)
+SELECT r.rule, count(e.err) AS cases, avg(e.err) AS mean_abs_error, max(e.err) AS max_abs_error
+FROM (VALUES ('stored'), ('preview'), ('country_mean')) r(rule) LEFT JOIN e ON e.rule = r.rule GROUP BY r.rule
+"""

@@ -270,3 +270,35 @@ def product_stock_by_location(product: DataFrame) -> DataFrame:
         .agg(F.sum("entry.quantity").alias("quantity"))
         .select("product_id", "name", "location_id", "quantity", "only_zero")
     )
+
+
+def reorder_plan(product: DataFrame, vendor: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Products at or below their reorder point, what is on order, and the cheapest active vendor.
+
+    Products without a stock list and those no longer sold on ``as_of`` (today, if not given) are left
+    out.  Vendors are compared by price, then lead time, then id; unknown values come last.
+    """
+    quantities = F.transform("stock", lambda s: F.coalesce(s["quantity"], F.lit(0)).cast("bigint"))
+    on_hand = F.aggregate(quantities, F.lit(0).cast("bigint"), lambda total, q: total + q)
+    low = (
+        product.where(F.size("stock") > 0)
+        .where(F.col("sell_end_date").isNull() | (F.col("sell_end_date") >= (F.lit(as_of) if as_of else F.current_date())))
+        .select("product_id", "name", "reorder_point", on_hand.alias("on_hand"))
+        .where(F.col("on_hand") <= F.col("reorder_point"))
+    )
+    offers = vendor.select("vendor_id", F.col("name").alias("vendor_name"), "active", F.inline("supplies"))
+    rank = F.struct(
+        F.col("standard_price").isNull(), "standard_price", F.col("average_lead_time").isNull(), "average_lead_time",
+        "vendor_id", "vendor_name",
+    )
+    supply = offers.groupBy("product_id").agg(
+        F.sum("on_order_qty").alias("on_order"), F.min(F.when(F.col("active"), rank)).alias("best")
+    )
+    return low.join(supply, "product_id", "left").select(
+        "product_id",
+        "name",
+        "reorder_point",
+        "on_hand",
+        F.coalesce("on_order", F.lit(0)).cast("bigint").alias("on_order"),
+        *[F.col(f"best.{c}").alias(c) for c in ("vendor_id", "vendor_name", "standard_price", "average_lead_time")],
+    )

@@ -155,3 +155,20 @@ SELECT s.product_id, s.name, s.e.location_id AS location_id, CAST(sum(s.e.quanti
 FROM s JOIN z ON z.product_id = s.product_id
 GROUP BY s.product_id, s.name, s.e.location_id, z.only_zero
 """
+
+REORDER_PLAN = """
+WITH p AS (
+  SELECT product_id, name, reorder_point,
+         CAST(coalesce(list_sum(list_transform(stock, lambda s: s.quantity)), 0) AS BIGINT) AS on_hand
+  FROM product WHERE len(stock) > 0 AND (sell_end_date IS NULL OR sell_end_date >= DATE '2014-07-01')),
+s AS (SELECT vendor_id, name AS vendor_name, active, unnest(supplies, recursive := true) FROM purchasing_vendor),
+q AS (SELECT product_id, CAST(coalesce(sum(on_order_qty), 0) AS BIGINT) AS on_order FROM s GROUP BY product_id),
+v AS (
+  SELECT * FROM s WHERE active
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY standard_price NULLS LAST, average_lead_time NULLS LAST,
+                             vendor_id NULLS LAST) = 1)
+SELECT p.product_id, p.name, p.reorder_point, p.on_hand, coalesce(q.on_order, 0) AS on_order,
+       v.vendor_id, v.vendor_name, v.standard_price, v.average_lead_time
+FROM p LEFT JOIN q ON q.product_id = p.product_id LEFT JOIN v ON v.product_id = p.product_id
+WHERE p.on_hand <= p.reorder_point
+"""

@@ -136,3 +136,38 @@ def employees_with_pay_change_in_year(employee: DataFrame, person: DataFrame, ye
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
         "job_title",
     )
+
+
+def department_staff_by_year(employee: DataFrame, last_year: int = 2014) -> DataFrame:
+    """Headcount and mean pay rate per department on 31 December of every year through ``last_year``.
+
+    Each employee's years and rates come from the lists on their own row; only the last count per
+    year and department moves data.  Two entries of an employee in one department count once.
+    """
+    entry_end = F.year(F.date_add("d.end_date", 1)) - 1  # the last year whose 31 December it covers
+    spans = (
+        employee.select("business_entity_id", "pay_history", F.explode("department_history").alias("d"))
+        .withColumn("_from", F.year("d.start_date"))
+        .withColumn("_to", F.least(F.coalesce(entry_end, F.lit(last_year)), F.lit(last_year)))
+        .where(F.col("_from") <= F.col("_to"))
+        .select("*", F.explode(F.sequence("_from", "_to")).alias("year"))
+    )
+    day = F.make_date("year", F.lit(12), F.lit(31))
+    past = F.filter("pay_history", lambda p: p["rate_change_date"] <= day)
+    latest = F.array_max(F.transform(past, lambda p: p["rate_change_date"]))
+    rates = F.transform(F.filter(past, lambda p: p["rate_change_date"] == latest), lambda p: p["rate"].cast("double"))
+    rate = F.aggregate(rates, F.lit(0.0), lambda total, r: total + r) / F.nullif(F.size(rates), F.lit(0))
+    return (
+        spans.select(
+            "business_entity_id", "year", F.col("d.department_id").alias("department_id"),
+            F.col("d.department_name").alias("department_name"), rate.alias("rate"),
+        )
+        .groupBy("year", "department_id", "business_entity_id")
+        .agg(F.min("department_name").alias("department_name"), F.max("rate").alias("rate"))
+        .groupBy("year", "department_id")
+        .agg(
+            F.min("department_name").alias("department_name"),
+            F.count(F.lit(1)).alias("headcount"),
+            F.avg("rate").alias("mean_rate"),
+        )
+    )

@@ -65,3 +65,21 @@ SELECT e.business_entity_id AS employee_id, p.first_name || ' ' || p.last_name A
 FROM employee e JOIN person p ON p.business_entity_id = e.business_entity_id
 WHERE e.business_entity_id IN (SELECT business_entity_id FROM pay WHERE year(pe.rate_change_date) = 2009)
 """
+
+DEPARTMENT_STAFF_BY_YEAR = """
+WITH d AS (SELECT business_entity_id AS id, unnest(department_history, recursive := true) FROM employee),
+p AS (SELECT business_entity_id AS id, unnest(pay_history, recursive := true) FROM employee),
+days AS (SELECT make_date(y, 12, 31) AS day FROM range((SELECT year(min(start_date)) FROM d), 2015) t(y)),
+s AS (
+  SELECT day, department_id, id, min(department_name) AS department_name
+  FROM days JOIN d ON start_date <= day AND (end_date IS NULL OR end_date >= day) GROUP BY ALL),
+r AS (
+  SELECT day, id, avg(rate) AS rate
+  FROM (SELECT day, id, rate, rate_change_date = max(rate_change_date) OVER (PARTITION BY day, id) AS newest
+        FROM days JOIN p ON rate_change_date <= day)
+  WHERE newest GROUP BY day, id)
+SELECT CAST(year(s.day) AS INT) AS year, s.department_id, min(s.department_name) AS department_name,
+       count(*) AS headcount, avg(r.rate) AS mean_rate
+FROM s LEFT JOIN r ON r.day = s.day AND r.id = s.id
+GROUP BY s.day, s.department_id
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numbers import range_label
 from tally.operators.ordered import approx_quantiles, beyond_whiskers, box_whiskers, exact_quantiles
+from tally.operators.relational import join_group_values
 
 # Spellings of the same degree in the survey, mapped (whole value, case-sensitive) to one label.
 EDUCATION_MAPPING = {
@@ -308,3 +309,14 @@ def experience_salary_trend_band(
 def experience_range_label(survey: DataFrame, low: float = 10, high: float = 50) -> DataFrame:
     """Label each answer by whether its years of experience lie in ``[low, high]``."""
     return survey.select("row_id", "years_of_experience", range_label(F.col("years_of_experience"), low, high).alias("label"))
+
+
+def salary_by_job_title(survey: DataFrame) -> DataFrame:
+    """Answers and exact median salary per job title, whatever its case and trailing spaces."""
+    salary = F.when(~F.isnan("salary"), F.col("salary"))
+    titled = survey.select(F.rtrim(F.lower("job_title")).alias("job_title"), salary.alias("salary"))
+    counts = titled.groupBy("job_title").agg(
+        F.count(F.lit(1)).alias("answers"), F.count("salary").alias("salaries")
+    )
+    medians = exact_quantiles(titled, ["job_title"], "salary", [0.5], ["median_salary"]).drop("n")
+    return join_group_values(counts, medians, ["job_title"], "left")

@@ -137,3 +137,10 @@ SELECT row_id, years_of_experience,
             ELSE 'Number is outside the range' END AS label
 FROM salary_survey
 """
+
+SALARY_BY_JOB_TITLE = """
+SELECT rtrim(lower(job_title), ' ') AS job_title, count(*) AS answers,
+       count(*) FILTER (WHERE salary IS NOT NULL AND NOT isnan(salary)) AS salaries,
+       median(salary) FILTER (WHERE NOT isnan(salary)) AS median_salary
+FROM salary_survey GROUP BY 1
+"""

@@ -1,4 +1,4 @@
-"""The command line lists every job and types report parameters from their defaults."""
+"""The command line lists every job and gives report parameters their declared types."""
 
 import datetime as dt
 
@@ -10,15 +10,17 @@ from tally.__main__ import catalogue, describe, main, parameters
 
 def test_catalogue_describes_every_job():
     found = catalogue()
-    assert "business_report_batch" in found and "clean_life_expectancy" in found
+    assert "business_report_batch" in found and "salary_survey_report" in found and "clean_life_expectancy" in found
     assert len(found) >= 80
     missing = [name for name, fn in found.items() if not describe(name, fn)]
     assert missing == []
 
 
-def test_parameters_take_the_type_of_the_default():
+def test_parameters_take_their_declared_type():
     assert parameters(jobs.products_ordered_every_month, ["year=2013"]) == {"year": 2013}
     assert parameters(jobs.expensive_products_unsold_last_year, ["as_of=2013-02-01"]) == {"as_of": dt.date(2013, 2, 1)}
+    assert parameters(jobs.segment_median, ["job_title=Data Scientist"]) == {"job_title": "Data Scientist"}
+    assert parameters(jobs.experience_range_label, ["low=5"]) == {"low": 5.0}
     assert parameters(jobs.employees_by_last_name, ["last_name=Smith"]) == {"last_name": "Smith"}
     with pytest.raises(SystemExit):
         parameters(jobs.products_ordered_every_month, ["month=3"])

@@ -1,5 +1,6 @@
 """Every query with expected-result SQL gives the same rows as DuckDB on the same tables."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tally import jobs
 from tally.plans import (
     extracts_sql,
+    orders_sql,
     panel_sql,
     production_sql,
     products_sql,
@@ -17,7 +19,11 @@ from tally.plans import (
 )
 from tests.oracle_compare import differences, duckdb_connection
 
-SQL_MODULES = [extracts_sql, products_sql, purchasing_sql, sales_sql, staff_sql, production_sql, panel_sql, survey_sql]
+SQL_MODULES = [extracts_sql, orders_sql, products_sql, purchasing_sql, sales_sql, staff_sql, production_sql, panel_sql, survey_sql]
+
+# The SQL of reports that look back from a day names this one.
+AS_OF = {"as_of": dt.date(2014, 7, 1)}
+PARAMETERS = {"expensive_products_unsold_last_year": AS_OF, "reorder_plan": AS_OF}
 
 CASES = sorted(
     (name.lower(), getattr(module, name))
@@ -42,7 +48,7 @@ def connections():
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_expected_sql(spark, data_root, connections, sf, name, sql):
-    df = getattr(jobs, name)(spark, f"{data_root}/{sf}")
+    df = getattr(jobs, name)(spark, f"{data_root}/{sf}", **PARAMETERS.get(name, {}))
     assert differences(df, connections[sf], sql) is None
 
 

@@ -6,7 +6,10 @@ import pytest
 
 from tally import jobs
 
-SKIP = {"upsert_panel_batches", "clean_life_expectancy", "order_line_dedup"}
+SKIP = {
+    "upsert_panel_batches", "clean_life_expectancy", "order_line_dedup", "order_reconciliation",
+    "product_sales_by_month", "renew_product_sales", "reporting_tables_load", "salary_estimate",
+}
 JOBS = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
