@@ -47,6 +47,7 @@ def catalogue() -> dict:
         if fn.__module__ == "tally.jobs" and not name.startswith("_") and name not in ("upsert_panel_batches", "renew_product_sales")
     }
     found["business_report_batch"] = batch.business_report_batch
+    found["reporting_tables_load"] = batch.reporting_tables_load
     found["salary_survey_report"] = batch.salary_survey_report
     return found
 

@@ -14,12 +14,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally import jobs
 from tally.plans import products, survey
+from tally.plans.flat_tables import flat_tables
 from tally.sources.csv_files import read_survey_csv
 from tally.sources.snapshots import fresh_folder, resume_or_write, state_of
-from tally.sources.tables import Tables
+from tally.sources.tables import SCHEMAS, Tables
 
 # The report queries of the batch, in the order the report book lists them.
 BUSINESS_REPORTS: list[str] = [
@@ -113,6 +115,22 @@ def business_report_batch(
     return write_all(spark, reports, out, source)
 
 
+def reporting_tables_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the nested extracts as 20 flat tables, each to its own folder, and return their row counts.
+
+    A rerun with the same ``out_dir`` and input keeps the tables that are finished and writes the rest.
+    """
+    t = Tables(spark, data_dir)
+    flat = flat_tables({name: getattr(t, name) for name in SCHEMAS if name not in ("life_expectancy", "salary_survey")})
+    written = write_all(
+        spark,
+        {name: lambda table=table: table for name, table in flat.items()},
+        out_dir or fresh_folder(spark, "reporting_tables"),
+        state_of(spark, data_dir),
+    )
+    return written.select(F.col("report").alias("table_name"), F.col("rows").alias("row_count"))
+
+
 def salary_survey_report(
     spark: SparkSession, csv_path: str, out_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.plans import extracts, orders, panel, production, products, purchasing, reviews, sales, staff, survey
+from tally.plans import extracts, orders, panel, production, products, purchasing, reviews, salary_model, sales, staff, survey
 from tally.sources.snapshots import BatchTable, PartTable, fresh_folder, resume_or_write, state_of
 from tally.sources.tables import SCHEMAS, Tables, read_table, table_path
 
@@ -475,6 +475,23 @@ def salary_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.salary_by_job_title(_survey(spark, data_dir))
 
 
+def salary_estimate(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Estimate every answer's salary, to fill missing ones and show implausible ones.
+
+    Every fifth answer is held out from learning, and the error on those is logged.  The model is saved
+    to ``model_dir`` (a new folder if not given), so ``PipelineModel.load`` can estimate later answers.
+    """
+    answers = _survey(spark, data_dir).withColumn("held_out", F.pmod("row_id", F.lit(5)) == 0)
+    model = salary_model.fit(answers.where(~F.col("held_out")))
+    path = model_dir or fresh_folder(spark, "salary_model")
+    model.save(path)
+    estimates = salary_model.estimate(answers, model).select("row_id", "salary", "estimated_salary", "held_out")
+    error = F.abs(F.col("estimated_salary") - F.col("salary"))
+    missed = estimates.where("held_out").agg(F.percentile_approx(error, 0.5)).first()[0]
+    log.info("salary_estimate: median error %s on held-out answers; model saved to %s", missed, path)
+    return estimates
+
+
 def segment_median(
     spark: SparkSession, data_dir: str, job_title: str = "Data Analyst", education_level: str = "Bachelor's"
 ) -> DataFrame:
