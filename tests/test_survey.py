@@ -148,6 +148,14 @@ def test_distinct_counts_in_batches_equal_one_batch(spark, sf001):
     assert whole == batched and len(whole) == len(raw.columns)
 
 
+def test_csv_texts_may_hold_line_breaks_if_asked_for(spark, scratch):
+    header = ",".join(name for name, _, _ in SURVEY_CSV_COLUMNS)
+    with open(f"{scratch}/survey.csv", "w") as file:
+        file.write(f'{header}\n1,30,Female,PhD,"Data\nAnalyst",3,50000\n2,,,,Clerk,NA,\n')
+    rows = read_survey_csv(spark, f"{scratch}/survey.csv", multi_line=True).orderBy("row_id").collect()
+    assert [(r.row_id, r.job_title, r.salary) for r in rows] == [(1, "Data\nAnalyst", 50000.0), (2, "Clerk", None)]
+
+
 def test_csv_with_reordered_header_is_rejected(spark, scratch):
     import pytest
 
