@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MATCHES = "matches"
+NO_LINES = "no lines"
 
 
 def net_sales() -> Column:
@@ -46,7 +47,7 @@ def order_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
             "line_total",
             "difference",
             F.when(F.col("_header").isNull(), "no header")
-            .when(~F.col("_lines"), "no lines")
+            .when(~F.col("_lines"), NO_LINES)
             .when(F.col("difference") != 0, "differs")
             .otherwise(MATCHES)
             .alias("result"),
@@ -55,9 +56,13 @@ def order_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def lines_to_review(reconciled: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders that don't match, one row per line; an order without lines has one row."""
+    """The orders that don't match, one row per line; an order without lines has one row.
+
+    Orders without lines are added after an inner join, which Spark can split on either side.
+    """
     wrong = reconciled.where(F.col("result") != MATCHES)
-    return wrong.join(lines.distinct(), "order_id", "left")
+    with_lines = wrong.join(lines.distinct(), "order_id")
+    return with_lines.unionByName(wrong.where(F.col("result") == NO_LINES), allowMissingColumns=True)
 
 
 def product_sales_by_month(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -32,14 +32,16 @@ def test_reconciliation_names_every_kind_of_difference(spark):
         [line(1, 1, 7, 3, "1.1111", "0.1"), line(1, 1, 7, 3, "1.1111", "0.1"), line(2, 1, 7, -1, "0.0003", "0.1"),
          line(3, 3, 7, 2, "2"), line(4, 9, 7)], LINE
     )
-    got = {r.order_id: (r.line_count, r.line_total, r.difference, r.result)
-           for r in orders.order_reconciliation(headers, lines).collect()}
+    compared = orders.order_reconciliation(headers, lines)
+    got = {r.order_id: (r.line_count, r.line_total, r.difference, r.result) for r in compared.collect()}
     assert got == {
         1: (2, D("2.9997"), D("0.0000"), "matches"),
         2: (0, D("0.0000"), D("0.0000"), "no lines"),
         3: (1, D("4.0000"), D("1.0000"), "differs"),
         9: (1, D("1.0000"), None, "no header"),
     }
+    review = orders.lines_to_review(compared, lines)
+    assert {(r.order_id, r.line_id) for r in review.collect()} == {(2, None), (3, 3), (9, 4)}
 
 
 def test_pairs_count_orders_not_lines(spark):

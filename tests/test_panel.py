@@ -98,10 +98,10 @@ def test_merge_is_order_independent_and_idempotent(spark, keys):
     rows = [(i, c, y, "", "1") for i, (c, y) in enumerate(keys)]
     df = make(spark, rows)
     a, b = df.where(F.col("row_id") % 2 == 0), df.where(F.col("row_id") % 2 == 1)
-    empty = df.limit(0)
-    ab = panel.merge_keep_lowest(panel.merge_keep_lowest(empty, a), b)
-    ba = panel.merge_keep_lowest(panel.merge_keep_lowest(empty, b), a)
-    abb = panel.merge_keep_lowest(ab, b)
+    merge = panel.lowest_row_per_key
+    ab = merge(merge(a).unionByName(b))
+    ba = merge(merge(b).unionByName(a))
+    abb = merge(ab.unionByName(b))
     expected = sorted(r.row_id for r in panel.deduplicate_country_years(df).collect())
     for result in (ab, ba, abb):
         assert sorted(r.row_id for r in result.collect()) == expected
