@@ -12,23 +12,11 @@ from pyspark.sql import functions as F
 
 from tally.sources.tables import REQUIRED, read_table
 
-CHECK_SCHEMA = "table_name string, rule string, column_name string, violations bigint"
 
-
-def _rows(name: str, counts: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
-    """One output row per (rule, column, count column) of a one-row ``counts`` frame."""
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(rule).alias("rule"),
-                F.lit(column).alias("column_name"),
-                F.coalesce(F.col(source), F.lit(0)).cast("bigint").alias("violations"),
-            )
-            for rule, column, source in checks
-        ]
-    )
-    return counts.select(F.inline(rows))
+def _rows(table: str, rule: str, counts: DataFrame) -> DataFrame:
+    """One output row per column of a one-row ``counts`` frame."""
+    violations = counts.unpivot([], counts.columns, "column_name", "violations")
+    return violations.selectExpr(f"'{table}' AS table_name", f"'{rule}' AS rule", "column_name", "violations")
 
 
 def table_checks(name: str, df: DataFrame, required: list[str], key: str | None) -> DataFrame:
@@ -37,13 +25,12 @@ def table_checks(name: str, df: DataFrame, required: list[str], key: str | None)
     Missing values are counted in place, without a shuffle; only the identifier column is grouped to
     find the repeated ones.
     """
-    missing = [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(required)]
-    counts = _rows(name, df.agg(*missing), [("required value missing", c, f"_n{i}") for i, c in enumerate(required)])
+    missing = df.selectExpr(*[f"count_if({c} IS NULL) AS {c}" for c in required])
+    checks = _rows(name, "required value missing", missing)
     if key is None:
-        return counts
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    repeated = per_key.agg(F.sum(F.col("_rows") - 1).alias("_repeated"))
-    return counts.unionByName(_rows(name, repeated, [("identifier repeated", key, "_repeated")]))
+        return checks
+    repeated = df.groupBy(key).count().selectExpr(f"coalesce(sum(count - 1), 0) AS {key}")
+    return checks.union(_rows(name, "identifier repeated", repeated))
 
 
 def differing_copies_check(lines: DataFrame) -> DataFrame:
@@ -67,7 +54,7 @@ def extract_checks(tables: dict[str, DataFrame]) -> DataFrame:
             parts.append(differing_copies_check(df))
     out = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
+        out = out.union(part)
     return out
 
 
