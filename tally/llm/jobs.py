@@ -118,12 +118,9 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is, by byte contexts and by word frequencies of nine tenths of them."""
-    docs = _read(spark, data_dir, "documents")
-    held_out = _id_bucket(10) == 0
-    training = docs.where(~held_out)
-    trie = ppm.fit(training)
-    marked = docs.select("doc_id", "text", held_out.alias("held_out"))
-    return unigrams.with_unigram_scores(marked, training, more={"score": trie.score_texts}).select(
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", (_id_bucket(10) == 0).alias("held_out"))
+    scored = ppm.with_scores(docs, ~F.col("held_out"))
+    return unigrams.with_unigram_scores(scored, docs.where(~F.col("held_out"))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

@@ -3,19 +3,25 @@
 The trie holds which symbols follow each context of up to ``order`` bytes, and how often.  A symbol is
 looked up in the longest known context.  If it never followed there, an escape is paid and the next
 shorter context is asked, without the symbols that the longer one has already ruled out.
+
+A gram is a context with its follower.  :func:`with_scores` never holds all grams in one place: they are
+dealt into buckets by the end of their context, where all the longer contexts meet.  Contexts so frequent
+that their followers are spread over many buckets are few, and their counts go to every bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from tally.sources.snapshots import shared_folder
 
 # A symbol is a byte or the end of a text, which also stands before its first byte.
 END = 256
@@ -25,8 +31,19 @@ SYMBOL_BITS = 9
 NEW = 0.5
 # Texts are taken in slices of so many symbols, whatever their length.
 SLICE = 1 << 18
-# Grams that a task counts before it passes them on.
-COUNTED_GRAMS = 1 << 19
+# Grams that a task gathers before it adds them up.
+COUNTED_GRAMS = 1 << 21
+# Texts are scored in portions of about so many bytes, taken so many rows at a time.
+PORTION_BYTES = 1 << 24
+PORTION_ROWS = 500
+# Buckets of grams: one for so many symbols of text, but not fewer than the second number.
+BUCKET_SYMBOLS = 1 << 25
+LEAST_BUCKETS = 256
+# Contexts of up to so many symbols are spread over buckets when they are frequent in a sample of the
+# texts.  The sample decides how even the buckets are, not what is counted.
+SPREAD_SYMBOLS = 3
+SAMPLE = 0.01
+MOST_SPREAD = 1 << 16
 
 
 class Lookup:
@@ -68,13 +85,13 @@ class Level:
     share: np.ndarray  # probability that the symbol follows
     count: np.ndarray  # how often it did
     contexts: Lookup
-    escape: np.ndarray  # probability that a context's kept followers don't follow
+    escape: np.ndarray  # probability that none of a context's followers follows
     next_whole: np.ndarray  # total of the next shorter context without the followers of this one
     next_escape: np.ndarray
 
 
 class ContextTrie:
-    """The model: for each context length from 0 its kept followers and its contexts.
+    """The model: for each context length from 0 its followers and its contexts.
 
     ``followers[k]`` are ``(grams, n)``: contexts of ``k`` symbols with their follower, packed, and how
     often they occur.  ``contexts[k]`` are ``(keys, escapes)``: the contexts of these grams, and how often
@@ -132,16 +149,18 @@ class ContextTrie:
         result[at[~known]] -= np.log10(SYMBOLS)
         return result
 
-    def score_texts(self, texts: list[str | None]) -> np.ndarray:
-        """log10 probability of each whole text as :func:`normalized`; NULL counts as empty."""
-        return self.score(map(normalized, texts), len(texts))
-
     def score(self, texts: Iterable[bytes], size: int) -> np.ndarray:
         """log10 probability of each of ``size`` whole texts, its end included."""
-        total = np.zeros(size)
-        for keys, bounds, owners in gram_batches(texts, self.order):
-            np.add.at(total, owners, np.add.reduceat(self.log_probabilities(keys), bounds))
-        return total
+        return _totals(texts, size, self.order, self.log_probabilities)
+
+
+def _totals(
+    texts: Iterable[bytes], size: int, order: int, log_probabilities: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    total = np.zeros(size)
+    for keys, bounds, owners in gram_batches(texts, order):
+        np.add.at(total, owners, np.add.reduceat(log_probabilities(keys), bounds))
+    return total
 
 
 def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,57 +212,38 @@ def normalized(text: str | None) -> bytes:
     return b" ".join((text or "").encode().lower().split())
 
 
-def fit(docs: DataFrame, text_col: str = "text", order: int = 6, least_share: float = 2.0**-22) -> ContextTrie:
-    """Learn from every row of ``docs``; a NULL text counts as empty.
+def fit(docs: DataFrame, text_col: str = "text", order: int = 6) -> ContextTrie:
+    """Learn from every row of ``docs``, whose different grams must fit in memory; a NULL text counts as empty.
 
-    Half an occurrence of each follower goes to its context's escapes.  A follower is kept if it makes up
-    at least ``least_share`` of all symbols, so no context length has more than ``1 / least_share`` of
-    them and the model's size is bounded whatever the corpus.  What is not kept counts as escapes
-    altogether.  Without rows, every symbol is equally likely.
+    Without rows, every symbol is equally likely.  :func:`with_scores` scores by the same model, for a
+    corpus of any size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, 0), np.int64)
-        waiting, size = [], 0
         for batch in batches:
-            for keys, _, _ in gram_batches((normalized(t.as_py()) for t in batch["text"]), order):
-                waiting.append(np.stack(np.unique(keys, return_counts=True)))
-                size += waiting[-1].shape[1]
-                if size >= COUNTED_GRAMS:
-                    seen, waiting, size = _added([seen, *waiting]), [], 0
-                if seen.shape[1] >= COUNTED_GRAMS:
-                    yield pa.record_batch({"gram": seen[0], "n": seen[1]})
-                    seen = seen[:, :0]
-        seen = _added([seen, *waiting])
-        yield pa.record_batch({"gram": seen[0], "n": seen[1]})
-
-    longest = (
-        docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram long, n long")
-        .groupBy("gram").agg(F.sum("n").alias("n"))
-    )
-    lengths = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND(F.lit(_mask(k + 1))).alias("gram"))
-        for k in range(order + 1)
-    ]))
-    grams = (
-        longest.select("n", lengths.alias("g")).groupBy("g.length", "g.gram").agg(F.sum("n").alias("n"))
-        .persist(StorageLevel.DISK_ONLY)
-    )
-    least = (grams.where("length = 0").agg(F.sum("n")).first()[0] or 0) * least_share
-    kept = F.col("n") >= least
-    contexts = (
-        grams.groupBy("length", F.shiftrightunsigned("gram", SYMBOL_BITS).alias("key"))
-        .agg(F.sum(F.when(kept, F.lit(NEW)).otherwise(F.col("n"))).alias("n"), F.max("n").alias("most"))
-        .where(F.col("most") >= least).select("length", "key", "n")
-    )
-    followers = grams.where(kept).select("length", "gram", F.col("n") - NEW)
-    trie = ContextTrie(*[_by_length(table, order) for table in (followers, contexts)])
-    grams.unpersist()
-    return trie
+            grams, n = _counted((normalized(t.as_py()) for t in batch["text"]), order)
+            yield pa.record_batch({"gram": grams, "n": n})
+
+    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram long, n long")
+    grams, n = (c.to_numpy() for c in counted.groupBy("gram").agg(F.sum("n")).toArrow().columns)
+    return _trie(grams, n, order)
+
+
+def _counted(texts: Iterable[bytes], order: int) -> np.ndarray:
+    """The different grams of the texts, sorted, and how often each occurs."""
+    seen = np.zeros((2, 0), np.int64)
+    waiting = [np.zeros(0, np.int64)]
+    for keys, _, _ in gram_batches(texts, order):
+        waiting.append(keys)
+        if sum(map(len, waiting)) >= COUNTED_GRAMS:
+            seen = _added([seen, np.stack(np.unique(np.concatenate(waiting), return_counts=True))])
+            waiting = waiting[:1]
+    last = np.stack(np.unique(np.concatenate(waiting), return_counts=True))
+    return _added([seen, last]) if seen.size else last
 
 
 def _added(counts: list[np.ndarray]) -> np.ndarray:
-    """Several counts of sorted grams, each with rows for grams and numbers, as one."""
+    """Several counts of grams, each with rows for grams and numbers, as one that is sorted."""
     grams, n = np.concatenate(counts, axis=1)
     order = np.argsort(grams, kind="stable")
     grams = grams[order]
@@ -251,16 +251,177 @@ def _added(counts: list[np.ndarray]) -> np.ndarray:
     return np.stack([grams[first], np.add.reduceat(n[order], first)]) if len(first) else np.zeros((2, 0), np.int64)
 
 
-def _by_length(table: DataFrame, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    lengths, keys, n = (c.to_numpy() for c in table.toArrow().columns)
-    return [(keys[lengths == k], n[lengths == k]) for k in range(order + 1)]
+def _trie(grams: np.ndarray, n: np.ndarray, order: int, spread: list[np.ndarray] | None = None) -> ContextTrie:
+    """The model of the counted grams; half an occurrence of each follower goes to its context's escapes.
+
+    ``spread`` has, for each context length from 0, the counted followers of contexts of which ``grams``
+    only has a part.
+    """
+    followers, contexts = [], []
+    counts = np.stack([grams, n])
+    for length in range(order, -1, -1):
+        counts = _added([np.stack([counts[0] & _mask(length + 1), counts[1]])])
+        level = counts
+        if spread and length < len(spread):
+            own = ~np.isin(counts[0] >> SYMBOL_BITS, spread[length][0] >> SYMBOL_BITS)
+            level = np.concatenate([counts[:, own], spread[length]], axis=1)
+        keys, different = np.unique(level[0] >> SYMBOL_BITS, return_counts=True)
+        followers.append((level[0], level[1] - NEW))
+        contexts.append((keys, different * NEW))
+    return ContextTrie(followers[::-1], contexts[::-1])
+
+
+def with_scores(docs: DataFrame, training: Column, text_col: str = "text", order: int = 6) -> DataFrame:
+    """``docs`` with ``score``: log10 probability of each whole text, its end included.
+
+    The model learns every gram of the rows where ``training`` holds.  A NULL text counts as empty.
+
+    Each portion of texts asks once for each of its different grams.  A bucket adds up what all portions
+    have counted of its grams and answers each portion with their probabilities.
+    """
+    shared_folder(docs.sparkSession)
+    spread, bits = _spread_contexts(docs, text_col, order)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, rows in enumerate(_portions(batches)):
+            portion = (TaskContext.get().partitionId() << 32) + i
+            learnt = rows["_training"].to_pylist()
+            known, asked = (
+                _counted((normalized(t.as_py()) for t, yes in zip(rows[text_col], learnt) if yes is kind), order)
+                for kind in (True, False)
+            )
+            asked[1] = 0
+            grams, n = _added([known, asked])
+            bucket = _buckets(grams, spread, bits, order)
+            by_bucket = np.argsort(bucket, kind="stable")
+            buckets, starts = np.unique(bucket[by_bucket], return_index=True)
+            parts = np.split(by_bucket, starts[1:])
+            yield pa.record_batch({
+                "portion": pa.array([portion] * (len(parts) + 1), pa.int64()),
+                "bucket": pa.array([*buckets.tolist(), None], pa.int64()),
+                "size": pa.array([*map(len, parts), len(rows)], pa.int64()),
+                "grams": pa.array([*(_squeezed(np.diff(grams[p], prepend=0)) for p in parts), None], pa.binary()),
+                "content": pa.array([*(_squeezed(n[p]) for p in parts), _stored(rows.drop_columns("_training"))], pa.binary()),
+            })
+
+    columns = "portion long, bucket long, size long, grams binary, content binary"
+    marked = docs.withColumn("_training", F.coalesce(training, F.lit(False)))
+    gathered = marked.mapInArrow(gather, columns).checkpoint()
+    asked = gathered.where("bucket IS NOT NULL")
+    shared = _spread_followers(asked, spread)
+
+    def answer(table: pa.Table) -> pa.Table:
+        sizes = table["size"].to_pylist()
+        asked = [_restored(g.as_py(), size).cumsum() for g, size in zip(table["grams"], sizes)]
+        numbers = [_restored(n.as_py(), size) for n, size in zip(table["content"], sizes)]
+        grams, n = _added([np.stack(part) for part in zip(asked, numbers)])
+        near = [
+            counts[:, np.isin(counts[0] >> SYMBOL_BITS, grams >> SYMBOL_BITS & _mask(length))]
+            for length, counts in enumerate(shared)
+        ]
+        logs = _trie(grams[n > 0], n[n > 0], order, near).log_probabilities(grams)
+        found = [pa.compress(logs[np.searchsorted(grams, part)].tobytes(), "zstd", asbytes=True) for part in asked]
+        return table.set_column(table.schema.get_field_index("content"), "content", pa.array(found, pa.binary()))
+
+    def score(table: pa.Table) -> pa.Table:
+        grams, logs = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for bucket, size, part, content in zip(*(table[name] for name in ("bucket", "size", "grams", "content"))):
+            if bucket.is_valid:
+                grams.append(_restored(part.as_buffer(), size.as_py()).cumsum())
+                logs.append(np.frombuffer(pa.decompress(content.as_buffer(), 8 * size.as_py(), "zstd")))
+            else:
+                rows = pa.ipc.open_stream(content.as_buffer()).read_all()
+        places, log = Lookup(np.concatenate(grams)), np.concatenate(logs)
+        texts = (normalized(t.as_py()) for t in rows[text_col])
+        return rows.append_column("score", pa.array(_totals(texts, len(rows), order, lambda keys: log[places.find(keys)])))
+
+    answered = asked.groupBy("bucket").applyInArrow(answer, columns)
+    return answered.union(gathered.where("bucket IS NULL")).groupBy("portion").applyInArrow(
+        score, StructType([*docs.schema.fields, StructField("score", DoubleType())])
+    )
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, size = [], 0
+    for batch in (b.slice(i, PORTION_ROWS) for b in batches for i in range(0, len(b), PORTION_ROWS)):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= PORTION_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _spread_contexts(docs: DataFrame, text_col: str, order: int) -> tuple[list[np.ndarray], int]:
+    """For each length from 0 the contexts to spread over buckets, and the bits of a bucket's number.
+
+    With a context its suffixes are spread, too, as they are at least as frequent.
+    """
+    lengths = range(min(SPREAD_SYMBOLS + 1, order))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, _, _ in gram_batches((normalized(t.as_py()) for t in batch["text"]), order):
+                for length in lengths:
+                    contexts, n = np.unique(keys >> SYMBOL_BITS & _mask(length), return_counts=True)
+                    yield pa.record_batch({"length": np.full(len(n), length), "context": contexts, "n": n})
+
+    sample = docs.select(F.col(text_col).alias("text")).sample(SAMPLE, seed=0)
+    most = (
+        sample.mapInArrow(count, "length long, context long, n long")
+        .groupBy("length", "context").agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "length").limit(MOST_SPREAD).toArrow()
+    )
+    length, context, n = (c.to_numpy() for c in most.columns)
+    total = n.max(initial=0)
+    bits = int(max(LEAST_BUCKETS, total / SAMPLE / BUCKET_SYMBOLS) - 1).bit_length()
+    frequent = n << bits > total
+    return [np.zeros(1, np.int64), *(np.sort(context[frequent & (length == k)]) for k in lengths[1:])], bits
+
+
+def _buckets(grams: np.ndarray, spread: list[np.ndarray], bits: int, order: int) -> np.ndarray:
+    """The bucket of each gram, by the shortest end of its context that isn't spread."""
+    contexts = grams >> SYMBOL_BITS
+    symbols = np.full(len(grams), min(1, order))
+    for length, keys in enumerate(spread[1:], 1):
+        symbols[Lookup(keys).find(contexts & _mask(length)) >= 0] = length + 1
+    ends = contexts & (1 << SYMBOL_BITS * symbols) - 1 | symbols << 60
+    mixed = (ends ^ ends >> 29).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _spread_followers(asked: DataFrame, spread: list[np.ndarray]) -> list[np.ndarray]:
+    """For each context length from 0 the followers of the spread contexts, and how often they occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(zip(*(batch[name].to_pylist() for name in ("grams", "content", "size"))))
+            grams = np.concatenate([np.zeros(0, np.int64), *(_restored(g, size).cumsum() for g, _, size in rows)])
+            n = np.concatenate([np.zeros(0, np.int64), *(_restored(c, size) for _, c, size in rows)])
+            grams, n = grams[n > 0], n[n > 0]
+            for length, keys in enumerate(spread):
+                here = Lookup(keys).find(grams >> SYMBOL_BITS & _mask(length)) >= 0
+                followers, number = _added([np.stack([grams[here] & _mask(length + 1), n[here]])])
+                yield pa.record_batch({"length": np.full(len(number), length), "gram": followers, "n": number})
+
+    counted = asked.mapInArrow(count, "length long, gram long, n long").groupBy("length", "gram").agg(F.sum("n"))
+    length, gram, n = (c.to_numpy() for c in counted.toArrow().columns)
+    return [np.stack([gram[length == k], n[length == k]]) for k in range(len(spread))]
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """Integers, most of them small, in few bytes: all first bytes, then all second ones and so on."""
+    return pa.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def log_probability(text: Column, trie: ContextTrie) -> Column:
-    """log10 probability of each whole text, its end included; a NULL text counts as empty."""
+def _restored(data: bytes | pa.Buffer, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(trie.score_texts(texts))
 
-    return scored(text)
+def _stored(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(rows)
+    return sink.getvalue().to_pybytes()

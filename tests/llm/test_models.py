@@ -67,6 +67,27 @@ def test_known_language_is_more_probable(scored):
     assert ppm.fit(scored[1].where("false")).score([b"ab"], 1)[0] == pytest.approx(-3 * math.log10(257))
 
 
+def test_scores_use_every_gram_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "SAMPLE", 0.5)
+    monkeypatch.setattr(ppm, "PORTION_ROWS", 7)
+    monkeypatch.setattr(ppm, "PORTION_BYTES", 1 << 12)
+    rows = [(i, text) for i, text, _ in made_up_documents()] + [(500, None), (501, ""), (502, "qxj vwk"), (None, "zz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for order in (2, 6):
+        trie = ppm.fit(docs.where("doc_id % 3 != 0"), order=order)
+        found = ppm.with_scores(docs, F.col("doc_id") % 3 != 0, order=order).collect()
+        assert Counter((r.doc_id, r.text) for r in found) == Counter(rows)
+        expected = trie.score([ppm.normalized(r.text) for r in found], len(found))
+        assert [r.score for r in found] == pytest.approx(list(expected))
+
+
+def test_a_rare_passage_is_learnt_from_a_large_corpus(spark):
+    common = spark.range(45_000).selectExpr("id AS doc_id", "repeat('the same words again ', 5) AS text")
+    rare = spark.createDataFrame([(-1, "zebra quux"), (-2, "zebra quux")], "doc_id long, text string")
+    found = ppm.with_scores(common.union(rare), F.col("doc_id") != -2).where("doc_id = -2").first()
+    assert found.score > -8  # its first letter is rare; what follows has been seen once
+
+
 def test_word_scores_match_a_direct_count(scored, monkeypatch):
     monkeypatch.setattr(unigrams, "FREQUENT_WORDS", 20)  # the other words take the join
     docs, training = scored
