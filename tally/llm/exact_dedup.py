@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.relational import join_group_values
-from tally.sources.snapshots import shared_folder
+from tally.sources.snapshots import shared_folder, with_row_keys
 
 # The characters that don't count when texts are compared: space, tab to carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -70,13 +70,15 @@ def duplicate_groups(
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text equals that of the row that stays.
+    """``docs`` with one row of each group of equal texts, by the order of :func:`duplicate_groups`.
 
-    Rows that share an id stay together if one of them stays.
+    Each row is judged by its own text, also where rows share an id or have none.
     """
-    by_id = duplicate_groups(docs, id_col, text_col).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    dropped = by_id.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    rows = with_row_keys(docs)
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "_row")
+    groups = duplicate_groups(rows.select(key.alias("key"), text_col), "key", text_col)
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id._row").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def _named_blocks(texts: DataFrame, block_bytes: int, block_key: Callable[[Column], Column]) -> DataFrame:

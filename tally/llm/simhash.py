@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.components import connected_components
 from tally.operators.relational import join_group_values
-from tally.sources.snapshots import shared_folder
+from tally.sources.snapshots import shared_folder, with_row_keys
 
 BITS = 64
 SEED = 42
@@ -52,13 +52,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id, a NULL id last.
 
-    Rows without an id are kept.  ``options`` go to :func:`near_duplicate_groups`.
+    Each row is judged by its own text, also where rows share an id or have none.  ``options`` go to
+    :func:`near_duplicate_groups`.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    rows = with_row_keys(docs)
+    groups = near_duplicate_groups(rows, "_row", text_col, **options).select(F.col("doc_id").alias("_row"), "component_id")
+    rank = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "_row")
+    members = groups.join(rows.select("_row", rank.alias("rank")), "_row")
+    first = members.groupBy("component_id").agg(F.min("rank").alias("first"))
+    dropped = join_group_values(members, first, ["component_id"]).where(F.col("_row") != F.col("first._row")).select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def simhash(text: str | None, shingle_words: int = 4) -> int:

@@ -61,6 +61,16 @@ def test_duplicates_are_dropped(docs):
     assert {r.doc_id for r in left.collect()} == {2, 5, 6, 8, 10, 11, 12, 14, 15, 16}
 
 
+def test_each_row_is_dropped_by_its_own_text(spark):
+    one, two, three, four = (long_text(seed) for seed in (21, 22, 23, 24))
+    rows = [(1, one), (1, one), (None, two), (None, two), (5, three), (7, three), (7, four)]
+    repeated = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for drop in (exact_dedup.drop_duplicates, simhash.drop_near_duplicates):
+        left = drop(repeated)
+        assert left.columns == repeated.columns
+        assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, one), (None, two), (5, three), (7, four)], key=str)
+
+
 def closure(near):
     label = np.arange(len(near))
     while True:
