@@ -6,8 +6,13 @@ about one alias holds for all of them that no rule names.
 
 from __future__ import annotations
 
+from html import unescape
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tally.llm.components import connected_components
 from tally.operators.relational import join_group_values
@@ -41,18 +46,32 @@ def address_of(url: Column) -> Column:
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(url, target)``: where each page redirects to and which url it calls its canonical one."""
+    """``(url, target)``: where each page redirects to and which url it calls its canonical one.
+
+    Targets are resolved as a browser does, against the page's url and with character references decoded.
+    """
     url = F.col(url_col)
     targets = F.array(*[F.regexp_extract(html_col, pattern, 1) for pattern in (CANONICAL, REFRESH)])
-    site = F.regexp_extract(url, "(?s)^(.*?://[^/?#]*)", 1)
     return (
-        pages.select(url.alias("url"), site.alias("site"), F.explode(targets).alias("target"))
-        .withColumn("target", F.when(F.col("target").startswith("/"), F.concat("site", "target")).otherwise(F.col("target")))
-        .where(F.col("target").contains("://") & F.col("url").contains("://"))
-        .select("url", "target")
+        pages.select(url.alias("url"), F.explode(targets).alias("target"))
+        .where((F.col("target") != "") & F.col("url").contains("://"))
+        .select("url", _resolved("url", "target").alias("target"))
+        .where(F.col("target").contains("://"))
     )
 
 
+@F.pandas_udf(StringType())
+def _resolved(urls: pd.Series, targets: pd.Series) -> pd.Series:
+    return pd.Series([_join(url, unescape(target)) for url, target in zip(urls, targets)], dtype=object)
+
+
+def _join(url: str, target: str) -> str | None:
+    try:
+        return urljoin(url, target)
+    except ValueError:  # a malformed host
+        return None
+
+
 def judge(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``, which replace columns of these names.
 

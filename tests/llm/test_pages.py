@@ -31,6 +31,16 @@ def test_aliases_follow_rules(spark):
     assert [v for *_, v in judged(spark, urls, links)] == ["block", "block", "allow", "block", "allow"]
 
 
+def test_link_targets_are_resolved(spark):
+    targets = {
+        "//other.org/x": "http://other.org/x", "page.html": "http://a.org/d/page.html", "../up": "http://a.org/up",
+        "/r?a=1&amp;b=2": "http://a.org/r?a=1&b=2", "http://[bad": None, "mailto:x": None,
+    }
+    rows = [("http://a.org/d/e?q", f'<link rel="canonical" href="{target}">') for target in targets]
+    found = url_rules.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.target for r in found) == sorted(filter(None, targets.values()))
+
+
 def test_links_of_a_page(spark):
     html = '<LINK href="/x" rel="canonical"><meta http-equiv=refresh content="0; url=http://t.io/y">'
     pages = spark.createDataFrame([("http://s.io/a", html), ("http://s.io/b", None), (None, html)], "url string, html string")
