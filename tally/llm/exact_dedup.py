@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.row_keys import with_row_keys
 from tally.operators.relational import join_group_values
-from tally.sources.snapshots import shared_folder, with_row_keys
+from tally.sources.snapshots import shared_folder
 
 # The characters that don't count when texts are compared: space, tab to carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -75,10 +76,11 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Each row is judged by its own text, also where rows share an id or have none.
     """
     rows = with_row_keys(docs)
-    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "_row")
-    groups = duplicate_groups(rows.select(key.alias("key"), text_col), "key", text_col)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id._row").alias("_row"))
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    doc_id = F.col("row")[id_col]
+    key = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "row_key")
+    groups = duplicate_groups(rows.select(key.alias("key"), F.col("row")[text_col].alias("text")), "key", "text")
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id.row_key").alias("row_key"))
+    return rows.join(dropped, "row_key", "left_anti").select("row.*")
 
 
 def _named_blocks(texts: DataFrame, block_bytes: int, block_key: Callable[[Column], Column]) -> DataFrame:

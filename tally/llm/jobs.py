@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tally.llm import (
     bpe,
+    contamination,
     exact_dedup,
     language,
     main_text,
@@ -125,6 +126,20 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document are passages of test items, and a digest of those items."""
+    found = contamination.contaminated_passages(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all of them."""
     return neighbours.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

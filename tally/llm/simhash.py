@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.components import connected_components
+from tally.llm.row_keys import with_row_keys
 from tally.operators.relational import join_group_values
-from tally.sources.snapshots import shared_folder, with_row_keys
+from tally.sources.snapshots import shared_folder
 
 BITS = 64
 SEED = 42
@@ -58,12 +59,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     :func:`near_duplicate_groups`.
     """
     rows = with_row_keys(docs)
-    groups = near_duplicate_groups(rows, "_row", text_col, **options).select(F.col("doc_id").alias("_row"), "component_id")
-    rank = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "_row")
-    members = groups.join(rows.select("_row", rank.alias("rank")), "_row")
+    texts = rows.select("row_key", F.col("row")[text_col].alias("text"))
+    groups = near_duplicate_groups(texts, "row_key", "text", **options).withColumnRenamed("doc_id", "row_key")
+    doc_id = F.col("row")[id_col]
+    rank = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "row_key")
+    members = groups.join(rows.select("row_key", rank.alias("rank")), "row_key")
     first = members.groupBy("component_id").agg(F.min("rank").alias("first"))
-    dropped = join_group_values(members, first, ["component_id"]).where(F.col("_row") != F.col("first._row")).select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    dropped = join_group_values(members, first, ["component_id"]).where("row_key != first.row_key").select("row_key")
+    return rows.join(dropped, "row_key", "left_anti").select("row.*")
 
 
 def simhash(text: str | None, shingle_words: int = 4) -> int:
