@@ -35,11 +35,6 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_folder(spark), "tally", *parts, uuid.uuid4().hex])
 
 
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """``df`` with a ``_row`` number per row, written once so that every later read finds the same numbers."""
-    return write_snapshot(df.withColumn("_row", F.monotonically_increasing_id()), fresh_folder(df.sparkSession, "rows"))
-
-
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet folder (failing if it exists) and return it read back.
 
