@@ -14,6 +14,7 @@ from tally.llm import (
     exact_dedup,
     language,
     main_text,
+    manifest,
     neighbours,
     packing,
     ppm,
@@ -140,6 +141,23 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document checked against a manifest of the table, after one in seven had its length changed."""
+    docs = _read(spark, data_dir, "documents")
+
+    def digest(n_chars: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    rows = docs.select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("stored"),
+        F.when(_id_bucket(7) == 0, digest(F.col("n_chars") + 1)).alias("tampered"),
+    )
+    checked = manifest.climb(manifest.build(rows, "lang", "doc_id", "stored"), "coalesce(row.tampered, digest)")
+    return checked.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all of them."""
     return neighbours.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
