@@ -153,8 +153,13 @@ def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(_id_bucket(7) == 0, digest(F.col("n_chars") + 1)).alias("tampered"),
     )
     checked = manifest.climb(manifest.build(rows, "lang", "doc_id", "stored"), "coalesce(row.tampered, digest)")
+
+    def hexadecimal(name: str) -> Column:
+        return F.lower(F.hex(name)).alias(name)
+
     return checked.select(
-        "row.doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified"
+        "row.doc_id", hexadecimal("leaf"), hexadecimal("subroot"), hexadecimal("root"),
+        F.sha2(hexadecimal("siblings"), 256).alias("proof_sha256"), hexadecimal("folded_root"), "verified",
     )
 
 

@@ -4,6 +4,8 @@ Rows are the leaves of one tree per group.  Runs of neighbouring nodes are hashe
 level, and the groups' roots in turn form the tree whose root is the manifest's digest.  The levels are
 stored as node rows linked to their parents.  Between two stored heights lie several levels, whose other
 digests a node row holds, so that a recursive query climbs from every leaf to the root in few joins.
+
+Digests are SHA-256, kept as 32 bytes; what is hashed is their hexadecimal text.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from tally.operators.ordered import running_totals
 from tally.operators.relational import join_group_values
@@ -26,14 +28,14 @@ TOP = -1
 SPAN = 256
 # What a node row gets: the digests left and right of its way up, level by level, and the one at its end.
 RISEN = StructType([
-    StructField("path", ArrayType(StructType([StructField("left", StringType()), StructField("right", StringType())]))),
-    StructField("above", StringType()),
+    StructField("path", ArrayType(StructType([StructField("left", BinaryType()), StructField("right", BinaryType())]))),
+    StructField("above", BinaryType()),
 ])
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-    SELECT row, digest AS leaf, CAST(NULL AS STRING) AS subroot, above AS root, parent,
+    SELECT row, digest AS leaf, CAST(NULL AS BINARY) AS subroot, above AS root, parent,
         {others} AS siblings, {start_fold} AS folded_root
     FROM {leaves}
     UNION ALL
@@ -43,8 +45,8 @@ WITH RECURSIVE climb AS (
 )
 SELECT row, leaf, subroot, root, siblings, folded_root, folded_root = root AS verified FROM climb WHERE parent IS NULL
 """
-OTHERS = "array_join(transform(path, s -> s.left || s.right), '')"
-FOLD = "aggregate(path, {}, (digest, s) -> sha2(s.left || digest || s.right, 256))"
+OTHERS = "aggregate(path, X'', (others, s) -> others || s.left || s.right)"
+FOLD = "aggregate(path, {}, (digest, s) -> unhex(sha2(lower(hex(s.left || digest || s.right)), 256)))"
 
 
 @dataclass(frozen=True)
@@ -54,19 +56,19 @@ class Manifest:
     leaves: DataFrame
     nodes: DataFrame
 
-    def root(self) -> str | None:
+    def root(self) -> bytes | None:
         """The digest of the whole dataset; None if it has no rows."""
         last = self.nodes.where("parent IS NULL").select("above").first()
         return last and last[0]
 
 
 def row_digest(*values: Column) -> Column:
-    """A row's digest, in hexadecimal: each value with its length before it, or ``-`` for NULL."""
+    """A row's digest: each value with its length before it, or ``-`` for NULL."""
     parts = []
     for value in values:
         text = value.cast("string")
         parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
-    return F.sha2(F.concat(*parts), 256)
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def build(rows: DataFrame, group_col: str, order_col: str, digest_col: str, run: int = 2, span: int = SPAN) -> Manifest:
@@ -119,7 +121,7 @@ def _heights(nodes: DataFrame, run: int, span: int, folder: str) -> tuple[list[D
         def hashed(table: pa.Table) -> pa.Table:
             table = table.sort_by("position")
             path, above = _risen(table["digest"].to_pylist(), run, span if table["size"][0].as_py() > span else 0)
-            return table.append_column("path", path).append_column("above", pa.repeat(above, len(table)))
+            return table.append_column("path", path).append_column("above", pa.repeat(pa.scalar(above, pa.binary()), len(table)))
 
         risen = nodes.groupBy("tree", F.expr(f"position div {span}").alias("part")).applyInArrow(hashed, schema)
         higher = F.struct(F.col("tree"), F.lit(height + 1).alias("height"), F.expr(f"position div {span}").alias("position"))
@@ -140,7 +142,7 @@ def _heights(nodes: DataFrame, run: int, span: int, folder: str) -> tuple[list[D
             return stored, roots
 
 
-def _risen(digests: list[str], run: int, span: int) -> tuple[pa.Array, str]:
+def _risen(digests: list[bytes], run: int, span: int) -> tuple[pa.Array, bytes]:
     """The path of each of some neighbouring nodes to their common ancestor, and its digest.
 
     They rise until one node remains, or, with a ``span``, as many levels as a full span takes.
@@ -149,13 +151,13 @@ def _risen(digests: list[str], run: int, span: int) -> tuple[pa.Array, str]:
     level, width = digests, span
     while width > 1 if span else len(level) > 1:
         runs = [level[i : i + run] for i in range(0, len(level), run)]
-        lefts.append(["".join(runs[p // run][: p % run]) for p in places])
-        rights.append(["".join(runs[p // run][p % run + 1 :]) for p in places])
+        lefts.append([b"".join(runs[p // run][: p % run]) for p in places])
+        rights.append([b"".join(runs[p // run][p % run + 1 :]) for p in places])
         places = [p // run for p in places]
-        level = [sha256("".join(r).encode()).hexdigest() for r in runs]
+        level = [sha256(b"".join(r).hex().encode()).digest() for r in runs]
         width //= run
     left, right = ([d for path in zip(*sides) for d in path] for sides in (lefts, rights))
-    steps = pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(right, pa.string())], ["left", "right"])
+    steps = pa.StructArray.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["left", "right"])
     offsets = pa.array(range(0, len(digests) * len(lefts) + 1, len(lefts)) if lefts else [0] * (len(digests) + 1), pa.int32())
     return pa.ListArray.from_arrays(offsets, steps), level[0]
 

@@ -57,11 +57,12 @@ def test_climb_equals_a_plain_tree(spark, sizes, run, span):
     )
     tree_rows = manifest.build(digests, "g", "k", "node", run, span)
     found = manifest.climb(tree_rows, "row.tree").collect()
-    assert sorted((r.leaf, r.subroot, r.root, r.siblings, r.folded_root, r.verified) for r in found) == expected(rows, run)
+    results = [(*(d.hex() for d in (r.leaf, r.subroot, r.root, r.siblings, r.folded_root)), r.verified) for r in found]
+    assert sorted(results) == expected(rows, run)
     assert tree_rows.root() == found[0].root
 
 
 def test_no_rows(spark):
-    rows = spark.createDataFrame([], "k long, g string, digest string")
+    rows = spark.createDataFrame([], "k long, g string, digest binary")
     empty = manifest.build(rows, "g", "k", "digest")
     assert manifest.climb(empty).collect() == [] and empty.root() is None
