@@ -14,11 +14,11 @@ from tally.llm import (
     exact_dedup,
     language,
     main_text,
-    manifest,
     neighbours,
     packing,
     ppm,
     simhash,
+    spelling,
     unigrams,
     url_rules,
     word_pieces,
@@ -141,26 +141,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document checked against a manifest of the table, after one in seven had its length changed."""
-    docs = _read(spark, data_dir, "documents")
-
-    def digest(n_chars: Column) -> Column:
-        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
-
-    rows = docs.select(
-        "doc_id", "lang", digest(F.col("n_chars")).alias("stored"),
-        F.when(_id_bucket(7) == 0, digest(F.col("n_chars") + 1)).alias("tampered"),
-    )
-    checked = manifest.climb(manifest.build(rows, "lang", "doc_id", "stored"), "coalesce(row.tampered, digest)")
-
-    def hexadecimal(name: str) -> Column:
-        return F.lower(F.hex(name)).alias(name)
-
-    return checked.select(
-        "row.doc_id", hexadecimal("leaf"), hexadecimal("subroot"), hexadecimal("root"),
-        F.sha2(hexadecimal("siblings"), 256).alias("proof_sha256"), hexadecimal("folded_root"), "verified",
-    )
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent words of all documents, rare spellings led back to common ones."""
+    return spelling.variant_groups(spelling.word_counts(_read(spark, data_dir, "documents")))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
