@@ -14,7 +14,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.plans import extracts, orders, panel, production, products, purchasing, reviews, salary_model, sales, staff, survey
+from tally.plans import (
+    extracts,
+    orders,
+    panel,
+    production,
+    products,
+    purchasing,
+    reviews,
+    salary_model,
+    sales,
+    staff,
+    survey,
+    trend_bootstrap,
+)
 from tally.sources.snapshots import BatchTable, PartTable, fresh_folder, resume_or_write, state_of
 from tally.sources.tables import SCHEMAS, Tables, read_table, table_path
 
@@ -546,5 +559,12 @@ def experience_salary_trend_band(
     return survey.experience_salary_trend_band(_survey(spark, data_dir), level, points)
 
 
+def salary_trend_bootstrap_band(
+    spark: SparkSession, data_dir: str, level: float = 0.95, points: int = 100, resamples: int = 1000
+) -> DataFrame:
+    """The salary trend with a band from resampled answers, which holds where salaries scatter unevenly."""
+    return trend_bootstrap.salary_trend_bootstrap_band(_survey(spark, data_dir), level, points, resamples)
+
+
 def experience_range_label(spark: SparkSession, data_dir: str, low: float = 10.0, high: float = 50.0) -> DataFrame:
     return survey.experience_range_label(_survey(spark, data_dir), low, high)
