@@ -280,6 +280,24 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_retention(Tables(spark, data_dir).sales_order)
 
 
+def customer_lifetimes(spark: SparkSession, data_dir: str, inactive_days: int = 365) -> DataFrame:
+    return orders.customer_lifetimes(Tables(spark, data_dir).sales_order, inactive_days)
+
+
+def sales_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.sales_with_subtotals(t.sales_order, t.sales_order_line, t.product)
+
+
+def basket_suggestions(spark: SparkSession, data_dir: str, orders_per_set: int = 500) -> DataFrame:
+    return orders.basket_suggestions(Tables(spark, data_dir).sales_order_line, orders_per_set)
+
+
+def quota_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.quota_progress(t.sales_order, t.employee)
+
+
 # --- staff ------------------------------------------------------------------------------------
 
 
@@ -322,6 +340,10 @@ def department_staff_by_year(spark: SparkSession, data_dir: str, last_year: int
     return staff.department_staff_by_year(Tables(spark, data_dir).employee, last_year)
 
 
+def employment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.employment_periods(Tables(spark, data_dir).employee)
+
+
 # --- production and reviews -------------------------------------------------------------------
 
 

@@ -20,3 +20,13 @@ def in_year(date_col: Column, year: int | Column) -> Column:
 def names_of(person, id_col: str = "business_entity_id"):
     """The person columns a report joins to: the id and the stored first and last names."""
     return person.select(F.col("business_entity_id").alias(id_col), "first_name", "last_name")
+
+
+def latest_entries(history: Column, day: Column, date_field: str, value_field: str) -> Column:
+    """Of a dated list, the entries in force on ``day``: those of the latest date up to it.
+
+    Entries lacking their date or value are left out.  Without an entry by then the list is empty.
+    """
+    past = F.filter(history, lambda e: (e[date_field] <= day) & e[value_field].isNotNull())
+    latest = F.array_max(F.transform(past, lambda e: e[date_field]))
+    return F.filter(past, lambda e: e[date_field] == latest)

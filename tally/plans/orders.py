@@ -7,22 +7,29 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.sources.snapshots import shared_folder
+
 MATCHES = "matches"
 NO_LINES = "no lines"
 
 
-def net_sales() -> Column:
-    """Sum of ``order_qty * unit_price * (1 - unit_price_discount)``, exact until the last rounding.
+def line_amount() -> Column:
+    """``order_qty * unit_price * (1 - unit_price_discount)`` in ten-thousandths of the money unit.
 
-    The terms are summed in ten-thousandths of the money unit, so four places hold every digit.  The
-    total is rounded half away from zero to four places.
+    So four places hold every digit.
     """
     paid_share = ((1 - F.col("unit_price_discount")) * 10000).cast("decimal(23,0)")
-    amount = F.col("order_qty").cast("decimal(10,0)") * F.col("unit_price") * paid_share
-    return (F.round(F.sum(amount), 0) * F.lit(Decimal("0.0001"))).cast("decimal(38,4)")
+    return F.col("order_qty").cast("decimal(10,0)") * F.col("unit_price") * paid_share
+
+
+def net_sales(amount: Column | None = None) -> Column:
+    """Sum of line amounts, rounded half away from zero to four places of the money unit."""
+    total = F.sum(line_amount() if amount is None else amount)
+    return (F.round(total, 0) * F.lit(Decimal("0.0001"))).cast("decimal(38,4)")
 
 
 def order_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -151,3 +158,92 @@ def customer_retention(orders: DataFrame) -> DataFrame:
         (customers / size).alias("active_share"),
         F.coalesce(found["sales"], F.lit(0)).cast("decimal(38,4)").alias("total_sales"),
     )
+
+
+def customer_lifetimes(orders: DataFrame, inactive_days: int = 365) -> DataFrame:
+    """Share of customers still ordering after so many days (Kaplan-Meier), one row per day with a loss.
+
+    A customer without an order in the last ``inactive_days`` of the table is lost after their last
+    order.  All others have stayed so far: they count among those at risk, but never as lost.  The
+    windows run over one row per number of days, so over a few thousand rows at most.
+    """
+    known = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    latest = orders.select(F.max("order_date")).scalar()
+    stays = (
+        known.groupBy("customer_id")
+        .agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+        .withColumn("is_lost", F.datediff(latest, "last") > inactive_days)
+        .withColumn("days", F.datediff(F.when(F.col("is_lost"), F.col("last")).otherwise(latest), "first"))
+    )
+    by_days = stays.groupBy("days").agg(F.count(F.lit(1)).alias("customers"), F.count_if("is_lost").alias("lost"))
+    at_risk = by_days.withColumn("at_risk", F.sum("customers").over(Window.orderBy(F.col("days").desc())))
+    staying = F.product(1 - F.col("lost") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.where(F.col("lost") > 0).select("days", "at_risk", "lost", staying.alias("share_staying"))
+
+
+def sales_with_subtotals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, orders and distinct customers by territory, category and month, with every subtotal.
+
+    ``all_...`` marks the columns that a row adds up over, so an unknown territory isn't taken for a total.
+    Lines are reduced to one row per order and category before the subtotals multiply them.
+    """
+    sold = lines.select(
+        "line_id", "order_id", "product_id", "order_qty", "unit_price", "unit_price_discount"
+    ).distinct()
+    headers = orders.select(
+        "order_id", "customer_id", "territory_id", F.trunc("order_date", "month").alias("sales_month")
+    )
+    by_category = (
+        sold.join(products.select("product_id", "category_id"), "product_id", "left")
+        .groupBy("order_id", "category_id")
+        .agg(F.sum(line_amount()).alias("_amount"))
+    )
+    keys = {"territory_id": "all_territories", "category_id": "all_categories", "sales_month": "all_months"}
+    return (
+        by_category.join(headers, "order_id")
+        .cube(*keys)
+        .agg(
+            *[(F.grouping(key) == 1).alias(total) for key, total in keys.items()],
+            F.count_distinct("order_id").alias("order_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            net_sales(F.col("_amount")).alias("net_sales"),
+        )
+    )
+
+
+def basket_suggestions(lines: DataFrame, orders_per_set: int = 500) -> DataFrame:
+    """For a basket of two or more products, a further one that is often in the same order.
+
+    A set of products counts if at least one order in ``orders_per_set`` contains it.  A frequent-pattern
+    tree finds the sets without pairing up the products of an order.  Every part of a frequent set is
+    frequent too, so the orders that contain only the basket are found among the sets.
+    """
+    baskets = lines.select("order_id", "product_id").distinct().groupBy("order_id").agg(
+        F.collect_list("product_id").alias("items")
+    )
+    shared_folder(lines.sparkSession)  # the checkpoints need it
+    baskets = baskets.checkpoint()
+    n = baskets.count()
+    needed = max(-(-n // orders_per_set), 1)
+    # Half an order below the bound, so that rounding can't move it.
+    model = FPGrowth(minSupport=(needed - 0.5) / max(n, 1)).fit(baskets.select("items"))
+    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders")).checkpoint()
+    rules = (
+        sets.where(F.size("items") >= 3)
+        .select("items", F.col("orders").alias("orders_with_all"), F.explode("items").alias("suggested_product"))
+        .withColumn("basket", F.array_remove("items", F.col("suggested_product")))
+    )
+    return (
+        rules.join(sets.select(F.col("items").alias("basket"), F.col("orders").alias("_basket")), "basket")
+        .join(
+            sets.where(F.size("items") == 1).select(
+                F.col("items")[0].alias("suggested_product"), F.col("orders").alias("_product")
+            ),
+            "suggested_product",
+        )
+        .withColumn("confidence", F.col("orders_with_all") / F.col("_basket"))
+        .select(
+            "basket", "suggested_product", "orders_with_all", "confidence",
+            (F.col("confidence") * n / F.col("_product")).alias("lift"),
+        )
+    )

@@ -54,3 +54,28 @@ SELECT CAST(g.c AS INT) AS cohort_year, CAST(g.y AS INT) AS order_year, g.n AS c
 FROM grid g LEFT JOIN o ON o.c = g.c AND o.y = g.y
 GROUP BY g.c, g.y, g.n
 """
+
+CUSTOMER_LIFETIMES = """
+WITH c AS (SELECT customer_id, min(order_date) AS a, max(order_date) AS b FROM sales_order GROUP BY 1),
+e AS (SELECT max(order_date) AS e FROM sales_order),
+s AS (SELECT e - b > 365 AS gone, CASE WHEN e - b > 365 THEN b - a ELSE e - a END AS days FROM c, e),
+d AS (SELECT days, count(*) AS lost FROM s WHERE gone GROUP BY 1),
+r AS (SELECT d.days, (SELECT count(*) FROM s WHERE s.days >= d.days) AS at_risk, lost FROM d)
+SELECT CAST(days AS INT) AS days, at_risk, lost,
+       (SELECT product(1 - q.lost / q.at_risk) FROM r q WHERE q.days <= r.days) AS share_staying
+FROM r
+"""
+
+SALES_WITH_SUBTOTALS = """
+WITH l AS (
+  SELECT DISTINCT line_id, order_id, product_id, order_qty, unit_price, unit_price_discount FROM sales_order_line),
+j AS (
+  SELECT o.territory_id, p.category_id, CAST(date_trunc('month', o.order_date) AS DATE) AS sales_month, o.order_id,
+         o.customer_id, CAST(order_qty * unit_price AS DECIMAL(28,4)) * CAST(1 - unit_price_discount AS DECIMAL(10,4)) AS v
+  FROM l JOIN sales_order o ON o.order_id = l.order_id LEFT JOIN product p ON p.product_id = l.product_id)
+SELECT territory_id, category_id, sales_month, grouping(territory_id) = 1 AS all_territories,
+       grouping(category_id) = 1 AS all_categories, grouping(sales_month) = 1 AS all_months,
+       count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customer_count,
+       CAST(round(sum(v), 4) AS DECIMAL(38,4)) AS net_sales
+FROM j GROUP BY CUBE (territory_id, category_id, sales_month)
+"""

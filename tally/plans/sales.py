@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.operators.relational import above_global_mean, not_in
-from tally.plans.common import names_of
+from tally.operators.relational import above_global_mean, join_group_values, not_in
+from tally.plans.common import latest_entries, names_of
 
 
 def customers_without_orders(customer_account: DataFrame, sales_order: DataFrame, person: DataFrame) -> DataFrame:
@@ -104,6 +104,44 @@ def sales_vs_quota(sales_order: DataFrame, employee: DataFrame) -> DataFrame:
     )
 
 
+def quota_progress(sales_order: DataFrame, employee: DataFrame) -> DataFrame:
+    """Every salesperson's order with the quota and pay rate then in force, and the sales made towards it.
+
+    Quotas of one date are added up, rates of one date averaged.  Orders are first summed per salesperson
+    and day, so the running total only orders days, however many orders one salesperson took.
+    """
+    handled = sales_order.where(F.col("salesperson_id").isNotNull()).select(
+        "order_id", "salesperson_id", "order_date", "subtotal"
+    )
+    days = handled.groupBy("salesperson_id", "order_date").agg(F.sum("subtotal").alias("_sales"))
+    histories = employee.select(F.col("business_entity_id").alias("salesperson_id"), "quota_history", "pay_history")
+    day, quotas, rates = F.col("order_date"), F.col("_quotas"), F.col("_rates")
+
+    def total(entries: Column, field: str) -> Column:
+        zero = F.lit(0).cast("decimal(38,4)")
+        return F.aggregate(entries, zero, lambda acc, e: (acc + e[field]).cast("decimal(38,4)"))
+
+    towards = Window.partitionBy("salesperson_id", "quota_date").orderBy("order_date")
+    progress = (
+        join_group_values(days, histories, ["salesperson_id"], "left")
+        .withColumn("_quotas", latest_entries(F.col("quota_history"), day, "quota_date", "sales_quota"))
+        .withColumn("_rates", latest_entries(F.col("pay_history"), day, "rate_change_date", "rate"))
+        .withColumn("quota_date", F.get(quotas, F.lit(0))["quota_date"])
+        .select(
+            "salesperson_id",
+            "order_date",
+            "quota_date",
+            F.when(F.size(quotas) > 0, total(quotas, "sales_quota")).alias("sales_quota"),
+            F.when(F.col("quota_date").isNotNull(), F.sum("_sales").over(towards).cast("decimal(38,4)"))
+            .alias("sales_so_far"),
+            F.when(F.size(rates) > 0, total(rates, "rate").cast("double") / F.size(rates)).alias("rate"),
+        )
+    )
+    return join_group_values(handled, progress, ["salesperson_id", "order_date"]).select(
+        "order_id", "salesperson_id", "order_date", "quota_date", "sales_quota", "sales_so_far", "rate"
+    )
+
+
 def territory_yearly_sales(sales_order: DataFrame, territory: DataFrame) -> DataFrame:
     """Yearly sales per territory, and one total per territory group.
 

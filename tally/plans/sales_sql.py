@@ -73,3 +73,21 @@ UNION ALL
 SELECT CAST(y AS INTEGER), g, NULL, NULL, true, CAST(sum(v) AS DECIMAL(38,4)), CAST(sum(w) AS DECIMAL(38,4))
 FROM o GROUP BY y, g
 """
+
+QUOTA_PROGRESS = """
+WITH q AS (
+  SELECT id, h.quota_date AS day, CAST(sum(h.sales_quota) AS DECIMAL(38,4)) AS quota
+  FROM (SELECT business_entity_id AS id, unnest(quota_history) AS h FROM employee)
+  WHERE h.quota_date IS NOT NULL AND h.sales_quota IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT id, h.rate_change_date AS day, avg(h.rate) AS rate
+  FROM (SELECT business_entity_id AS id, unnest(pay_history) AS h FROM employee)
+  WHERE h.rate_change_date IS NOT NULL AND h.rate IS NOT NULL GROUP BY ALL)
+SELECT o.order_id, o.salesperson_id, o.order_date, q.day AS quota_date, q.quota AS sales_quota,
+       CASE WHEN q.day IS NOT NULL THEN CAST(
+         sum(o.subtotal) OVER (PARTITION BY o.salesperson_id, q.day ORDER BY o.order_date) AS DECIMAL(38,4)) END AS sales_so_far,
+       r.rate
+FROM (SELECT * FROM sales_order WHERE salesperson_id IS NOT NULL) o
+ASOF LEFT JOIN q ON q.id = o.salesperson_id AND q.day <= o.order_date
+ASOF LEFT JOIN r ON r.id = o.salesperson_id AND r.day <= o.order_date
+"""

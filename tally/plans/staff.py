@@ -7,9 +7,10 @@ employees aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.operators.relational import join_group_values
 from tally.plans.common import in_year, names_of
 
 
@@ -96,7 +97,8 @@ def employees_above_department_avg_pay(employee: DataFrame, person: DataFrame) -
     )
     sums = combos.groupBy("department_id").agg(F.sum("rate").alias("_t"), F.count("rate").alias("_n"))
     means = with_exact_rounded_mean(sums, "_t", "_n", "avg_dep_salary").drop("_t", "_n")
-    above = combos.join(means, "department_id").where(F.col("rate") > F.col("avg_dep_salary"))
+    known = combos.where(F.col("department_id").isNotNull())
+    above = join_group_values(known, means, ["department_id"]).where(F.col("rate") > F.col("avg_dep_salary"))
     return (
         _named(above, person)
         .select("employee_id", "first_name", "last_name", "rate", "avg_dep_salary", "department_id")
@@ -171,3 +173,42 @@ def department_staff_by_year(employee: DataFrame, last_year: int = 2014) -> Data
             F.avg("rate").alias("mean_rate"),
         )
     )
+
+
+def employment_periods(employee: DataFrame) -> DataFrame:
+    """Unbroken periods of employment: department entries that overlap or follow on the next day are one.
+
+    Entries without a start, or ending before it, are left out.  Dates are compared as day numbers, an
+    open end being later than any day.  All windows are over one employee's own entries.
+    """
+    open_end = 2**31 - 1
+    entries = (
+        employee.select(F.col("business_entity_id").alias("employee_id"), F.explode("department_history").alias("d"))
+        .select(
+            "employee_id",
+            F.col("d.department_id").alias("department_id"),
+            F.unix_date("d.start_date").alias("first_day"),
+            F.coalesce(F.unix_date("d.end_date"), F.lit(open_end)).alias("last_day"),
+        )
+        .where(F.col("first_day") <= F.col("last_day"))
+    )
+    in_order = Window.partitionBy("employee_id").orderBy("first_day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.col("first_day") - 1 > F.max("last_day").over(earlier)
+    periods = (
+        entries.withColumn("starts", F.coalesce(gap, F.lit(True)).cast("int"))
+        .withColumn("period", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("employee_id", "period")
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.count_distinct("department_id").alias("departments"),
+        )
+    )
+    return periods.select(
+        "employee_id",
+        F.date_from_unix_date("first_day").alias("start_date"),
+        F.when(F.col("last_day") < open_end, F.date_from_unix_date("last_day")).alias("end_date"),
+        "departments",
+        (F.col("first_day") - 1 - F.lag("last_day").over(in_order)).alias("gap_days"),
+    )

@@ -83,3 +83,20 @@ SELECT CAST(year(s.day) AS INT) AS year, s.department_id, min(s.department_name)
 FROM s LEFT JOIN r ON r.day = s.day AND r.id = s.id
 GROUP BY s.day, s.department_id
 """
+
+EMPLOYMENT_PERIODS = """
+WITH d AS (
+  SELECT id, h.department_id AS dep, h.start_date AS a, coalesce(h.end_date, DATE '9999-12-30') AS b
+  FROM (SELECT business_entity_id AS id, unnest(department_history) AS h FROM employee)
+  WHERE h.start_date IS NOT NULL AND (h.end_date IS NULL OR h.end_date >= h.start_date)),
+starts AS (
+  SELECT DISTINCT id, a FROM d
+  WHERE NOT EXISTS (SELECT 1 FROM d e WHERE e.id = d.id AND e.a < d.a AND e.b >= d.a - 1)),
+spans AS (SELECT id, a AS s, lead(a) OVER (PARTITION BY id ORDER BY a) AS next FROM starts),
+p AS (
+  SELECT d.id, s, max(b) AS b, count(DISTINCT dep) AS departments
+  FROM d JOIN spans ON spans.id = d.id AND d.a >= s AND (next IS NULL OR d.a < next) GROUP BY 1, 2)
+SELECT id AS employee_id, s AS start_date, CASE WHEN b < DATE '9999-12-30' THEN b END AS end_date, departments,
+       CAST(s - lag(b) OVER (PARTITION BY id ORDER BY s) - 1 AS INT) AS gap_days
+FROM p
+"""
