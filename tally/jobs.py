@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.deliveries import delivery_changes
 from tally.plans import (
     extracts,
     orders,
@@ -28,7 +29,7 @@ from tally.plans import (
     survey,
     trend_bootstrap,
 )
-from tally.sources.snapshots import BatchTable, PartTable, fresh_folder, resume_or_write, state_of
+from tally.sources.snapshots import BatchTable, PartTable, fresh_folder, resume_or_write, state_of, write_snapshot
 from tally.sources.tables import SCHEMAS, Tables, read_table, table_path
 
 log = logging.getLogger("tally.jobs")
@@ -280,6 +281,20 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_retention(Tables(spark, data_dir).sales_order)
 
 
+def write_order_changes(
+    spark: SparkSession, old: DataFrame, new: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Write what changed between two deliveries of the order headers to a new folder, and return it.
+
+    ``apply_changes`` brings a table that holds the old delivery up to date from that folder.
+    """
+    path = out_dir or fresh_folder(spark, "order_changes")
+    changes = write_snapshot(delivery_changes(old, new, "order_id"), path)
+    found = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    log.info("order changes: %s; written to %s", found, path)
+    return changes
+
+
 def customer_lifetimes(spark: SparkSession, data_dir: str, inactive_days: int = 365) -> DataFrame:
     return orders.customer_lifetimes(Tables(spark, data_dir).sales_order, inactive_days)
 

@@ -1,5 +1,6 @@
 """Reusable relational patterns shared by the jobs in ``tally.plans``."""
 
+from tally.operators.deliveries import apply_changes, delivery_changes
 from tally.operators.ordered import (
     approx_quantiles,
     beyond_whiskers,
@@ -24,10 +25,12 @@ from tally.operators.relational import (
 __all__ = [
     "above_global_mean",
     "above_group_mean",
+    "apply_changes",
     "approx_quantiles",
     "beyond_whiskers",
     "box_whiskers",
     "delete_by_key",
+    "delivery_changes",
     "exact_quantiles",
     "keep_lowest_per_key",
     "not_in",

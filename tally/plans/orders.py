@@ -218,9 +218,8 @@ def basket_suggestions(lines: DataFrame, orders_per_set: int = 500) -> DataFrame
     tree finds the sets without pairing up the products of an order.  Every part of a frequent set is
     frequent too, so the orders that contain only the basket are found among the sets.
     """
-    baskets = lines.select("order_id", "product_id").distinct().groupBy("order_id").agg(
-        F.collect_list("product_id").alias("items")
-    )
+    contents = lines.where(F.col("order_id").isNotNull()).select("order_id", "product_id").distinct()
+    baskets = contents.groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
     shared_folder(lines.sparkSession)  # the checkpoints need it
     baskets = baskets.checkpoint()
     n = baskets.count()

@@ -79,3 +79,22 @@ SELECT territory_id, category_id, sales_month, grouping(territory_id) = 1 AS all
        CAST(round(sum(v), 4) AS DECIMAL(38,4)) AS net_sales
 FROM j GROUP BY CUBE (territory_id, category_id, sales_month)
 """
+
+BASKET_SUGGESTIONS = """
+WITH RECURSIVE b AS (SELECT DISTINCT order_id, product_id AS p FROM sales_order_line WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM sales_order_line),
+f AS (SELECT order_id, p FROM b, n QUALIFY count(*) OVER (PARTITION BY p) * 500 >= max(n) OVER ()),
+found(items, last, order_id) AS (
+  SELECT [p], p, order_id FROM f
+  UNION ALL
+  SELECT items, last, order_id FROM (
+    SELECT list_append(s.items, f.p) AS items, f.p AS last, f.order_id
+    FROM found s JOIN f ON f.order_id = s.order_id AND f.p > s.last)
+  QUALIFY count(*) OVER (PARTITION BY items) * 500 >= (SELECT n FROM n)),
+sets AS (SELECT items, count(*) AS c FROM found GROUP BY 1),
+rules AS (
+  SELECT list_filter(items, lambda i: i <> p) AS basket, p, c FROM (SELECT items, c, unnest(items) AS p FROM sets WHERE len(items) >= 3))
+SELECT r.basket, r.p AS suggested_product, r.c AS orders_with_all, r.c / s.c AS confidence,
+       r.c / s.c * (SELECT n FROM n) / o.c AS lift
+FROM rules r JOIN sets s ON s.items = r.basket JOIN sets o ON o.items = [r.p]
+"""
