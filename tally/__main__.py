@@ -10,8 +10,8 @@ to ``--out`` (a new folder) or prints its first rows.  ``--param`` overrides a r
 settings (master, memory, the shared ``spark.checkpoint.dir``) come from ``spark-submit`` or
 ``spark-defaults.conf``.
 
-``stream`` keeps one of the running totals (``product_quantity_totals`` or
-``salesperson_sales_totals``) over the Parquet files arriving under SOURCE: once over what is there
+``stream`` keeps one of the running totals (``product_quantity_totals``, ``salesperson_sales_totals`` or
+``territory_daily_sales``) over the Parquet files arriving under SOURCE: once over what is there
 (default), or continuously.  ``compact`` writes the current totals as one snapshot.
 """
 
@@ -26,9 +26,12 @@ import typing
 from pyspark.sql import SparkSession
 
 from tally import batch, jobs, streaming
-from tally.plans import orders, panel, production, products, purchasing, reviews, sales, staff, survey
+from tally.plans import orders, panel, persons, production, products, purchasing, reviews, sales, staff, survey
 
-PLAN_MODULES = [products, purchasing, sales, orders, staff, production, reviews, panel, survey]
+PLAN_MODULES = [products, purchasing, sales, orders, persons, staff, production, reviews, panel, survey]
+
+# Functions of the jobs module that take DataFrames, not a data folder.
+STEPS = ("upsert_panel_batches", "renew_product_sales", "write_order_changes")
 
 
 def describe(name: str, fn) -> str:
@@ -44,7 +47,7 @@ def catalogue() -> dict:
     found = {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == "tally.jobs" and not name.startswith("_") and name not in ("upsert_panel_batches", "renew_product_sales")
+        if fn.__module__ == "tally.jobs" and not name.startswith("_") and name not in STEPS
     }
     found["business_report_batch"] = batch.business_report_batch
     found["reporting_tables_load"] = batch.reporting_tables_load
@@ -55,6 +58,7 @@ def catalogue() -> dict:
 STREAMS = {
     "product_quantity_totals": (streaming.start_product_quantity_totals, ["product_id"]),
     "salesperson_sales_totals": (streaming.start_salesperson_sales_totals, ["salesperson_id", "order_year"]),
+    "territory_daily_sales": (streaming.start_territory_daily_sales, ["order_date", "territory_id"]),
 }
 
 

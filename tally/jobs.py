@@ -19,6 +19,7 @@ from tally.plans import (
     extracts,
     orders,
     panel,
+    persons,
     production,
     products,
     purchasing,
@@ -313,6 +314,11 @@ def quota_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.quota_progress(t.sales_order, t.employee)
 
 
+def persons_entered_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    entries = Tables(spark, data_dir).person.withColumnRenamed("business_entity_id", "entry_id")
+    return persons.persons_entered_twice(entries)
+
+
 # --- staff ------------------------------------------------------------------------------------
 
 

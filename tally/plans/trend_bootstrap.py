@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tally.sources.snapshots import shared_folder
 
-VALUES_PER_BUCKET = 10_000
+VALUES_PER_BUCKET = 5_000
 CELLS_AT_ONCE = 2_000_000
 SEED = 20
 SUMS = "resample int, bucket int, first_x double, last_x double, n double, sx double, sy double, sxx double, sxy double"
@@ -89,7 +89,9 @@ def _lines(values: DataFrame, facts, resamples: int) -> DataFrame:
     for r in dealt.groupBy("bucket").agg(F.sum("answers").alias("answers")).toLocalIterator():
         sizes[r["bucket"] + 1] = r["answers"]
     x_centre, y_centre = (facts["x_min"] + facts["x_max"]) / 2, (facts["y_min"] + facts["y_max"]) / 2
-    sums = dealt.groupBy("bucket").applyInPandas(_bucket_sums(np.cumsum(sizes), resamples, x_centre, y_centre), SUMS)
+    # A bucket is little data but much work, so Spark must not merge small partitions here.
+    spread = dealt.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
+    sums = spread.groupBy("bucket").applyInPandas(_bucket_sums(np.cumsum(sizes), resamples, x_centre, y_centre), SUMS)
 
     def total(name: str) -> Column:
         return F.aggregate("parts", F.lit(0.0), lambda acc, p: acc + p[name])

@@ -1,5 +1,6 @@
 """Incremental jobs over files that keep arriving (Structured Streaming)."""
 
+from tally.streaming.territory_sales import start_territory_daily_sales, territory_daily_sales
 from tally.streaming.totals import (
     compact_totals,
     current_totals,
@@ -16,4 +17,6 @@ __all__ = [
     "salesperson_sales_totals",
     "start_product_quantity_totals",
     "start_salesperson_sales_totals",
+    "start_territory_daily_sales",
+    "territory_daily_sales",
 ]

@@ -45,7 +45,7 @@ def salesperson_sales_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def _delta_writer(table_dir: str):
+def delta_writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         name = f"batch={batch_id:09d}"
         if path_exists(batch.sparkSession, f"{table_dir.rstrip('/')}/{name}/_SUCCESS"):
@@ -64,7 +64,7 @@ def _start(totals: DataFrame, table_dir: str, checkpoint_dir: str, available_now
     totals.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_delta_writer(table_dir))
+        .foreachBatch(delta_writer(table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
