@@ -30,7 +30,14 @@ from tally.plans import (
     survey,
     trend_bootstrap,
 )
-from tally.sources.snapshots import BatchTable, PartTable, fresh_folder, resume_or_write, state_of, write_snapshot
+from tally.sources.snapshots import (
+    committed_children,
+    fresh_folder,
+    path_exists,
+    resume_or_write,
+    state_of,
+    write_snapshot,
+)
 from tally.sources.tables import SCHEMAS, Tables, read_table, table_path
 
 log = logging.getLogger("tally.jobs")
@@ -241,37 +248,46 @@ def order_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
     return compared
 
 
-def product_sales_by_month(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Write the monthly sales per product to ``table`` (a new folder if not given) and return them."""
+def product_sales_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monthly sales per product to a new folder, one part per month, and return them."""
     t = Tables(spark, data_dir)
-    return renew_product_sales(spark, table or fresh_folder(spark, "product_sales_by_month"), t.sales_order, t.sales_order_line)
+    _log_lines_without_order(t.sales_order, t.sales_order_line)
+    return _write_months(spark, orders.product_sales_by_month(t.sales_order, t.sales_order_line), out_dir)
 
 
 def renew_product_sales(
     spark: SparkSession,
-    table: str,
+    kept: DataFrame,
     all_orders: DataFrame,
     all_lines: DataFrame,
-    new_orders: DataFrame | None = None,
-    new_lines: DataFrame | None = None,
+    new_orders: DataFrame,
+    new_lines: DataFrame,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the monthly sales in ``table`` up to date and return them.
+    """Bring the monthly sales ``kept`` up to date with a delivery, write them to a new folder and return them.
 
-    ``all_orders`` and ``all_lines`` hold everything delivered so far.  With the rows of the latest
-    delivery, only the months of its orders, and of the orders its lines belong to, are written again.
+    ``all_orders`` and ``all_lines`` hold everything delivered so far, the new rows included.  Only the
+    months of the new orders, and of the orders that new lines belong to, are worked out again; the others
+    are copied.  The old folder stays as it is, so reports that still read it aren't disturbed.
     """
-    if new_orders is not None and new_lines is not None:
-        touched = new_orders.select("order_id").union(new_lines.select("order_id")).distinct()
-        month = F.trunc("order_date", "month")
-        months = all_orders.join(touched, "order_id", "left_semi").select(month.alias("_month")).distinct()
-        renewed = all_orders.join(months, month == F.col("_month"), "left_semi")
-    else:
-        renewed, new_lines = all_orders, all_lines
-    lost = new_lines.join(all_orders.select("order_id"), "order_id", "left_anti").select("line_id").distinct()
+    _log_lines_without_order(all_orders, new_lines)
+    touched = new_orders.select("order_id").union(new_lines.select("order_id")).distinct()
+    month = F.trunc("order_date", "month")
+    months = all_orders.join(touched, "order_id", "left_semi").select(month.alias("sales_month")).distinct()
+    renewed = orders.product_sales_by_month(
+        all_orders.join(months, month == F.col("sales_month"), "left_semi"), all_lines
+    )
+    return _write_months(spark, kept.join(months, "sales_month", "left_anti").unionByName(renewed), out_dir)
+
+
+def _log_lines_without_order(all_orders: DataFrame, lines: DataFrame) -> None:
+    lost = lines.join(all_orders.select("order_id"), "order_id", "left_anti").select("line_id").distinct()
     log.info("product_sales_by_month: %d lines without their order are left out", lost.count())
-    monthly = PartTable(spark, table, "sales_month")
-    monthly.replace_parts(orders.product_sales_by_month(renewed, all_lines))
-    return monthly.current()
+
+
+def _write_months(spark: SparkSession, sales_by_month: DataFrame, out_dir: str | None) -> DataFrame:
+    path = out_dir or fresh_folder(spark, "product_sales_by_month")
+    return write_snapshot(sales_by_month.repartition("sales_month"), path, ["sales_month"])
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,21 +499,21 @@ def clean_life_expectancy(spark: SparkSession, data_dir: str, out_dir: str | Non
     return resume_or_write(spark, path, lambda: panel.clean_panel(raw), source)[0]
 
 
-def upsert_panel_batches(
-    spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]], merge_after: int = 50
-) -> DataFrame:
+def upsert_panel_batches(spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:
     """Add each ``(batch_id, rows)`` to the panel table kept under ``table_root`` and return the table.
 
-    A batch is written as it came, so its cost follows its own size; the row that stays per key is
-    chosen on reading.  Once ``merge_after`` batches have piled up they are merged into one folder.
-    A batch already added (for instance replayed after a stop) is skipped.
+    A batch is written as it came to a folder of its own, so its cost follows its own size.  The row that
+    stays per key is chosen on reading.  A batch already added (for instance replayed after a stop) is
+    skipped; rows that a stopped attempt left in its folder are copies, which don't count.
     """
-    table = BatchTable(spark, table_root, SCHEMAS["life_expectancy"])
     for batch_id, rows in batches:
-        table.append(rows, batch_id)
-    if len(table.unmerged()) >= merge_after:
-        table.merge(panel.lowest_row_per_key)
-    return panel.lowest_row_per_key(table.rows())
+        folder = f"{table_root}/batch={batch_id}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            rows.write.mode("append").parquet(folder)
+    folders = [f"{table_root}/{name}" for name in committed_children(spark, table_root)]
+    schema = SCHEMAS["life_expectancy"]
+    kept = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return panel.lowest_row_per_key(kept)
 
 
 # --- salary survey ----------------------------------------------------------------------------

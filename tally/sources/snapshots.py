@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -107,87 +106,3 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
             if fs.exists(child.suffix("/_SUCCESS")):
                 names.append(child.getName())
     return sorted(names)
-
-
-class BatchTable:
-    """A table kept as the batches delivered to it, each an immutable Parquet folder under ``root``.
-
-    A batch counts once Spark has committed it (``_SUCCESS``); a writer stopped half-way leaves a
-    folder that nobody reads.  The tag names the delivery, so adding it again is recognised and
-    skipped.  ``merge`` writes one folder that stands for all batches so far; it lists them in the
-    metadata of its first column.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _folders(self, kind: str) -> list[str]:
-        return [f for f in committed_children(self.spark, self.root) if f.startswith(f"{kind}-")]
-
-    def tags(self) -> set[str]:
-        return {f.split("-", 1)[1].rsplit("-", 1)[0] for f in self._folders("batch")}
-
-    def append(self, df: DataFrame, tag: str) -> None:
-        if tag not in self.tags():
-            df.write.mode("errorifexists").parquet(f"{self.root}/batch-{tag}-{uuid.uuid4().hex[:12]}")
-
-    def _merged(self) -> tuple[str | None, set[str]]:
-        """The merged folder that stands for most batches, and those batches."""
-        found = [
-            (set(self.spark.read.parquet(f"{self.root}/{f}").schema.fields[0].metadata["batches"]), f)
-            for f in self._folders("merged")
-        ]
-        batches, folder = max(found, key=lambda m: len(m[0]), default=(set(), None))
-        return folder, batches
-
-    def unmerged(self) -> list[str]:
-        """Batches that no merged folder stands for yet."""
-        return sorted(set(self._folders("batch")) - self._merged()[1])
-
-    def rows(self) -> DataFrame:
-        """All rows of the merged folder and of the batches since."""
-        merged, covered = self._merged()
-        folders = [f for f in self._folders("batch") if f not in covered] + ([merged] if merged else [])
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
-
-    def merge(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Write ``reduce`` of all rows as one folder; the batches stay where they are."""
-        batches = self._folders("batch")
-        merged, covered = self._merged()
-        folders = [f for f in batches if f not in covered] + ([merged] if merged else [])
-        rows = reduce(self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders]))
-        rows = rows.withMetadata(rows.columns[0], {"batches": batches})
-        rows.write.mode("errorifexists").parquet(f"{self.root}/merged-{uuid.uuid4().hex[:12]}")
-
-
-class PartTable:
-    """A table in parts, one per value of ``part``, each of which can be read or replaced alone.
-
-    Replacing writes the new parts to a folder of their own (``load=<number>-<attempt>``); for every
-    part, the newest committed load counts.  A filter on ``part`` reads only that part's files.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, part: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.part = part
-
-    def _loads(self) -> list[str]:
-        return [f for f in committed_children(self.spark, self.root) if f.startswith("load=")]
-
-    def replace_parts(self, df: DataFrame) -> None:
-        """Write every part that ``df`` has rows of; other parts stay as they are."""
-        path = f"{self.root}/load={len(self._loads()):06d}-{uuid.uuid4().hex[:12]}"
-        df.repartition(self.part).write.mode("errorifexists").partitionBy(self.part).parquet(path)
-
-    def current(self) -> DataFrame:
-        paths = [f"{self.root}/{f}" for f in self._loads()]
-        rows = self.spark.read.option("basePath", self.root).parquet(*paths)
-        if len(paths) > 1:
-            newest = rows.groupBy(self.part).agg(F.max("load").alias("load"))
-            rows = rows.join(newest, [self.part, "load"], "left_semi")
-        return rows.select(self.part, *[c for c in rows.columns if c not in (self.part, "load")])

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from tally import jobs
 from tally.plans import orders, products
 from tally.sources.tables import SCHEMAS
@@ -71,11 +73,18 @@ def test_late_deliveries_give_the_same_months_as_one_load(spark, scratch):
         [line(1, 1, 7, 2, "1.5"), line(2, 2, 7), line(3, 3, 7, 1, "4", "0.25"), line(4, 1, 8)], LINE
     )
     first_orders, first_lines = headers.where("order_id < 3"), lines.where("line_id < 4")
-    jobs.renew_product_sales(spark, f"{scratch}/late", first_orders, first_lines)
+    first = orders.product_sales_by_month(first_orders, first_lines)
+    marked = first.withColumn("total_qty", F.when(F.month("sales_month") == 2, 99).otherwise(F.col("total_qty")))
+    late = jobs.renew_product_sales(
+        spark, marked, headers, lines, headers.where("order_id = 3"), lines.where("line_id = 4"), f"{scratch}/late"
+    )
+    assert late.where("total_qty = 99").count() == 1  # no new row is of February, so it was copied as it was
     late = jobs.renew_product_sales(
-        spark, f"{scratch}/late", headers, lines, headers.where("order_id = 3"), lines.where("line_id = 4")
+        spark, first, headers, lines, headers.where("order_id = 3"), lines.where("line_id = 4"), f"{scratch}/again"
     )
-    once = jobs.renew_product_sales(spark, f"{scratch}/once", headers, lines)
+    once = orders.product_sales_by_month(headers, lines)
+    one_month = spark.read.parquet(f"{scratch}/again/sales_month=2013-02-01")
+    assert one_month.count() == 1
     january, february = dt.date(2013, 1, 1), dt.date(2013, 2, 1)
     assert rows(late) == rows(once) == [
         (january, 7, 2, 2, 3, D(6)), (january, 8, 1, 1, 1, D(1)), (february, 7, 1, 1, 1, D(1))

@@ -8,7 +8,7 @@ from tally import jobs
 
 SKIP = {
     "upsert_panel_batches", "clean_life_expectancy", "order_line_dedup", "order_reconciliation",
-    "product_sales_by_month", "renew_product_sales", "reporting_tables_load", "salary_estimate",
+    "product_sales_by_month", "renew_product_sales", "reporting_tables_load", "salary_estimate", "write_order_changes",
 }
 JOBS = sorted(
     name

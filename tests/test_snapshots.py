@@ -1,4 +1,4 @@
-"""Tables kept as batches or parts, snapshots, and the panel merge built on them."""
+"""Snapshots, and the panel merged from delivered batches."""
 
 import os
 
@@ -10,48 +10,25 @@ from tally import jobs
 
 from tally.jobs import upsert_panel_batches
 from tally.plans.panel import deduplicate_country_years
-from tally.sources.snapshots import BatchTable, PartTable, committed_children, write_snapshot
-from tally.sources.tables import read_table
-
-
-def test_batches_are_added_once_per_tag(spark, scratch):
-    table = BatchTable(spark, f"{scratch}/t", "k long")
-    assert table.rows().count() == 0
-    table.append(spark.createDataFrame([(1,)], "k long"), "first")
-    table.append(spark.createDataFrame([(2,)], "k long"), "second-half")
-    table.append(spark.createDataFrame([(9,)], "k long"), "first")  # replay: ignored
-    assert table.tags() == {"first", "second-half"}
-    assert sorted(r.k for r in table.rows().collect()) == [1, 2]
-
-
-def test_interrupted_batch_is_invisible_and_retried(spark, scratch):
-    table = BatchTable(spark, f"{scratch}/t", "k long")
-    # an attempt stopped before its commit leaves a folder without _SUCCESS
-    spark.createDataFrame([(7,)], "k long").write.parquet(f"{scratch}/t/batch-first-stopped")
-    os.remove(f"{scratch}/t/batch-first-stopped/_SUCCESS")
-    assert table.tags() == set()
-    table.append(spark.createDataFrame([(2,)], "k long"), "first")
-    assert [r.k for r in table.rows().collect()] == [2]
-
-
-def test_merged_batches_are_read_once_and_stay_known(spark, scratch):
-    table = BatchTable(spark, f"{scratch}/t", "k long")
-    for tag in ("a", "b"):
-        table.append(spark.createDataFrame([(1,), (2,)], "k long"), tag)
-    table.merge(lambda rows: rows.distinct())
-    assert table.unmerged() == []
-    table.append(spark.createDataFrame([(5,)], "k long"), "a")  # replay of a merged batch
-    table.append(spark.createDataFrame([(3,)], "k long"), "c")
-    assert sorted(r.k for r in table.rows().collect()) == [1, 2, 3]
-    table.merge(lambda rows: rows.distinct())
-    assert sorted(r.k for r in table.rows().collect()) == [1, 2, 3]
-
-
-def test_parts_are_replaced_alone(spark, scratch):
-    table = PartTable(spark, f"{scratch}/t", "part")
-    table.replace_parts(spark.createDataFrame([("x", 1), ("y", 1), ("y", 2)], "part string, v long"))
-    table.replace_parts(spark.createDataFrame([("y", 3), ("z", 4)], "part string, v long"))
-    assert sorted(map(tuple, table.current().collect())) == [("x", 1), ("y", 3), ("z", 4)]
+from tally.sources.snapshots import committed_children, write_snapshot
+from tally.sources.tables import SCHEMAS, read_table
+
+
+def test_stopped_batch_is_invisible_and_retried(spark, scratch):
+    def batch(*rows):
+        part = spark.createDataFrame(rows, "row_id long, country string, year int")
+        return spark.createDataFrame([], SCHEMAS["life_expectancy"]).unionByName(part, allowMissingColumns=True)
+
+    assert upsert_panel_batches(spark, f"{scratch}/t", []).count() == 0
+    first = batch((3, "A", 2000), (4, "B", 2000))
+    upsert_panel_batches(spark, f"{scratch}/t", [("first", first)])
+    # made up here: an attempt that was stopped before its commit
+    os.remove(f"{scratch}/t/batch=first/_SUCCESS")
+    assert upsert_panel_batches(spark, f"{scratch}/t", []).count() == 0
+    kept = upsert_panel_batches(spark, f"{scratch}/t", [("first", first), ("second", batch((2, "A", 2000), (9, "B", 2000)))])
+    assert sorted(r.row_id for r in kept.collect()) == [2, 4]
+    replayed = upsert_panel_batches(spark, f"{scratch}/t", [("first", batch((1, "C", 2000)))])
+    assert sorted(r.row_id for r in replayed.collect()) == [2, 4]
 
 
 def test_write_snapshot_reads_back(spark, scratch):
@@ -66,7 +43,7 @@ def test_upsert_in_either_order_equals_deduplication(spark, scratch, sf0001):
     a = ("even", panel.where(F.col("row_id") % 2 == 0))
     b = ("odd", panel.where(F.col("row_id") % 2 == 1))
     first = upsert_panel_batches(spark, f"{scratch}/ab", [a, b])
-    second = upsert_panel_batches(spark, f"{scratch}/ba", [b, a, b], merge_after=2)
+    second = upsert_panel_batches(spark, f"{scratch}/ba", [b, a, b])
     expected = deduplicate_country_years(panel)
     for got in (first, second):
         assert got.count() == expected.count()
