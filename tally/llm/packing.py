@@ -27,7 +27,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if word[-1] in ",." and word[-2:-1].isalpha():  # always a token of its own after a letter
+        if word[-1] in ",." and word.isascii() and word[-2:-1].isalpha():  # a token of its own after such a letter
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
@@ -124,9 +124,13 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def group_count(docs: DataFrame, documents_per_group: int = 4096) -> int:
-    """How many groups to pack ``docs`` in."""
-    return max(1, -(-docs.count() // documents_per_group))
+def group_count(docs: DataFrame, text_col: str = "text", capacity: int = 4096, pieces_per_group: int = 4096) -> int:
+    """How many groups to pack ``docs`` in, so that long documents don't make a group larger.
+
+    A text has about as many ids as bytes at most, which bounds its pieces before it is tokenized.
+    """
+    pieces = F.floor(F.coalesce(F.octet_length(text_col), F.lit(0)) / capacity) + 1
+    return max(1, -(-(docs.agg(F.sum(pieces)).first()[0] or 0) // pieces_per_group))
 
 
 def pack_documents(
@@ -143,7 +147,7 @@ def pack_documents(
     ``sequence_id``, ``offset``.  Each document ends with ``end_id``, so an empty or NULL text is one
     token.  Documents over ``capacity`` are cut.  Repeated rows are packed as often as they occur.
     """
-    groups = group_count(docs)
+    groups = group_count(docs, text_col, capacity)
     ids = docs.select(
         F.col(id_col).alias("doc_id"), token_bytes(F.col(text_col), tokenizer_json, end_id).alias("ids")
     )

@@ -73,6 +73,14 @@ def test_first_fit_decreasing_takes_the_first_bin_with_room():
             room[place] -= lengths[i]
 
 
+def test_ids_of_every_letter_before_a_comma_and_a_full_stop():
+    library, words = Tokenizer.from_str(content("word_bpe_49k.json")), packing.WordIds(Tokenizer.from_str(content("word_bpe_49k.json")))
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not 0x3400 < c < 0xD7A4 and c < 0x20000]
+    asked = [before + letter + mark for letter in letters for before in ("", "a") for mark in ",."]
+    for word, expected in zip(asked, library.encode_batch(asked, add_special_tokens=False)):
+        assert np.frombuffer(words[word], "<u4").tolist() == expected.ids, word
+
+
 def test_packed_documents_hold_every_token_once(spark):
     json = content("word_bpe_49k.json")
     texts = [t for t in made_up_texts(60)] + ["one two three " * 400]
@@ -88,3 +96,10 @@ def test_packed_documents_hold_every_token_once(spark):
         assert (pieces["offset"] == pieces["length"].cumsum() - pieces["length"]).all() and pieces["length"].sum() <= 64
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(empty, json).collect() == []
+
+
+def test_long_documents_are_spread_over_more_groups(spark):
+    texts = [("ab " * 7000,), (None,), ("",), ("x",)]
+    docs = spark.createDataFrame(texts, "text string")
+    assert packing.group_count(docs, capacity=1000, pieces_per_group=5) == 5
+    assert packing.group_count(docs.where("false")) == 1
