@@ -159,7 +159,7 @@ def _trust(rows: DataFrame, model: LanguageModel, share: float) -> np.ndarray:
     width = model.codewords.shape[1]
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        right = np.ones((len(place), width))
+        right = np.zeros((len(place), width))
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 right[place[lang]] += model.bits(trigrams(letters_of(text))) * model.codewords[place[lang]] > 0
@@ -168,9 +168,9 @@ def _trust(rows: DataFrame, model: LanguageModel, share: float) -> np.ndarray:
 
     if not width:
         return np.ones(model.codewords.shape)
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 50)) < int(share * (1 << 50)))
     table = picked.mapInArrow(answers, "cell int, right double").groupBy("cell").agg(F.sum("right")).toPandas()
-    right = np.ones(len(place) * width)
-    right[table.iloc[:, 0]] = table.iloc[:, 1]
+    right = np.ones(len(place) * width)  # one answer counts as right beforehand, however many tasks there are
+    right[table.iloc[:, 0]] += table.iloc[:, 1]
     right = right.reshape(len(place), width)
     return right / right.mean(axis=1, keepdims=True)

@@ -37,6 +37,12 @@ def test_languages_of_unseen_texts(spark):
     assert nothing.predict("any text") == ("und", 0.0)
 
 
+def test_one_task_and_many_give_the_same_model(spark):
+    docs = spark.createDataFrame([(t, lang) for _, t, lang in made_up_documents()], "text string, lang string")
+    once, again = language.fit(docs.coalesce(1)), language.fit(docs.repartition(60))
+    assert np.array_equal(once.trust, again.trust) and np.allclose(once.weights, again.weights)
+
+
 def test_codewords_differ():
     for n in (2, 3, 6, 7, 40):
         words = language.codewords_for(n)
