@@ -23,16 +23,30 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.letters: dict[str, bool] = {}
+
+    def _encoded(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _stands_alone_after(self, letter: str) -> bool:
+        """Whether a comma or full stop after ``letter`` is a token of its own.
+
+        It isn't where the tokenizer takes a letter apart and its last mark joins the comma.
+        """
+        if letter not in self.letters:
+            apart = self._encoded(letter) + self._encoded(",")
+            self.letters[letter] = letter.isalpha() and self._encoded(f"{letter},") == apart
+        return self.letters[letter]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if word[-1] in ",." and word.isascii() and word[-2:-1].isalpha():  # a token of its own after such a letter
+        if word[-1] in ",." and self._stands_alone_after(word[-2:-1]):
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self._encoded(word), "<u4").tobytes()
         self[word] = ids
         return ids
 
