@@ -15,6 +15,9 @@ def _similar_names(names: DataFrame) -> DataFrame:
 
     Names one edit apart become equal once at most one character is deleted from either.  So only names
     that share such a shorter form meet, which are few, whatever the number of names.
+
+    A name has about as many forms as characters.  Spark takes the forms for as small as the names and would
+    send all of them to every executor through the driver, hence the hint for a join by shuffle.
     """
     shorter = F.transform(
         F.sequence(F.lit(1), F.char_length("name")),
@@ -24,7 +27,7 @@ def _similar_names(names: DataFrame) -> DataFrame:
     keyed = names.select("name", F.explode(forms).alias("form"))
     other = keyed.withColumnRenamed("name", "other_name")
     edits = F.levenshtein("name", "other_name")
-    return keyed.join(other, "form").select("name", "other_name").distinct().withColumn("edits", edits).where("edits <= 1")
+    return keyed.join(other.hint("merge"), "form").select("name", "other_name").distinct().withColumn("edits", edits).where("edits <= 1")
 
 
 def persons_entered_twice(entries: DataFrame) -> DataFrame:
@@ -46,8 +49,9 @@ def persons_entered_twice(entries: DataFrame) -> DataFrame:
         *[F.lower(c).alias(c) for c in EVIDENCE],
     ).where(F.col("name").isNotNull())
     similar = _similar_names(cleaned.select("name").distinct())
-    left = join_group_values(cleaned, similar, ["name"])
+    left = join_group_values(cleaned, similar.hint("merge"), ["name"])
     right = cleaned.select(F.col("name").alias("other_name"), *[F.col(c).alias(f"_{c}") for c in ("entry_id", *EVIDENCE)])
+    right = right.hint("merge")
 
     agrees = F.lit(True)
     for c in EVIDENCE[1:]:

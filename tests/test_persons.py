@@ -41,3 +41,8 @@ def test_accents_count_and_nothing_is_chained(spark):
             (4, None, "Paz", None, None, None), (5, "Ünal", "😀", None, None, None), (6, "ünal", "", None, None, None)]
     assert pairs(spark, rows) == [(1, 2, 1), (2, 3, 1), (5, 6, 1)]
     assert pairs(spark, []) == [] and len(EVIDENCE) == 3
+
+
+def test_no_table_is_sent_through_the_driver(spark):
+    plan = persons_entered_twice(spark.createDataFrame([(1, "Ana", "Paz", None, None, None)], SCHEMA))._jdf.queryExecution()
+    assert "SortMergeJoin" in plan.executedPlan().toString() and "Broadcast" not in plan.executedPlan().toString()
