@@ -5,8 +5,9 @@ from decimal import Decimal as D
 
 import pytest
 
+from tally.sources.snapshots import committed_children
 from tally.sources.tables import SCHEMAS
-from tally.streaming.territory_sales import start_territory_daily_sales, territory_daily_sales
+from tally.streaming.territory_sales import arrivals, batch_adder, start_territory_daily_sales, territory_daily_sales
 
 START = dt.datetime(2013, 5, 1, 12)
 
@@ -71,3 +72,18 @@ def test_totals_whatever_the_batches(spark, scratch, few_partitions, steps):
     assert sorted(found, key=lambda r: (r[0], r[1] or 0)) == EXPECTED
     # only the last two lines and their order can still find a partner; each is also kept as a seen key
     assert sum(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) <= 6
+    newest = committed_children(spark, f"{scratch}/table_open")[-1]
+    assert spark.read.parquet(f"{scratch}/table_open/{newest}").count() == 3
+
+
+def test_a_long_run_keeps_two_folders_of_open_rows(spark, scratch, few_partitions):
+    add = batch_adder(f"{scratch}/table")
+    steps = [-1, 0, 24, 54, 85, 300]
+    for i, (after, upto) in enumerate(zip(steps, steps[1:])):
+        new = [[r for r in until(rows, upto) if r not in until(rows, after)] for rows in (ORDERS, LINES)]
+        batch = arrivals(*[spark.createDataFrame(r, SCHEMAS[t]) for r, t in zip(new, ("sales_order", "sales_order_line"))])
+        add(batch, i)
+    assert committed_children(spark, f"{scratch}/table_open") == ["batch=000000003", "batch=000000004"]
+    batch_adder(f"{scratch}/table")(batch, 4)  # as after a restart that replays the last batch
+    found = [tuple(r) for r in territory_daily_sales(spark, f"{scratch}/table").collect()]
+    assert sorted(found, key=lambda r: (r[0], r[1] or 0)) == EXPECTED
