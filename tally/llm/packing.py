@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 
 # Words whose ids a Python worker remembers; beyond that it starts anew.
 REMEMBERED_WORDS = 500_000
+# Latin letters with their accented forms lie below; none of them joins a neighbour when text is normalised.
+LATIN_END = 0x250
 ID_BYTES = 4
 GROUP_BITS = 32
 
@@ -23,9 +26,33 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
         self.letters: dict[str, bool] = {}
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.is_plain, self.as_seen = self._plain_letters()
+
+    def _pieces(self, word: str) -> list[str]:
+        """The parts of a word that the tokenizer's model sees, one by one."""
+        if self.tokenizer.normalizer:
+            word = self.tokenizer.normalizer.normalize_str(word)
+        if self.tokenizer.pre_tokenizer:
+            return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        return [word]
+
+    def _plain_letters(self) -> tuple[re.Pattern, dict[int, str]]:
+        """Words of Latin letters that the tokenizer keeps together, and how its model sees each letter."""
+        seen = {c: pieces[0] for c in map(chr, range(LATIN_END)) if c.isalpha() and len(pieces := self._pieces(c)) == 1}
+        together = self._pieces("".join(seen)) == ["".join(seen.values())]
+        return re.compile(f"[{''.join(seen)}]+" if together else "(?!)"), str.maketrans(seen)
 
     def _encoded(self, word: str) -> list[int]:
+        """The ids of a word.
+
+        Most words that aren't known yet are plain letters.  They go straight to the tokenizer's model, which
+        takes a third of the time of a call for a whole text.
+        """
+        if self.is_plain.fullmatch(word) and not any(token in word for token in self.added):
+            return [token.id for token in self.model.tokenize(word.translate(self.as_seen))]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _stands_alone_after(self, letter: str) -> bool:

@@ -81,6 +81,14 @@ def test_ids_of_every_letter_before_a_comma_and_a_full_stop():
         assert np.frombuffer(words[word], "<u4").tolist() == expected.ids, word
 
 
+def test_latin_words_need_no_call_for_a_whole_text():
+    library, words = Tokenizer.from_str(content("word_bpe_49k.json")), packing.WordIds(Tokenizer.from_str(content("word_bpe_49k.json")))
+    known = ["übermäßig", "ÉTÉ", "wordlike", "Ωmega", "ﬁne", "it's", "a1b", "e\u0301te", "İzmir", "<|endoftext|>x"]
+    assert all(words._encoded(w) == library.encode(w, add_special_tokens=False).ids for w in known)
+    words.tokenizer = None
+    assert all(words._encoded(w) == library.encode(w, add_special_tokens=False).ids for w in known[:3])
+
+
 def test_packed_documents_hold_every_token_once(spark):
     json = content("word_bpe_49k.json")
     texts = [t for t in made_up_texts(60)] + ["one two three " * 400]
