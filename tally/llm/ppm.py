@@ -21,8 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tally.sources.snapshots import shared_folder
-
 # A symbol is a byte or the end of a text, which also stands before its first byte.
 END = 256
 SYMBOLS = 257
@@ -36,6 +34,8 @@ COUNTED_GRAMS = 1 << 21
 # Texts are scored in portions of about so many bytes, taken so many rows at a time.
 PORTION_BYTES = 1 << 24
 PORTION_ROWS = 500
+# How hard the rows of a portion are compressed: a tenth smaller than at level 1, for little time.
+ROWS_LEVEL = 3
 # Buckets of grams: one for so many symbols of text, but not fewer than the second number.
 BUCKET_SYMBOLS = 1 << 25
 LEAST_BUCKETS = 256
@@ -53,12 +53,14 @@ class Lookup:
         self.bits = max(4, int(2 * len(keys)).bit_length())
         self.keys = np.append(keys, -1)  # place -1 holds no key
         self.places = np.full(1 << self.bits, -1, np.int32)
-        left, slot = np.arange(len(keys)), self._slot(keys)
-        while len(left):
-            free = self.places[slot] < 0
-            self.places[slot[free]] = left[free]
-            settled = self.places[slot] == left
-            left, slot = left[~settled], (slot[~settled] + 1) & (len(self.places) - 1)
+        for start in range(0, len(keys), SLICE):
+            slot = self._slot(keys[start : start + SLICE])
+            left = np.arange(start, start + len(slot))
+            while len(left):
+                free = self.places[slot] < 0
+                self.places[slot[free]] = left[free]
+                settled = self.places[slot] == left
+                left, slot = left[~settled], (slot[~settled] + 1) & (len(self.places) - 1)
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -232,23 +234,41 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 6) -> ContextTrie:
 def _counted(texts: Iterable[bytes], order: int) -> np.ndarray:
     """The different grams of the texts, sorted, and how often each occurs."""
     seen = np.zeros((2, 0), np.int64)
-    waiting = [np.zeros(0, np.int64)]
+    waiting: list[np.ndarray] = []
     for keys, _, _ in gram_batches(texts, order):
         waiting.append(keys)
         if sum(map(len, waiting)) >= COUNTED_GRAMS:
-            seen = _added([seen, np.stack(np.unique(np.concatenate(waiting), return_counts=True))])
-            waiting = waiting[:1]
-    last = np.stack(np.unique(np.concatenate(waiting), return_counts=True))
-    return _added([seen, last]) if seen.size else last
+            seen = _with_more(seen, waiting)
+    return _with_more(seen, waiting) if waiting else seen
+
+
+def _with_more(seen: np.ndarray, waiting: list[np.ndarray]) -> np.ndarray:
+    """The counted grams with those that are ``waiting``, which is emptied."""
+    keys = np.concatenate(waiting)
+    waiting.clear()
+    grams, n = np.unique(keys, return_counts=True)
+    del keys
+    if not seen.size:
+        return np.stack([grams, n])
+    at = np.searchsorted(seen[0], grams)
+    known = seen[0].take(at, mode="clip") == grams
+    seen[1, at[known]] += n[known]
+    return np.insert(seen, at[~known], np.stack([grams[~known], n[~known]]), axis=1)
 
 
 def _added(counts: list[np.ndarray]) -> np.ndarray:
     """Several counts of grams, each with rows for grams and numbers, as one that is sorted."""
-    grams, n = np.concatenate(counts, axis=1)
+    grams = np.concatenate([part[0] for part in counts])
     order = np.argsort(grams, kind="stable")
     grams = grams[order]
+    n = np.concatenate([part[1] for part in counts])[order]
+    del order  # as large as the grams
     first = np.flatnonzero(np.diff(grams, prepend=-1))
-    return np.stack([grams[first], np.add.reduceat(n[order], first)]) if len(first) else np.zeros((2, 0), np.int64)
+    added = np.zeros((2, len(first)), np.int64)
+    if len(first):
+        added[0] = grams[first]
+        np.add.reduceat(n, first, out=added[1])
+    return added
 
 
 def _trie(grams: np.ndarray, n: np.ndarray, order: int, spread: list[np.ndarray] | None = None) -> ContextTrie:
@@ -275,72 +295,115 @@ def with_scores(docs: DataFrame, training: Column, text_col: str = "text", order
     """``docs`` with ``score``: log10 probability of each whole text, its end included.
 
     The model learns every gram of the rows where ``training`` holds.  A NULL text counts as empty.
+    ``docs`` is read several times and must have the same rows each time.
 
     Each portion of texts asks once for each of its different grams.  A bucket adds up what all portions
-    have counted of its grams and answers each portion with their probabilities.
+    have counted of its grams and answers each portion with what gives their probabilities.  The texts are
+    shuffled once: those that ask and those that meet the answers come from the same exchange.
     """
-    shared_folder(docs.sparkSession)
+    marked = docs.withColumn("_training", F.coalesce(training, F.lit(False)))
     spread, bits = _spread_contexts(docs, text_col, order)
+    shared = _spread_followers(marked.where("_training"), text_col, spread)
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, rows in enumerate(_portions(batches)):
             portion = (TaskContext.get().partitionId() << 32) + i
-            learnt = rows["_training"].to_pylist()
-            known, asked = (
-                _counted((normalized(t.as_py()) for t, yes in zip(rows[text_col], learnt) if yes is kind), order)
-                for kind in (True, False)
-            )
-            asked[1] = 0
-            grams, n = _added([known, asked])
-            bucket = _buckets(grams, spread, bits, order)
-            by_bucket = np.argsort(bucket, kind="stable")
-            buckets, starts = np.unique(bucket[by_bucket], return_index=True)
-            parts = np.split(by_bucket, starts[1:])
-            yield pa.record_batch({
-                "portion": pa.array([portion] * (len(parts) + 1), pa.int64()),
-                "bucket": pa.array([*buckets.tolist(), None], pa.int64()),
-                "size": pa.array([*map(len, parts), len(rows)], pa.int64()),
-                "grams": pa.array([*(_squeezed(np.diff(grams[p], prepend=0)) for p in parts), None], pa.binary()),
-                "content": pa.array([*(_squeezed(n[p]) for p in parts), _stored(rows.drop_columns("_training"))], pa.binary()),
-            })
-
-    columns = "portion long, bucket long, size long, grams binary, content binary"
-    marked = docs.withColumn("_training", F.coalesce(training, F.lit(False)))
-    gathered = marked.mapInArrow(gather, columns).checkpoint()
-    asked = gathered.where("bucket IS NOT NULL")
-    shared = _spread_followers(asked, spread)
+            yield pa.record_batch({"portion": pa.array([portion], pa.int64()), "rows": pa.array([_stored(rows)], pa.binary())})
+
+    def ask(table: pa.Table) -> pa.Table:
+        rows = _unpacked(table)
+        learnt = rows["_training"].to_pylist()
+        known, asked = (
+            _counted((normalized(t.as_py()) for t, yes in zip(rows[text_col], learnt) if yes is kind), order)
+            for kind in (True, False)
+        )
+        asked[1] = 0
+        grams, n = _added([known, asked])
+        del known, asked
+        slices = range(0, len(grams), SLICE)
+        bucket = np.concatenate([_buckets(grams[i : i + SLICE], spread, bits, order) for i in slices])
+        by_bucket = np.argsort(bucket, kind="stable")
+        buckets, starts = np.unique(bucket[by_bucket], return_index=True)
+        parts = np.split(by_bucket, starts[1:])
+        return pa.table({
+            "portion": pa.array([table["portion"][0].as_py()] * len(parts), pa.int64()),
+            "bucket": pa.array(buckets, pa.int64()),
+            "size": pa.array([*map(len, parts)], pa.int64()),
+            "grams": pa.array([_squeezed(np.diff(grams[p], prepend=0)) for p in parts], pa.binary()),
+            "n": pa.array([_squeezed(n[p]) for p in parts], pa.binary()),
+        })
 
     def answer(table: pa.Table) -> pa.Table:
         sizes = table["size"].to_pylist()
         asked = [_restored(g.as_py(), size).cumsum() for g, size in zip(table["grams"], sizes)]
-        numbers = [_restored(n.as_py(), size) for n, size in zip(table["content"], sizes)]
+        numbers = [_restored(n.as_py(), size) for n, size in zip(table["n"], sizes)]
         grams, n = _added([np.stack(part) for part in zip(asked, numbers)])
         near = [
             counts[:, np.isin(counts[0] >> SYMBOL_BITS, grams >> SYMBOL_BITS & _mask(length))]
             for length, counts in enumerate(shared)
         ]
-        logs = _trie(grams[n > 0], n[n > 0], order, near).log_probabilities(grams)
-        found = [pa.compress(logs[np.searchsorted(grams, part)].tobytes(), "zstd", asbytes=True) for part in asked]
-        return table.set_column(table.schema.get_field_index("content"), "content", pa.array(found, pa.binary()))
-
-    def score(table: pa.Table) -> pa.Table:
-        grams, logs = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for bucket, size, part, content in zip(*(table[name] for name in ("bucket", "size", "grams", "content"))):
-            if bucket.is_valid:
-                grams.append(_restored(part.as_buffer(), size.as_py()).cumsum())
-                logs.append(np.frombuffer(pa.decompress(content.as_buffer(), 8 * size.as_py(), "zstd")))
-            else:
-                rows = pa.ipc.open_stream(content.as_buffer()).read_all()
-        places, log = Lookup(np.concatenate(grams)), np.concatenate(logs)
+        logs = np.zeros(len(grams))
+        logs[n == 0] = _trie(grams[n > 0], n[n > 0], order, near).log_probabilities(grams[n == 0])
+        starts = _context_starts(grams)
+        whole = np.repeat(np.add.reduceat(n, starts), np.diff(starts, append=len(grams)))
+        places = (np.searchsorted(grams, part) for part in asked)
+        answers = [_answer(grams[at], n[at], whole[at], logs[at]) for at in places]
+        return table.select(["portion", "size", "grams"]).append_column("answer", pa.array(answers, answer_type))
+
+    def score(answers: pa.Table, table: pa.Table) -> pa.Table:
+        rows = _unpacked(table).drop_columns("_training")
+        ends = np.cumsum(answers["size"].to_numpy())
+        grams, log = np.empty(ends[-1], np.int64), np.empty(ends[-1])
+        for end, size, part, found in zip(ends, *(answers[name] for name in ("size", "grams", "answer"))):
+            own = slice(end - size.as_py(), end)
+            grams[own] = _restored(part.as_buffer(), size.as_py()).cumsum()
+            log[own] = _answered(grams[own], found.as_py())
+        places = Lookup(grams)
+        del grams
         texts = (normalized(t.as_py()) for t in rows[text_col])
         return rows.append_column("score", pa.array(_totals(texts, len(rows), order, lambda keys: log[places.find(keys)])))
 
-    answered = asked.groupBy("bucket").applyInArrow(answer, columns)
-    return answered.union(gathered.where("bucket IS NULL")).groupBy("portion").applyInArrow(
+    answer_type = pa.struct({"n": pa.binary(), "whole": pa.binary(), "logs": pa.binary()})
+    packed_rows = marked.mapInArrow(pack, "portion long, rows binary")
+    asked = packed_rows.groupBy("portion").applyInArrow(ask, "portion long, bucket long, size long, grams binary, n binary")
+    answered = asked.groupBy("bucket").applyInArrow(
+        answer, "portion long, size long, grams binary, answer struct<n: binary, whole: binary, logs: binary>"
+    )
+    return answered.groupBy("portion").cogroup(packed_rows.groupBy("portion")).applyInArrow(
         score, StructType([*docs.schema.fields, StructField("score", DoubleType())])
     )
 
 
+def _context_starts(grams: np.ndarray) -> np.ndarray:
+    """Where each context begins among sorted grams."""
+    return np.flatnonzero(np.diff(grams >> SYMBOL_BITS, prepend=-1))
+
+
+def _answer(grams: np.ndarray, n: np.ndarray, whole: np.ndarray, logs: np.ndarray) -> dict[str, bytes]:
+    """What gives the probabilities of sorted grams, in few bytes.
+
+    A gram that was learnt needs its number and its context's, both mostly small; only the others need
+    their logarithm.
+    """
+    starts = _context_starts(grams[n > 0])
+    return {
+        "n": _squeezed(n), "whole": _squeezed(whole[n > 0][starts]),
+        "logs": pa.compress(logs[n == 0].tobytes(), "zstd", asbytes=True),
+    }
+
+
+def _answered(grams: np.ndarray, answer: dict[str, bytes]) -> np.ndarray:
+    """log10 probability of each of the grams that :func:`_answer` was given."""
+    n = _restored(answer["n"], len(grams))
+    learnt = n > 0
+    starts = _context_starts(grams[learnt])
+    whole = np.repeat(_restored(answer["whole"], len(starts)), np.diff(starts, append=learnt.sum()))
+    logs = np.empty(len(grams))
+    logs[learnt] = np.log10((n[learnt] - NEW) / whole)
+    logs[~learnt] = np.frombuffer(pa.decompress(answer["logs"], 8 * int((~learnt).sum()), "zstd"))
+    return logs
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting, size = [], 0
     for batch in (b.slice(i, PORTION_ROWS) for b in batches for i in range(0, len(b), PORTION_ROWS)):
@@ -391,21 +454,19 @@ def _buckets(grams: np.ndarray, spread: list[np.ndarray], bits: int, order: int)
     return (mixed >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _spread_followers(asked: DataFrame, spread: list[np.ndarray]) -> list[np.ndarray]:
+def _spread_followers(learnt: DataFrame, text_col: str, spread: list[np.ndarray]) -> list[np.ndarray]:
     """For each context length from 0 the followers of the spread contexts, and how often they occur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(zip(*(batch[name].to_pylist() for name in ("grams", "content", "size"))))
-            grams = np.concatenate([np.zeros(0, np.int64), *(_restored(g, size).cumsum() for g, _, size in rows)])
-            n = np.concatenate([np.zeros(0, np.int64), *(_restored(c, size) for _, c, size in rows)])
-            grams, n = grams[n > 0], n[n > 0]
+            grams, n = _counted((normalized(t.as_py()) for t in batch["text"]), len(spread) - 1)
             for length, keys in enumerate(spread):
                 here = Lookup(keys).find(grams >> SYMBOL_BITS & _mask(length)) >= 0
                 followers, number = _added([np.stack([grams[here] & _mask(length + 1), n[here]])])
                 yield pa.record_batch({"length": np.full(len(number), length), "gram": followers, "n": number})
 
-    counted = asked.mapInArrow(count, "length long, gram long, n long").groupBy("length", "gram").agg(F.sum("n"))
+    texts = learnt.select(F.col(text_col).alias("text"))
+    counted = texts.mapInArrow(count, "length long, gram long, n long").groupBy("length", "gram").agg(F.sum("n"))
     length, gram, n = (c.to_numpy() for c in counted.toArrow().columns)
     return [np.stack([gram[length == k], n[length == k]]) for k in range(len(spread))]
 
@@ -422,6 +483,12 @@ def _restored(data: bytes | pa.Buffer, size: int) -> np.ndarray:
 
 def _stored(rows: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", ROWS_LEVEL))
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write_table(rows)
     return sink.getvalue().to_pybytes()
+
+
+def _unpacked(table: pa.Table) -> pa.Table:
+    """The rows of the one portion in ``table``."""
+    return pa.ipc.open_stream(table["rows"][0].as_buffer()).read_all()

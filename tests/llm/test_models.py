@@ -94,6 +94,14 @@ def test_a_rare_passage_is_learnt_from_a_large_corpus(spark):
     assert found.score > -8  # its first letter is rare; what follows has been seen once
 
 
+def test_texts_are_shuffled_once_to_be_scored(spark):
+    docs = spark.createDataFrame([(i, text) for i, text, _ in made_up_documents()], "doc_id long, text string")
+    found = ppm.with_scores(docs, F.col("doc_id") % 3 != 0)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan and "ExistingRDD[portion" not in plan
+
+
 def test_word_scores_match_a_direct_count(scored, monkeypatch):
     monkeypatch.setattr(unigrams, "FREQUENT_WORDS", 20)  # the other words take the join
     docs, training = scored
